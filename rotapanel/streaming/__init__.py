@@ -1,0 +1,6 @@
+"""Streaming: not used.
+
+Panel releases arrive as complete, immutable multi-year files, and every release
+rebuilds the pooled table from all waves. There is no unbounded input, late data
+or state across runs, so every job in this package is a batch plan.
+"""
