@@ -135,7 +135,8 @@ def release_file_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_fingerprints(spark: SparkSession, folder: str, release_dir: str | None = None) -> DataFrame:
     """SHA-256 and size of every registry file under ``release_dir`` (default: ``folder``)."""
-    files = _paths(read_table(spark, folder, "wave_registry"))
+    registry = read_table(spark, folder, "wave_registry")
+    files = _paths(registry).join(registry.select(WAVE, "folder"), WAVE)
     return file_fingerprints(files, release_dir or folder).select(
         WAVE, "role", "path", "folder", "separator", "sha256", "n_bytes"
     )

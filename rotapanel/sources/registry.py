@@ -25,7 +25,6 @@ def release_file_paths(registry: DataFrame, roles: Sequence[str] = ROLES) -> Dat
         F.concat(
             F.col("folder"), F.lit("/"), F.col("file_prefix"), F.col("wave"), F.lit("_"), F.col("role"), F.lit(".csv")
         ).alias("path"),
-        "folder",
         "separator",
         wave_first_year(F.col("wave")).alias("first_year"),
         wave_last_year(F.col("wave")).alias("last_year"),
