@@ -1,6 +1,6 @@
 """Column expressions: null tokens, typed parsing, wave labels, codebook text."""
 
-from rotapanel.functions.casting import is_valid_text, lenient_integer, strict_cast
+from rotapanel.functions.casting import is_valid_text, lenient_integer, strict_cast, strict_cast_sql, valid_text_sql
 from rotapanel.functions.nulls import null_tokens_to_null
 from rotapanel.functions.text import clean_text, codebook_json, value_label_entries
 from rotapanel.functions.waves import wave_first_year, wave_last_year
@@ -12,6 +12,8 @@ __all__ = [
     "lenient_integer",
     "null_tokens_to_null",
     "strict_cast",
+    "strict_cast_sql",
+    "valid_text_sql",
     "value_label_entries",
     "wave_first_year",
     "wave_last_year",

@@ -2,16 +2,24 @@
 
 A strict load must stop on any value that is not a null token yet does not parse
 as its column's declared type, and the quarantine report must list exactly those
-values. Both use :func:`is_valid_text`, so "the load succeeds" and "the report is
-empty" are the same statement.
+values. Both use the same validity test, so "the load succeeds" and "the report
+is empty" are the same statement.
+
+The expressions are produced as Spark SQL text: a release table has a hundred or
+more typed columns, and one parsed expression per column keeps plan building
+cheap, while Catalyst compiles the result into the same generated code.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rotapanel.spec import NULL_TOKENS
+
 # Integer text: optional sign and ASCII digits, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Floating text: decimal with a dot, optionally with an exponent.
@@ -21,39 +29,62 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
 
 
-def is_valid_text(text: Column, dtype: T.DataType) -> Column:
-    """True when non-null ``text`` parses as ``dtype`` (range included); null for null text."""
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quoted(name: str) -> str:
+    """A column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def nullify_sql(col_sql: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
+    """SQL: the text, or null when it is exactly one of ``tokens``."""
+    return f"CASE WHEN {col_sql} IN ({', '.join(sql_string(t) for t in tokens)}) THEN NULL ELSE {col_sql} END"
+
+
+def valid_text_sql(col_sql: str, dtype: T.DataType) -> str:
+    """SQL: true when non-null text parses as ``dtype`` (range included), null for null text."""
     if isinstance(dtype, T.StringType):
-        return F.when(text.isNotNull(), F.lit(True))
-    parsed = text.try_cast(dtype)
+        return f"({col_sql} IS NOT NULL OR NULL)"
+    typed = f"try_cast({col_sql} AS {dtype.simpleString()})"
     if isinstance(dtype, _INTEGRAL):
-        shape = text.rlike(INTEGER_TEXT)
+        shape = f"{col_sql} RLIKE {sql_string(INTEGER_TEXT)}"
     elif isinstance(dtype, _FRACTIONAL):
-        shape = text.rlike(FLOAT_TEXT)
+        shape = f"{col_sql} RLIKE {sql_string(FLOAT_TEXT)}"
     else:
-        shape = F.lit(True)
-    return F.when(text.isNotNull(), parsed.isNotNull() & shape)
+        shape = "TRUE"
+    return f"CASE WHEN {col_sql} IS NULL THEN NULL ELSE ({typed} IS NOT NULL AND {shape}) END"
 
 
-def strict_cast(text: Column, dtype: T.DataType, where: str) -> Column:
-    """Cast ``text`` to ``dtype``; raise a job error naming ``where`` on a bad value.
+def strict_cast_sql(col_sql: str, dtype: T.DataType, where: str) -> str:
+    """SQL: cast non-token text to ``dtype``; a value that does not parse fails the job.
 
     Independent of the session's ANSI setting: the shape test is explicit, and
     ``raise_error`` fails the task (and so the job) on the first offending cell.
     """
     if isinstance(dtype, T.StringType):
-        return text
+        return col_sql
+    t = dtype.simpleString()
+    message = f"concat({sql_string(f'cannot parse {where} as {t}: ')}, {col_sql})"
     return (
-        F.when(text.isNull(), F.lit(None).cast(dtype))
-        .when(is_valid_text(text, dtype), text.try_cast(dtype))
-        .otherwise(
-            F.raise_error(
-                F.concat(F.lit(f"cannot parse {where} as {dtype.simpleString()}: '"), text, F.lit("'"))
-            ).cast(dtype)
-        )
+        f"CASE WHEN {col_sql} IS NULL THEN CAST(NULL AS {t}) "
+        f"WHEN {valid_text_sql(col_sql, dtype)} THEN try_cast({col_sql} AS {t}) "
+        f"ELSE CAST(raise_error({message}) AS {t}) END"
     )
 
 
+def is_valid_text(name: str, dtype: T.DataType) -> Column:
+    """Column: true when the named text column parses as ``dtype``; null for null text."""
+    return F.expr(valid_text_sql(quoted(name), dtype))
+
+
+def strict_cast(name: str, dtype: T.DataType, where: str) -> Column:
+    """Column: the named text column cast to ``dtype``, failing the job on a bad value."""
+    return F.expr(strict_cast_sql(quoted(name), dtype, where))
+
+
 def lenient_integer(text: Column) -> Column:
     """Any number text as its integer part (``'2021.0'`` gives 2021); anything else null."""
     number = text.try_cast("double")

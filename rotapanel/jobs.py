@@ -69,7 +69,7 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Joined, pooled rows in source codes with each person's panel length (before renaming)."""
     typed = type_releases(read_release_tables(spark, folder))
-    return _assemble(typed).select(
+    return _assemble(typed, flag=None).select(
         WAVE, "FKIMLIK", "HKIMLIK", "FB010", "FG010", "HG110", "HB020", "HK110", LENGTH
     )
 
@@ -77,7 +77,7 @@ def assemble_panel(spark: SparkSession, folder: str) -> DataFrame:
 def panel_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's panel length per wave, with their panel rows."""
     typed = type_releases(read_release_tables(spark, folder))
-    return counts.panel_lengths(_assemble(typed).select(WAVE, "FKIMLIK", LENGTH))
+    return counts.panel_lengths(_assemble(typed, flag=None).select(WAVE, "FKIMLIK", LENGTH))
 
 
 def assembly_losses(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,11 +11,14 @@ Instead of looping over waves, each role is pooled first and ``wave`` joins the
 key, so the whole panel is three joins in one plan. Null keys match each other
 (``<=>``), and repeated keys multiply rows, as a relational join does.
 
-Shuffles: J1 exchanges f and fk on the person key; J2 and J3 both join on the
-household key, so J3 reuses J2's partitioning and only the household roster is
-exchanged again. The panel length is computed from a narrow projection of the
-rosters before the wide join and attached to fk, instead of a window over the
-wide pooled panel.
+Two per-person facts depend on the joined rows: the panel length (the highest
+weight tier over the person's panel rows in a wave) and the duplicate flag (the
+person has a repeated logical key somewhere). Both are computed first on a
+*key skeleton*: the same join chain over the key columns and the tier only, a
+few bytes per row. They are then attached to the person roster before the wide
+join, so the wide rows go through the three join exchanges and nothing else;
+no window or join-back re-shuffles the wide panel afterwards, and the null
+person id of household-only rows (one hot key) never becomes a shuffle key.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rotapanel.operators.layout import column_presence, join_names, shared_codes
 from rotapanel.spec import (
+    DUPLICATE,
     HOUSEHOLD_ID,
     LENGTH,
     PANEL_TIERS,
@@ -64,27 +68,74 @@ def panel_tier(tiers: Sequence[tuple[int, str]] = PANEL_TIERS) -> Column:
     return expr.cast("tinyint")
 
 
-def person_panel_lengths(
-    fk: DataFrame, hk: DataFrame, tiers: Sequence[tuple[int, str]] = PANEL_TIERS
+def _chain(f: DataFrame, fk: DataFrame, h: DataFrame, hk: DataFrame, last_join: str) -> DataFrame:
+    """``((f RIGHT fk) LEFT h) <last_join> hk`` on role-prefixed columns."""
+    j1 = f.join(fk, _on(f, fk, PERSON_KEY, "f__", "fk__"), "right")
+    j2 = j1.join(h, _on(j1, h, HOUSEHOLD_KEY, "fk__", "h__"), "left")
+    return j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), last_join)
+
+
+def _prefixed(df: DataFrame, role: str) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{role}__{c}") for c in df.columns])
+
+
+def key_skeleton(
+    tables: Mapping[str, DataFrame], tiers: Sequence[tuple[int, str]] = PANEL_TIERS, last_join: str = "right"
 ) -> DataFrame:
-    """``(wave, FKIMLIK, max_panel_length)``: highest tier over the person's panel rows in the wave.
+    """One row per panel row: ``wave, FKIMLIK, FB010`` and the row's weight tier.
 
-    A person's panel rows are their roster rows whose household-year survives the
-    household-roster join; repetitions do not change a maximum, so a semi-join of
-    the few weighted roster rows against the roster keys is enough. Everything
-    here is four or five narrow columns, and the aggregate is partial.
+    The join chain of :func:`assemble_panel` over key columns only, so its rows
+    (and their repetitions) are exactly the panel's.
     """
-    weighted = (
-        fk.select(WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, panel_tier(tiers).alias("_tier"))
-        .where(F.col(PERSON_ID).isNotNull() & F.col("_tier").isNotNull())
+    f = _prefixed(tables["f"].select(WAVE, *PERSON_KEY), "f")
+    fk = _prefixed(tables["fk"].select(WAVE, *PERSON_KEY, panel_tier(tiers).alias("_tier")), "fk")
+    h = _prefixed(tables["h"].select(WAVE, *HOUSEHOLD_KEY), "h")
+    hk = _prefixed(tables["hk"].select(WAVE, *HOUSEHOLD_KEY), "hk")
+    side = "hk" if last_join == "right" else "fk"
+    return _chain(f, fk, h, hk, last_join).select(
+        F.col(f"{side}__{WAVE}").alias(WAVE),
+        F.col(f"fk__{PERSON_ID}").alias(PERSON_ID),
+        F.col(f"{side}__{YEAR}").alias(YEAR),
+        F.col("fk___tier").alias("_tier"),
     )
-    keys = hk.select(WAVE, HOUSEHOLD_ID, YEAR)
-    surviving = weighted.join(keys, _on(weighted, keys, HOUSEHOLD_KEY), "left_semi")
-    return surviving.groupBy(WAVE, PERSON_ID).agg(F.max("_tier").cast("tinyint").alias(LENGTH))
 
 
-def _prefixed(df: DataFrame, role: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{role}__{c}") for c in df.columns])
+def person_attributes(skeleton: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-person panel length and duplicate flag, and the flag of the null person id.
+
+    Returns ``(persons, null_flag)``:
+
+    * ``persons``: ``(wave, FKIMLIK, max_panel_length, _dup)`` for every non-null
+      id of the skeleton; the length is the highest tier over the person's rows in
+      the wave (null if none), ``_dup`` is true when any of the id's logical keys
+      ``(wave, max_panel_length, FB010, FKIMLIK)`` occurs more than once, in any wave;
+    * ``null_flag``: ``(wave, _null_dup)`` for each wave, the same flag for the null
+      id, whose rows (household-only rows, and roster rows without an id) form one
+      group over all waves.
+
+    Everything is a partial aggregate over the narrow skeleton; the only joins are
+    between per-person and per-key tables.
+    """
+    known = skeleton.where(F.col(PERSON_ID).isNotNull())
+    lengths = known.groupBy(WAVE, PERSON_ID).agg(F.max("_tier").cast("tinyint").alias(LENGTH))
+    keyed_known = known.select(WAVE, PERSON_ID, YEAR).join(lengths, [WAVE, PERSON_ID], "inner")
+    repeated_ids = (
+        keyed_known.groupBy(WAVE, LENGTH, YEAR, PERSON_ID)
+        .count()
+        .where(F.col("count") > 1)
+        .select(PERSON_ID)
+        .distinct()
+        .withColumn("_dup", F.lit(True))
+    )
+    persons = lengths.join(repeated_ids, PERSON_ID, "left").select(
+        WAVE, PERSON_ID, LENGTH, F.coalesce(F.col("_dup"), F.lit(False)).alias("_dup")
+    )
+    null_keys = skeleton.where(F.col(PERSON_ID).isNull()).groupBy(WAVE, YEAR).count()
+    flag = null_keys.agg(F.coalesce(F.max(F.col("count") > 1), F.lit(False)).alias("_null_dup"))
+    waves = skeleton.select(WAVE).distinct()
+    one = F.lit(1).alias("_one")
+    null_flag = waves.select(WAVE, one).join(flag.select("_null_dup", one), "_one").drop("_one")
+    return persons, null_flag
 
 
 def assemble_panel(
@@ -92,30 +143,28 @@ def assemble_panel(
     presence: Mapping[str, Mapping[str, set[str]]] | None = None,
     tiers: Sequence[tuple[int, str]] = PANEL_TIERS,
     last_join: str = "right",
+    flag: str | None = DUPLICATE,
 ) -> DataFrame:
-    """The pooled panel in source codes: ``wave, FKIMLIK, HKIMLIK, FB010, max_panel_length`` then the rest.
-
-    ``typed`` maps roles f, fk, h, hk to typed tables with a ``wave`` column.
-    ``presence`` gives, per wave, which shared codes each file carries (computed
-    from the data when omitted). ``last_join`` may be ``"left"`` to drop
-    household-only rows instead of adding them.
+    """The pooled panel in source codes.
+
+    Columns: ``wave, FKIMLIK, HKIMLIK, FB010, max_panel_length``, the duplicate
+    flag (when ``flag`` names it), then every other source column. ``typed`` maps
+    roles f, fk, h, hk to typed tables with a ``wave`` column. ``presence`` gives,
+    per wave, which shared codes each file carries (computed from the data when
+    omitted). ``last_join`` may be ``"left"`` to drop household-only rows instead
+    of adding them.
     """
     tables = {role: align_year(df, role) for role, df in typed.items()}
     if presence is None:
         presence = column_presence(tables, shared_codes(tables))
     names = join_names(presence)
 
-    lengths = person_panel_lengths(tables["fk"], tables["hk"], tiers)
-    fk = tables["fk"].join(lengths, [WAVE, PERSON_ID], "left")
+    persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
+    fk = tables["fk"].join(persons, [WAVE, PERSON_ID], "left")
+    fk = fk.join(F.broadcast(null_flag), WAVE, "left")
+    hk = tables["hk"].join(F.broadcast(null_flag), WAVE, "left")
 
-    f = _prefixed(tables["f"], "f")
-    fk = _prefixed(fk, "fk")
-    h = _prefixed(tables["h"], "h")
-    hk = _prefixed(tables["hk"], "hk")
-
-    j1 = f.join(fk, _on(f, fk, PERSON_KEY, "f__", "fk__"), "right")
-    j2 = j1.join(h, _on(j1, h, HOUSEHOLD_KEY, "fk__", "h__"), "left")
-    j3 = j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), last_join)
+    j3 = _chain(_prefixed(tables["f"], "f"), _prefixed(fk, "fk"), _prefixed(tables["h"], "h"), _prefixed(hk, "hk"), last_join)
 
     key_side = "hk" if last_join == "right" else "fk"
     out: list[Column] = [
@@ -125,6 +174,13 @@ def assemble_panel(
         F.col(f"{key_side}__{YEAR}").alias(YEAR),
         F.col(f"fk__{LENGTH}").alias(LENGTH),
     ]
+    if flag:
+        null_dup = F.coalesce(F.col("fk___null_dup"), F.col("hk___null_dup"), F.lit(False))
+        out.append(
+            F.when(F.col(f"fk__{PERSON_ID}").isNull(), null_dup)
+            .otherwise(F.coalesce(F.col("fk___dup"), F.lit(False)))
+            .alias(flag)
+        )
     wave_col = F.col(f"{key_side}__{WAVE}")
     keyed = {WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH}
     sources: dict[str, list[tuple[str, str, list[str] | None]]] = {}

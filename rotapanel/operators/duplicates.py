@@ -21,21 +21,6 @@ def repeated_keys(panel: DataFrame, key: Sequence[str] = KEY_COLUMNS) -> DataFra
     return panel.groupBy(*key).agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
-def flag_duplicates(
-    panel: DataFrame, key: Sequence[str] = KEY_COLUMNS, id_col: str = INDIVIDUAL, flag: str = DUPLICATE
-) -> DataFrame:
-    """Add ``is_duplicate``: true on every row, in every wave, of an id with a repeated key.
-
-    Null ids form one group, as in the key. The offending ids are a small distinct
-    set joined back null-safely; when it is small enough AQE broadcasts it, and a
-    hot id (the null id of household-only rows) is split by AQE's skew-join handling.
-    """
-    ids = repeated_keys(panel.select(*key), key).select(F.col(id_col).alias("_dup_id")).distinct()
-    marked = ids.withColumn("_dup", F.lit(True))
-    joined = panel.join(marked, panel[id_col].eqNullSafe(marked["_dup_id"]), "left")
-    return joined.withColumn(flag, F.coalesce(F.col("_dup"), F.lit(False))).drop("_dup_id", "_dup")
-
-
 def duplicate_key_check(panel: DataFrame, key: Sequence[str] = KEY_COLUMNS, id_col: str = INDIVIDUAL) -> DataFrame:
     """One row: rows with a repeated key, distinct such keys, distinct non-null ids among them."""
     dup = repeated_keys(panel.select(*key), key)

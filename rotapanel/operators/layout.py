@@ -37,17 +37,29 @@ def column_presence(tables: Mapping[str, DataFrame], codes: Sequence[str]) -> di
     A release table holds a Parquet null in every row of a wave whose file lacks
     the column, so a code is present when any of the wave's rows is non-null. The
     scan reads only ``wave`` and those codes, and the aggregate is partial, so this
-    costs one narrow pass per role and returns one row per wave.
+    costs one narrow pass per role, all in one job, returning one row per wave and role.
     """
-    presence: dict[str, dict[str, set[str]]] = {}
+    parts = []
     for role, df in tables.items():
         mine = [c for c in codes if c in df.columns]
         if not mine:
             continue
-        rows = df.groupBy(WAVE).agg(*[F.bool_or(F.col(c).isNotNull()).alias(c) for c in mine]).collect()
-        for row in rows:
-            present = {c for c in mine if row[c]}
-            presence.setdefault(row[WAVE], {})[role] = present
+        seen = df.groupBy(WAVE).agg(*[F.bool_or(F.col(c).isNotNull()).alias(c) for c in mine])
+        parts.append(
+            seen.select(
+                WAVE,
+                F.lit(role).alias("role"),
+                F.filter(F.array(*[F.when(F.col(c), F.lit(c)) for c in mine]), lambda x: x.isNotNull()).alias("codes"),
+            )
+        )
+    presence: dict[str, dict[str, set[str]]] = {}
+    if not parts:
+        return presence
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    for row in union.collect():
+        presence.setdefault(row[WAVE], {})[row["role"]] = set(row["codes"])
     return presence
 
 

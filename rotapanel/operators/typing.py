@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotapanel.functions.casting import is_valid_text, strict_cast
-from rotapanel.functions.nulls import is_null_token, null_tokens_to_null
+from rotapanel.functions.casting import nullify_sql, quoted, sql_string, strict_cast_sql, valid_text_sql
+from rotapanel.functions.nulls import is_null_token
 from rotapanel.spec import DECLARED_TYPES, NULL_TOKENS, WAVE
 
 
@@ -24,19 +24,19 @@ def type_release_table(
     types: Mapping[str, T.DataType] = DECLARED_TYPES,
     tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """Null tokens to null, then every column to its declared type in one projection.
+    """Null tokens to null, then every column to its declared type.
 
-    A value that is neither a token nor parseable fails the job when the column is
-    evaluated (the cast is lazy, so a column pruned from a plan is not checked).
+    Two projections: the first replaces tokens, the second casts, so the token
+    test runs once per cell. A value that is neither a token nor parseable fails
+    the job when the column is evaluated (the cast is lazy, so a column pruned from
+    a plan is not checked).
     """
-    cols = []
-    for code in raw.columns:
-        if code == WAVE:
-            cols.append(F.col(WAVE))
-            continue
-        text = null_tokens_to_null(F.col(code), tokens)
-        cols.append(strict_cast(text, declared_type(code, types), f"{role}.{code}").alias(code))
-    return raw.select(*cols)
+    codes = [c for c in raw.columns if c != WAVE]
+    nulled = raw.selectExpr(WAVE, *[f"{nullify_sql(quoted(c), tokens)} AS {quoted(c)}" for c in codes])
+    return nulled.selectExpr(
+        WAVE,
+        *[f"{strict_cast_sql(quoted(c), declared_type(c, types), f'{role}.{c}')} AS {quoted(c)}" for c in codes],
+    )
 
 
 def cast_failures(
@@ -51,19 +51,19 @@ def cast_failures(
     partial (map-side), so a value repeated in a third of the rows is still one
     small group after the shuffle.
     """
+    token_list = ", ".join(sql_string(t) for t in tokens)
     parts = []
     for role, raw in tables.items():
         typed_codes = [c for c in raw.columns if c != WAVE and not isinstance(declared_type(c, types), T.StringType)]
         if not typed_codes:
             continue
-        cells = [
-            F.when(
-                F.col(c).isNotNull() & ~is_null_token(F.col(c), tokens) & ~is_valid_text(F.col(c), declared_type(c, types)),
-                F.struct(F.lit(c).alias("column_code"), F.col(c).alias("value")),
-            )
+        cells = ", ".join(
+            f"CASE WHEN {quoted(c)} IS NOT NULL AND NOT {quoted(c)} IN ({token_list}) "
+            f"AND NOT {valid_text_sql(quoted(c), declared_type(c, types))} "
+            f"THEN named_struct('column_code', {sql_string(c)}, 'value', {quoted(c)}) END"
             for c in typed_codes
-        ]
-        failing = F.filter(F.array(*cells), lambda cell: cell.isNotNull())
+        )
+        failing = F.expr(f"filter(array({cells}), x -> x IS NOT NULL)")
         parts.append(
             raw.select(F.col(WAVE), F.lit(role).alias("role"), F.explode(failing).alias("cell")).select(
                 WAVE, "role", "cell.column_code", "cell.value"

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rotapanel.operators.assemble import assemble_panel
-from rotapanel.operators.duplicates import flag_duplicates
 from rotapanel.operators.rename import apply_rename, collect_rename_map
 from rotapanel.operators.typing import type_release_table
-from rotapanel.spec import DECLARED_TYPES, DUPLICATE, KEY_COLUMNS, LENGTH, NULL_TOKENS, WAVE
+from rotapanel.spec import DECLARED_TYPES, DUPLICATE, LENGTH, NULL_TOKENS, WAVE
 
 
 def type_releases(
@@ -28,7 +27,6 @@ def build_panel(
     codebook_names: DataFrame,
     types: Mapping[str, T.DataType] = DECLARED_TYPES,
     tokens: Sequence[str] = NULL_TOKENS,
-    key: Sequence[str] = KEY_COLUMNS,
     last_join: str = "right",
 ) -> DataFrame:
     """The pooled person-year panel with analysis names and the duplicate flag.
@@ -39,12 +37,11 @@ def build_panel(
     codebook. Household-only rows (null ``individual_id``) are kept; filter them
     out for person-level analysis.
 
-    Only two small things reach the driver: which shared columns each wave's
-    files carry, and the rename map.
+    The duplicate flag marks every row, in every wave, of an id (the null id being
+    one id) that has a repeated logical key ``(wave, max_panel_length,
+    survey_year, individual_id)``. Only two small things reach the driver: which
+    shared columns each wave's files carry, and the rename map.
     """
     typed = type_releases(raw, types, tokens)
-    assembled = assemble_panel(typed, last_join=last_join)
-    renamed = apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH))
-    flagged = flag_duplicates(renamed, key=key, id_col=key[-1])
-    first = [c for c in renamed.columns[:5]] + [DUPLICATE]
-    return flagged.select(*first, *[c for c in renamed.columns[5:]])
+    assembled = assemble_panel(typed, last_join=last_join, flag=DUPLICATE)
+    return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
