@@ -44,34 +44,38 @@ def nullify_sql(col_sql: str, tokens: Sequence[str] = NULL_TOKENS) -> str:
     return f"CASE WHEN {col_sql} IN ({', '.join(sql_string(t) for t in tokens)}) THEN NULL ELSE {col_sql} END"
 
 
+def _shape_sql(col_sql: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, _INTEGRAL):
+        return f"{col_sql} RLIKE {sql_string(INTEGER_TEXT)}"
+    if isinstance(dtype, _FRACTIONAL):
+        return f"{col_sql} RLIKE {sql_string(FLOAT_TEXT)}"
+    return "TRUE"
+
+
 def valid_text_sql(col_sql: str, dtype: T.DataType) -> str:
     """SQL: true when non-null text parses as ``dtype`` (range included), null for null text."""
     if isinstance(dtype, T.StringType):
         return f"({col_sql} IS NOT NULL OR NULL)"
     typed = f"try_cast({col_sql} AS {dtype.simpleString()})"
-    if isinstance(dtype, _INTEGRAL):
-        shape = f"{col_sql} RLIKE {sql_string(INTEGER_TEXT)}"
-    elif isinstance(dtype, _FRACTIONAL):
-        shape = f"{col_sql} RLIKE {sql_string(FLOAT_TEXT)}"
-    else:
-        shape = "TRUE"
-    return f"CASE WHEN {col_sql} IS NULL THEN NULL ELSE ({typed} IS NOT NULL AND {shape}) END"
+    return f"CASE WHEN {col_sql} IS NULL THEN NULL ELSE ({_shape_sql(col_sql, dtype)} AND {typed} IS NOT NULL) END"
 
 
 def strict_cast_sql(col_sql: str, dtype: T.DataType, where: str) -> str:
     """SQL: cast non-token text to ``dtype``; a value that does not parse fails the job.
 
-    Independent of the session's ANSI setting: the shape test is explicit, and
-    ``raise_error`` fails the task (and so the job) on the first offending cell.
+    Independent of the session's ANSI setting: the shape test is explicit, an
+    out-of-range value is caught by ``try_cast`` giving null, and ``raise_error``
+    fails the task (and so the job) on the first offending cell. The shape test and
+    the cast each run once per cell.
     """
     if isinstance(dtype, T.StringType):
         return col_sql
     t = dtype.simpleString()
-    message = f"concat({sql_string(f'cannot parse {where} as {t}: ')}, {col_sql})"
+    fail = f"CAST(raise_error(concat({sql_string(f'cannot parse {where} as {t}: ')}, {col_sql})) AS {t})"
     return (
         f"CASE WHEN {col_sql} IS NULL THEN CAST(NULL AS {t}) "
-        f"WHEN {valid_text_sql(col_sql, dtype)} THEN try_cast({col_sql} AS {t}) "
-        f"ELSE CAST(raise_error({message}) AS {t}) END"
+        f"WHEN {_shape_sql(col_sql, dtype)} THEN coalesce(try_cast({col_sql} AS {t}), {fail}) "
+        f"ELSE {fail} END"
     )
 
 

@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rotapanel.operators.layout import column_presence, join_names, shared_codes
+from rotapanel.session import reliable_checkpoint
 from rotapanel.spec import (
     DUPLICATE,
     HOUSEHOLD_ID,
@@ -75,8 +76,8 @@ def _chain(f: DataFrame, fk: DataFrame, h: DataFrame, hk: DataFrame, last_join:
     return j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), last_join)
 
 
-def _prefixed(df: DataFrame, role: str) -> DataFrame:
-    return df.select(*[F.col(c).alias(f"{role}__{c}") for c in df.columns])
+def _prefixed(df: DataFrame, role: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return df.select(*[F.col(c).alias(f"{role}__{c}") for c in (columns if columns is not None else df.columns)])
 
 
 def key_skeleton(
@@ -100,8 +101,8 @@ def key_skeleton(
     )
 
 
-def person_attributes(skeleton: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-person panel length and duplicate flag, and the flag of the null person id.
+def person_attributes(skeleton: DataFrame, materialize: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Per-person panel length and duplicate flag, and the same flag for the null id.
 
     Returns ``(persons, null_flag)``:
 
@@ -109,32 +110,33 @@ def person_attributes(skeleton: DataFrame) -> tuple[DataFrame, DataFrame]:
       id of the skeleton; the length is the highest tier over the person's rows in
       the wave (null if none), ``_dup`` is true when any of the id's logical keys
       ``(wave, max_panel_length, FB010, FKIMLIK)`` occurs more than once, in any wave;
-    * ``null_flag``: ``(wave, _null_dup)`` for each wave, the same flag for the null
-      id, whose rows (household-only rows, and roster rows without an id) form one
-      group over all waves.
-
-    Everything is a partial aggregate over the narrow skeleton; the only joins are
-    between per-person and per-key tables.
+    * ``null_flag``: ``(wave, _null_dup)``, the flag of the null id (household-only
+      rows and roster rows without an id form one id over all waves), one row per
+      wave that has such rows.
+
+    The length is constant per (wave, person), so a logical key repeats exactly
+    when a (wave, person, year) has two or more rows. Hence three aggregates: rows
+    per (wave, person, year), then per (wave, person), then the flag over a
+    person's waves as a window partitioned by person. Each input is already
+    aggregated, so the null id is one row per wave by then, not a hot key.
+
+    Three parts of the panel plan read this table, so by default it is written
+    once to the shared checkpoint folder (one narrow row per person and wave)
+    rather than re-deriving the skeleton's joins for each reader.
     """
-    known = skeleton.where(F.col(PERSON_ID).isNotNull())
-    lengths = known.groupBy(WAVE, PERSON_ID).agg(F.max("_tier").cast("tinyint").alias(LENGTH))
-    keyed_known = known.select(WAVE, PERSON_ID, YEAR).join(lengths, [WAVE, PERSON_ID], "inner")
-    repeated_ids = (
-        keyed_known.groupBy(WAVE, LENGTH, YEAR, PERSON_ID)
-        .count()
-        .where(F.col("count") > 1)
-        .select(PERSON_ID)
-        .distinct()
-        .withColumn("_dup", F.lit(True))
+    person_years = skeleton.groupBy(WAVE, PERSON_ID, YEAR).agg(
+        F.count("*").alias("_rows"), F.max("_tier").alias("_tier")
+    )
+    per_wave = person_years.groupBy(WAVE, PERSON_ID).agg(
+        F.max("_tier").cast("tinyint").alias(LENGTH), F.max(F.col("_rows") > 1).alias("_dup_here")
     )
-    persons = lengths.join(repeated_ids, PERSON_ID, "left").select(
-        WAVE, PERSON_ID, LENGTH, F.coalesce(F.col("_dup"), F.lit(False)).alias("_dup")
+    flagged = per_wave.select(
+        WAVE, PERSON_ID, LENGTH, F.max("_dup_here").over(Window.partitionBy(PERSON_ID)).alias("_dup")
     )
-    null_keys = skeleton.where(F.col(PERSON_ID).isNull()).groupBy(WAVE, YEAR).count()
-    flag = null_keys.agg(F.coalesce(F.max(F.col("count") > 1), F.lit(False)).alias("_null_dup"))
-    waves = skeleton.select(WAVE).distinct()
-    one = F.lit(1).alias("_one")
-    null_flag = waves.select(WAVE, one).join(flag.select("_null_dup", one), "_one").drop("_one")
+    if materialize:
+        flagged = reliable_checkpoint(flagged)
+    persons = flagged.where(F.col(PERSON_ID).isNotNull())
+    null_flag = flagged.where(F.col(PERSON_ID).isNull()).select(WAVE, F.col("_dup").alias("_null_dup"))
     return persons, null_flag
 
 
@@ -159,12 +161,20 @@ def assemble_panel(
         presence = column_presence(tables, shared_codes(tables))
     names = join_names(presence)
 
+    cols = {role: df.columns for role, df in tables.items()}
     persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
-    fk = tables["fk"].join(persons, [WAVE, PERSON_ID], "left")
-    fk = fk.join(F.broadcast(null_flag), WAVE, "left")
+    fk = tables["fk"].join(persons, [WAVE, PERSON_ID], "left").join(F.broadcast(null_flag), WAVE, "left")
     hk = tables["hk"].join(F.broadcast(null_flag), WAVE, "left")
-
-    j3 = _chain(_prefixed(tables["f"], "f"), _prefixed(fk, "fk"), _prefixed(tables["h"], "h"), _prefixed(hk, "hk"), last_join)
+    fk_cols = [WAVE, PERSON_ID] + [c for c in cols["fk"] if c not in (WAVE, PERSON_ID)] + [LENGTH, "_dup", "_null_dup"]
+    hk_cols = [WAVE] + [c for c in cols["hk"] if c != WAVE] + ["_null_dup"]
+
+    j3 = _chain(
+        _prefixed(tables["f"], "f", cols["f"]),
+        _prefixed(fk, "fk", fk_cols),
+        _prefixed(tables["h"], "h", cols["h"]),
+        _prefixed(hk, "hk", hk_cols),
+        last_join,
+    )
 
     key_side = "hk" if last_join == "right" else "fk"
     out: list[Column] = [
@@ -185,7 +195,7 @@ def assemble_panel(
     keyed = {WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH}
     sources: dict[str, list[tuple[str, str, list[str] | None]]] = {}
     for role in ("f", "fk", "h", "hk"):
-        for code in tables[role].columns:
+        for code in cols[role]:
             if code in keyed:
                 continue
             by_wave = names.get((role, code))
