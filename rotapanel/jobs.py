@@ -384,10 +384,9 @@ def publish_release(
     """Build, check, annotate and write a release; returns what was written."""
     f = {**DEFAULT_RELEASE, **(facts or {})}
     target = out_dir or fresh_folder(spark, "release")
-    full = reliable_checkpoint(panel(spark, folder))
     return release.publish(
         spark,
-        full,
+        panel(spark, folder),
         read_table(spark, folder, "codebook_labels"),
         read_table(spark, folder, "published_sizes"),
         read_table(spark, folder, "wave_registry"),

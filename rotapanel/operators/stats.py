@@ -23,42 +23,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
 
 
-def grouped_median(
-    df: DataFrame, keys: Sequence[str], value: str, alias: str = "median", accuracy: int = ACCURACY
-) -> DataFrame:
-    """``(*keys, alias)``: exact median of non-null ``value`` per group (groups with no value are absent)."""
-    keys = list(keys)
-    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+def median_sketch(value: str, accuracy: int = ACCURACY) -> list[Column]:
+    """Aggregate expressions for step 1: ``_n`` (non-null count) and ``_q`` (bracketing quantiles).
+
+    Add them to another aggregate over the same groups to save a pass.
+    """
     margin = 3.0 / accuracy
-    sketch = vals.groupBy(*keys).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    )
-    bounds = sketch.select(
+    v = F.col(value).cast("double")
+    return [
+        F.count(v).alias("_n"),
+        F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
+    ]
+
+
+def refine_median(df: DataFrame, keys: Sequence[str], value: str, sketch: DataFrame, alias: str = "median") -> DataFrame:
+    """Step 2: the exact median per group, from ``df`` and the groups' ``median_sketch`` columns."""
+    keys = list(keys)
+    bounds = sketch.where(F.col("_n") > 0).select(
         *keys,
-        "_n",
         F.col("_q")[0].alias("_lo"),
         F.col("_q")[1].alias("_hi"),
         F.floor((F.col("_n") - 1) / 2).alias("_k1"),
         F.ceil((F.col("_n") - 1) / 2).alias("_k2"),
     )
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     located = vals.join(bounds, keys, "inner").where(F.col("_v") <= F.col("_hi"))
     # Values below the band share one bucket (null sorts first), so its count is the rank offset.
-    hist = located.groupBy(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b")).agg(
+    hist = located.groupBy(*keys, "_k1", "_k2", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_b")).agg(
         F.count("*").alias("_c")
     )
     running = Window.partitionBy(*keys).orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        hist.join(bounds.select(*keys, "_k1", "_k2"), keys, "inner")
-        .withColumn("_end", F.sum("_c").over(running))
-        .withColumn("_start", F.col("_end") - F.col("_c"))
-    )
+    ranked = hist.withColumn("_end", F.sum("_c").over(running)).withColumn("_start", F.col("_end") - F.col("_c"))
     hit1 = F.col("_b").isNotNull() & (F.col("_start") <= F.col("_k1")) & (F.col("_k1") < F.col("_end"))
     hit2 = F.col("_b").isNotNull() & (F.col("_start") <= F.col("_k2")) & (F.col("_k2") < F.col("_end"))
     picked = ranked.groupBy(*keys).agg(
@@ -72,3 +73,14 @@ def grouped_median(
         .otherwise(missed.cast("double"))
         .alias(alias),
     )
+
+
+def grouped_median(
+    df: DataFrame, keys: Sequence[str], value: str, alias: str = "median", accuracy: int = ACCURACY
+) -> DataFrame:
+    """``(*keys, alias)``: exact median of non-null ``value`` per group (groups with no value are absent).
+
+    ``df`` is read twice (sketch, then band); materialise it first if it is expensive.
+    """
+    sketch = df.groupBy(*keys).agg(*median_sketch(value, accuracy))
+    return refine_median(df, keys, value, sketch, alias)

@@ -17,7 +17,8 @@ from rotapanel.functions.casting import lenient_integer
 from rotapanel.functions.nulls import null_tokens_to_null
 from rotapanel.functions.waves import wave_first_year, wave_last_year
 from rotapanel.operators.counts import length_shares, people_at_least
-from rotapanel.operators.stats import grouped_median
+from rotapanel.operators.stats import median_sketch, refine_median
+from rotapanel.session import reliable_checkpoint
 from rotapanel.spec import (
     AGE,
     BANDED_AGE_WAVES,
@@ -187,14 +188,19 @@ def snapshot_profile(
     household counts once per member). All four are rounded half to even.
     """
     present = [c for c in (sex, age, urban, income) if c in panel.columns]
-    snap = last_year_snapshot(panel, [LENGTH, *present]).where(F.col(LENGTH).isNotNull())
+    # The snapshot is read twice (the aggregate with the median's sketch, then the
+    # median's band), so it is materialised once: one year per wave, a few columns.
+    snap = reliable_checkpoint(last_year_snapshot(panel, [LENGTH, *present]).where(F.col(LENGTH).isNotNull()))
     keys = [WAVE, LENGTH]
-    stats = snap.groupBy(*keys).agg(F.count("*").alias("n"), *_metric_columns(snap, banded_age_waves, sex, age, urban))
+    metrics = _metric_columns(snap, banded_age_waves, sex, age, urban)
     if income in present:
-        med = grouped_median(snap, keys, income, "median_hh_income")
+        stats = snap.groupBy(*keys).agg(F.count("*").alias("n"), *metrics, *median_sketch(income))
+        med = refine_median(snap, keys, income, stats, "median_hh_income")
         stats = stats.join(med, keys, "left")
     else:
-        stats = stats.withColumn("median_hh_income", F.lit(None).cast("double"))
+        stats = snap.groupBy(*keys).agg(F.count("*").alias("n"), *metrics).withColumn(
+            "median_hh_income", F.lit(None).cast("double")
+        )
     return stats.select(
         *keys,
         "n",

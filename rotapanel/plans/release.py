@@ -281,11 +281,12 @@ def publish(
     release: Mapping[str, str],
     created_at: dt.datetime,
 ) -> DataFrame:
-    """Annotate and write the panel, write the manifest, and audit the read-back.
+    """Annotate and write the panel, audit the read-back, then check it and write the manifest.
 
-    ``panel`` should already be materialised (a checkpoint or a written table),
-    since the write, the checks and the audit each read it. Returns one row per
-    artifact: ``(artifact, path, n_files, n_rows, sha256)``.
+    The panel plan runs once, in the write. Everything after reads the written
+    Parquet parts: the audit, the fingerprint, and the quality checks, which read
+    only the few columns they need. Returns one row per artifact:
+    ``(artifact, path, n_files, n_rows, sha256)``.
     """
     annotated, notes = annotated_panel(spark, panel, codebook_labels)
     meta = {
@@ -302,8 +303,9 @@ def publish(
     if not all(r["matches"] for r in audit.collect()):
         raise AssertionError("read-back schema or codebook metadata differs from the panel")
     fp = folder_fingerprint(spark, data_dir).first()
+    written = spark.read.parquet(data_dir)
     waves = [r["wave"] for r in registry.select("wave").collect()]
-    manifest = release_manifest(spark, panel, published, fingerprints, release, fp["fingerprint"], waves).first().asDict(recursive=True)
+    manifest = release_manifest(spark, written, published, fingerprints, release, fp["fingerprint"], waves).first().asDict(recursive=True)
     manifest_path = write_manifest(manifest, folder)
     return spark.createDataFrame(
         [

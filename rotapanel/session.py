@@ -40,5 +40,8 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     rows instead of re-running the joins, and a lost executor does not force a
     recomputation from the raw files.
     """
-    shared_folder(df.sparkSession)
+    spark = df.sparkSession
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
