@@ -60,6 +60,15 @@ def _signed_thousands(n: Column) -> Column:
     return F.concat(F.when(n >= 0, F.lit("+")).otherwise(F.lit("")), _thousands(n))
 
 
+def _signed_two_decimals(x: Column) -> Column:
+    """``'+1.23'`` / ``'-0.50'``: rounded half to even on the double's exact value.
+
+    ``format_number`` rounds the exact binary value (2.675 gives 2.67), where the
+    ``%+.2f`` format rounds its shortest decimal text (2.68).
+    """
+    return F.concat(F.when(x >= 0, F.lit("+")).otherwise(F.lit("")), F.regexp_replace(F.format_number(x, 2), ",", ""))
+
+
 def _joined(rows: DataFrame, text: Column, order: Sequence[Column], sep: str) -> Column:
     """The ``text`` of all rows in ``order`` joined by ``sep`` (an aggregate expression)."""
     del rows
@@ -132,7 +141,7 @@ def quality_summary(
     flagged = metric_drift_check(panel, limits).where(F.col("flagged"))
     drift_text = F.concat(
         F.col("metric"), F.lit(": "), F.col("from_wave"), F.lit(ARROW), F.col("to_wave"), F.lit(": "),
-        F.format_string("%+.2f", F.col("delta")),
+        _signed_two_decimals(F.col("delta")),
     )
     drift = flagged.agg(
         F.when(
