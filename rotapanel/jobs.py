@@ -47,9 +47,17 @@ DEFAULT_INSTANT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 CHECK_COLUMNS = (WAVE, INDIVIDUAL, HOUSEHOLD, SURVEY_YEAR, LENGTH, SEX, AGE, URBAN, INCOME)
 
 
-def panel(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned pooled panel (lazy)."""
-    return _build(read_release_tables(spark, folder), read_table(spark, folder, "codebook_names"))
+def panel(spark: SparkSession, folder: str, waves: list[str] | None = None) -> DataFrame:
+    """The cleaned pooled panel (lazy).
+
+    ``waves`` restricts every release table to those waves at the scan (each wave's
+    rows depend only on that wave's files). The duplicate flag, which spans waves,
+    is then computed within the chosen waves only.
+    """
+    raw = read_release_tables(spark, folder)
+    if waves is not None:
+        raw = {role: df.where(F.col(WAVE).isin(list(waves))) for role, df in raw.items()}
+    return _build(raw, read_table(spark, folder, "codebook_names"))
 
 
 def _checked_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,8 +240,8 @@ def person_year_latest_wave(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def balanced_panel(spark: SparkSession, folder: str, wave: str = "21222324", min_length: int = 4) -> DataFrame:
-    """Person-years of a wave's balanced panel with each person's panel weight."""
-    return counts.balanced_panel(panel(spark, folder), wave, min_length)
+    """Person-years of a wave's balanced panel with each person's panel weight (reads only that wave)."""
+    return counts.balanced_panel(panel(spark, folder, waves=[wave]), wave, min_length)
 
 
 def multi_household_people(spark: SparkSession, folder: str) -> DataFrame:

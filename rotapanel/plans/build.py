@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rotapanel.operators.assemble import assemble_panel
@@ -45,3 +46,12 @@ def build_panel(
     typed = type_releases(raw, types, tokens)
     assembled = assemble_panel(typed, last_join=last_join, flag=DUPLICATE)
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
+
+
+def person_rows(panel: DataFrame, id_col: str = "individual_id") -> DataFrame:
+    """The panel without household-only rows, for person-level analysis.
+
+    Household-roster entries that no person matched appear in the panel with a null
+    person id; they carry household information only.
+    """
+    return panel.where(F.col(id_col).isNotNull())

@@ -191,3 +191,12 @@ def test_file_hashes_missing_and_empty(spark, scratch):
         "data.csv": (hashlib.sha256(b"abc").hexdigest(), 3),
         "absent.csv": (MISSING, None),
     }
+
+
+def test_person_rows_drop_household_only_rows(spark):
+    from rotapanel.plans.build import person_rows
+
+    t = _tables(spark, fk=[("w", "P1", "H1", "2021", ".", ".", ".")], hk=[("w", "H1", "2021", "1"), ("w", "H2", "2021", "1")])
+    codebook = spark.createDataFrame([(1, "FKIMLIK", "individual_id")], "row_no bigint, variable_code string, variable_name string")
+    panel = build_panel(t, codebook)
+    assert panel.count() == 2 and [r["individual_id"] for r in person_rows(panel).collect()] == ["P1"]
