@@ -20,7 +20,7 @@ from rotapanel.operators.assemble import assemble_panel as _assemble
 from rotapanel.operators.assemble import assembly_losses as _losses
 from rotapanel.plans import checks, release, report
 from rotapanel.plans.build import build_panel as _build
-from rotapanel.plans.build import type_releases
+from rotapanel.plans.build import build_panel_columns, type_releases
 from rotapanel.session import fresh_folder, reliable_checkpoint
 from rotapanel.sources.files import file_fingerprints, folder_fingerprint
 from rotapanel.sources.registry import release_file_paths as _paths
@@ -178,7 +178,8 @@ def column_annotations(spark: SparkSession, folder: str) -> DataFrame:
 
 def codebook_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Panel columns without labels and label entries no column takes."""
-    return ann.codebook_coverage(spark, panel(spark, folder).columns, read_table(spark, folder, "codebook_labels"))
+    columns = build_panel_columns(read_release_tables(spark, folder), read_table(spark, folder, "codebook_names"))
+    return ann.codebook_coverage(spark, columns, read_table(spark, folder, "codebook_labels"))
 
 
 # Counts and profiles
@@ -376,7 +377,7 @@ def release_manifest(
     registry = read_table(spark, folder, "wave_registry")
     fps = source_fingerprints(spark, folder, release_dir)
     waves = [r[WAVE] for r in registry.select(WAVE).collect()]
-    full_cols = len(panel(spark, folder).columns)
+    full_cols = len(build_panel_columns(read_release_tables(spark, folder), read_table(spark, folder, "codebook_names")))
     m = release.release_manifest(spark, p, read_table(spark, folder, "published_sizes"), fps, f, None, waves)
     return m.withColumn("schema", F.col("schema").withField("n_cols", F.lit(full_cols)))
 

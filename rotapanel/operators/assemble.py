@@ -192,6 +192,19 @@ def assemble_panel(
             .alias(flag)
         )
     wave_col = F.col(f"{key_side}__{WAVE}")
+    for name, srcs in _column_sources(cols, names).items():
+        parts = [
+            F.col(f"{role}__{code}") if waves is None else F.when(wave_col.isin(waves), F.col(f"{role}__{code}"))
+            for role, code, waves in srcs
+        ]
+        out.append((parts[0] if len(parts) == 1 else F.coalesce(*parts)).alias(name))
+    return j3.select(*out)
+
+
+def _column_sources(
+    cols: Mapping[str, Sequence[str]], names: Mapping[tuple[str, str], Mapping[str, str]]
+) -> dict[str, list[tuple[str, str, list[str] | None]]]:
+    """Output name -> ``(role, code, waves)`` sources; ``waves`` is None when the source applies to all."""
     keyed = {WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH}
     sources: dict[str, list[tuple[str, str, list[str] | None]]] = {}
     for role in ("f", "fk", "h", "hk"):
@@ -206,13 +219,21 @@ def assemble_panel(
                 waves = sorted(w for w, n in by_wave.items() if n == name)
                 uniform = set(by_wave.values()) == {name}
                 sources.setdefault(name, []).append((role, code, None if uniform else waves))
-    for name, srcs in sources.items():
-        parts = [
-            F.col(f"{role}__{code}") if waves is None else F.when(wave_col.isin(waves), F.col(f"{role}__{code}"))
-            for role, code, waves in srcs
-        ]
-        out.append((parts[0] if len(parts) == 1 else F.coalesce(*parts)).alias(name))
-    return j3.select(*out)
+    return sources
+
+
+def panel_columns(
+    typed: Mapping[str, DataFrame],
+    presence: Mapping[str, Mapping[str, set[str]]] | None = None,
+    flag: str | None = DUPLICATE,
+) -> list[str]:
+    """The columns :func:`assemble_panel` returns, without building the panel."""
+    tables = {role: align_year(df, role) for role, df in typed.items()}
+    if presence is None:
+        presence = column_presence(tables, shared_codes(tables))
+    cols = {role: df.columns for role, df in tables.items()}
+    head = [WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH] + ([flag] if flag else [])
+    return head + list(_column_sources(cols, join_names(presence)))
 
 
 def assembly_losses(typed: Mapping[str, DataFrame]) -> DataFrame:

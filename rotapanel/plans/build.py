@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotapanel.operators.assemble import assemble_panel
+from rotapanel.operators.assemble import assemble_panel, panel_columns
 from rotapanel.operators.rename import apply_rename, collect_rename_map
 from rotapanel.operators.typing import type_release_table
 from rotapanel.spec import DECLARED_TYPES, DUPLICATE, LENGTH, NULL_TOKENS, WAVE
@@ -48,6 +48,22 @@ def build_panel(
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
 
 
+def build_panel_columns(
+    raw: Mapping[str, DataFrame],
+    codebook_names: DataFrame,
+    types: Mapping[str, T.DataType] = DECLARED_TYPES,
+    tokens: Sequence[str] = NULL_TOKENS,
+) -> list[str]:
+    """The column names :func:`build_panel` returns, derived from schemas and the codebook only."""
+    mapping = collect_rename_map(codebook_names)
+    keep = (WAVE, LENGTH, DUPLICATE)
+    names = [c if c in keep or mapping.get(c) is None else mapping[c] for c in panel_columns(type_releases(raw, types, tokens))]
+    dupes = sorted({n for n in names if names.count(n) > 1})
+    if dupes:
+        raise ValueError(f"renaming gives several columns the same name: {dupes}")
+    return names
+
+
 def person_rows(panel: DataFrame, id_col: str = "individual_id") -> DataFrame:
     """The panel without household-only rows, for person-level analysis.
 

@@ -53,3 +53,12 @@ def test_cumulative_sizes_never_grow(spark, data_dir):
         by_wave.setdefault(r["wave"], {})[r["min_length"]] = r["n"]
     for sizes in by_wave.values():
         assert sizes[2] >= sizes[3] >= sizes[4] >= 0
+
+
+def test_column_list_matches_built_panel(spark, data_dir):
+    from rotapanel.plans.build import build_panel_columns
+
+    folder = str(data_dir / "odd")
+    raw = read_release_tables(spark, folder)
+    names = read_table(spark, folder, "codebook_names")
+    assert build_panel_columns(raw, names) == build_panel(raw, names).columns
