@@ -46,44 +46,35 @@ def value_label_maps(codebook_labels: DataFrame) -> DataFrame:
     )
 
 
-def code_lookup(entries: DataFrame) -> DataFrame:
-    """``(source_code, variable_name)``: walking entries in order of each name's first row, later wins."""
+def code_lookup(entries: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``(source_code, variable_name, *carry)``: walking entries in order of each name's first row, later wins."""
     last = Window.partitionBy("source_code").orderBy(F.col("first_row").desc())
     return (
         entries.where(F.col("source_code").isNotNull())
         .withColumn("_r", F.row_number().over(last))
         .where(F.col("_r") == 1)
-        .select("source_code", "variable_name")
+        .select("source_code", "variable_name", *carry)
     )
 
 
 def column_codebook(spark: SparkSession, columns: Sequence[str], codebook_labels: DataFrame) -> DataFrame:
     """``(column, codebook)``: the JSON annotation of each panel column that has one.
 
-    A column takes the entry named exactly as itself, else the entry that the code
-    lookup gives for its name (columns left in source codes).
+    A column takes the entry named exactly as itself (even when that entry's
+    annotation is empty), else the entry that the code lookup gives for its name
+    (columns left in source codes).
     """
     entries = label_entries(codebook_labels).withColumn(
         "codebook",
         codebook_json(F.col("label"), F.col("topic"), F.col("source_code"), F.map_from_entries(value_label_entries(F.col("value_labels")))),
     )
     cols = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, position int")
-    by_name = entries.select(F.col("variable_name").alias("column"), F.col("codebook").alias("_by_name"))
-    via_code = (
-        code_lookup(entries)
-        .join(entries.select("variable_name", F.col("codebook").alias("_by_code")), "variable_name")
-        .select(F.col("source_code").alias("column"), "_by_code")
-    )
-    matched = cols.join(by_name, "column", "left").join(via_code, "column", "left")
-    # A name match wins whenever the entry exists, even if its annotation is empty.
-    named = cols.join(entries.select(F.col("variable_name").alias("column")).withColumn("_has", F.lit(True)), "column", "left")
+    by_name = entries.select(F.col("variable_name").alias("column"), F.col("codebook").alias("_by_name"), F.lit(True).alias("_has"))
+    by_code = code_lookup(entries, ["codebook"]).select(F.col("source_code").alias("column"), F.col("codebook").alias("_by_code"))
     return (
-        matched.join(named.select("column", "_has"), "column", "left")
-        .select(
-            "column",
-            "position",
-            F.when(F.col("_has"), F.col("_by_name")).otherwise(F.col("_by_code")).alias("codebook"),
-        )
+        cols.join(by_name, "column", "left")
+        .join(by_code, "column", "left")
+        .select("column", "position", F.when(F.col("_has"), F.col("_by_name")).otherwise(F.col("_by_code")).alias("codebook"))
         .where(F.col("codebook").isNotNull())
     )
 
