@@ -18,6 +18,7 @@ from rotapanel.operators import annotate as ann
 from rotapanel.operators import counts, duplicates, layout, rename, typing
 from rotapanel.operators.assemble import assemble_panel as _assemble
 from rotapanel.operators.assemble import assembly_losses as _losses
+from rotapanel.operators.assemble import align_year, key_skeleton, person_attributes
 from rotapanel.plans import checks, release, report
 from rotapanel.plans.build import build_panel as _build
 from rotapanel.plans.build import build_panel_columns, type_releases
@@ -60,6 +61,19 @@ def panel(spark: SparkSession, folder: str, waves: list[str] | None = None) -> D
     return _build(raw, read_table(spark, folder, "codebook_names"))
 
 
+def persons(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per (wave, person) of the panel: ``wave, individual_id, max_panel_length``.
+
+    Derived from the narrow key skeleton of the panel's join chain, so jobs that
+    count people by panel length never run the wide joins; the result equals the
+    distinct (wave, individual_id, max_panel_length) of the panel.
+    """
+    typed = type_releases(read_release_tables(spark, folder))
+    tables = {role: align_year(df, role) for role, df in typed.items()}
+    people, _ = person_attributes(key_skeleton(tables), materialize=False)
+    return people.select(WAVE, F.col("FKIMLIK").alias(INDIVIDUAL), LENGTH)
+
+
 def _checked_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel's check columns, checkpointed once for jobs that run several checks."""
     p = panel(spark, folder)
@@ -187,17 +201,17 @@ def codebook_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people per wave by panel length, with a row total."""
-    return counts.people_by_length(panel(spark, folder))
+    return counts.people_by_length(persons(spark, folder))
 
 
 def cumulative_panel_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """People followed at least two, three and four years per wave."""
-    return counts.people_at_least(panel(spark, folder))
+    return counts.people_at_least(persons(spark, folder))
 
 
 def people_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people across all waves."""
-    return counts.people_overall(panel(spark, folder))
+    return counts.people_overall(persons(spark, folder))
 
 
 def people_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +284,7 @@ def raw_count_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_size_check(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative panel sizes against published figures."""
-    return checks.published_size_check(panel(spark, folder), read_table(spark, folder, "published_sizes"))
+    return checks.published_size_check(persons(spark, folder), read_table(spark, folder, "published_sizes"))
 
 
 def null_key_check(spark: SparkSession, folder: str) -> DataFrame:
