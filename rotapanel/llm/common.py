@@ -29,3 +29,13 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of the key as text, modulo ``folds`` (null key: fold of the empty text)."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
+
+
+def span_text(spans: Column) -> Column:
+    """Spans (structs with start, kind, end) as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def count_of(spans: Column, kind: str) -> Column:
+    """Number of spans of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotapanel.llm.common import read_table
+from rotapanel.llm.common import count_of, read_table, span_text
 
 #: Characters before a span that are searched for telling words.
 CONTEXT = 40
@@ -162,11 +162,6 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "pe
     return documents.withColumn(into, F.transform(by_start, lambda s: s["span"]))
 
 
-def digest_text(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-
 def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and list of the personal data in every document; IBANs come on top of the four counted kinds."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -174,8 +169,8 @@ def personal_data_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     counted = [kind.name for kind in KINDS if kind.name != "iban"]
     return find_personal_data(documents).select(
         "doc_id",
-        *[F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in counted],
-        F.sha2(digest_text(F.filter(spans, lambda s: s["kind"].isin(counted))).cast("binary"), 256).alias("base_sha256"),
-        digest_text(spans).alias("spans"),
+        *[count_of(spans, k).alias(f"n_{k}") for k in counted],
+        F.sha2(span_text(F.filter(spans, lambda s: s["kind"].isin(counted))).cast("binary"), 256).alias("base_sha256"),
+        span_text(spans).alias("spans"),
         F.array_max(F.transform(spans, lambda s: s["score"])).alias("top_score"),
     )
