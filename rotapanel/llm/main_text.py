@@ -39,6 +39,7 @@ CLOSES = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
+PARAGRAPH = {"p"}, BLOCKS - {"p"}
 WORD = re.compile(r"[a-z]+")
 #: Words in class, id and role, by what they say about an element.
 CLUES = {
@@ -51,6 +52,7 @@ CLUES = {
     "share": "share social sharing follow login signup search form",
     "content": "content article post entry story main body text blog page",
 }
+NO_CLUES: frozenset[str] = frozenset()
 CLUE_OF = {word: clue for clue, words in CLUES.items() for word in words.split()}
 
 #: Made-up pages for training; data-x="1" and "0" label an element and what is in it as content or not.
@@ -100,6 +102,10 @@ class Tree(HTMLParser):
         self.feed(html)
         self.close()
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers are not needed."""
+        return j
+
     def close_until(self, tags: set[str], stop: set[str]) -> None:
         """End the outermost open element in ``tags`` that no element in ``stop`` separates from here."""
         found = None
@@ -114,12 +120,13 @@ class Tree(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:  # a new block ends an open paragraph
-            self.close_until({"p"}, BLOCKS - {"p"})
+            self.close_until(*PARAGRAPH)
         if tag in CLOSES:
             self.close_until(*CLOSES[tag])
-        named = dict(attrs)
-        words = WORD.findall(" ".join(named.get(key) or "" for key in ("class", "id", "role")).lower())
-        clues = frozenset(CLUE_OF[word] for word in words if word in CLUE_OF)
+        named, clues = dict(attrs), NO_CLUES
+        if named:
+            words = WORD.findall(" ".join(named.get(key) or "" for key in ("class", "id", "role")).lower())
+            clues = frozenset(CLUE_OF[word] for word in words if word in CLUE_OF)
         parent = self.nodes[self.open[-1]]
         label = int(named["data-x"]) if named.get("data-x") in ("0", "1") else parent.label
         self.nodes.append(Node(tag, self.open[-1], clues, label))
@@ -151,14 +158,16 @@ TAGS = {
     "article": "article",
     "main": "article",
 }
+#: These hold the whole page and so its content; a fixed weight says so.
+PAGE, PAGE_WEIGHT = {"document", "html", "body"}, 30.0
 #: An element without features says nothing of its own and follows its parent, however many such children there are.
-FEATURES = ["root", *sorted({f"tag {group}" for group in TAGS.values()}), *(f"clue {clue}" for clue in CLUES), "links"]
+FEATURES = ["page", *sorted({f"tag {group}" for group in TAGS.values()}), *(f"clue {clue}" for clue in CLUES), "links"]
 POSITION = {name: i for i, name in enumerate(FEATURES)}
 
 
 def features(nodes: list[Node]) -> np.ndarray:
     """Feature rows of the nodes."""
-    chars, linked = np.zeros(len(nodes)), np.zeros(len(nodes))
+    chars, linked = [0] * len(nodes), [0] * len(nodes)
     for i in range(len(nodes) - 1, -1, -1):
         node = nodes[i]
         chars[i] += sum(len(part.strip()) for part in node.parts if isinstance(part, str))
@@ -168,14 +177,14 @@ def features(nodes: list[Node]) -> np.ndarray:
             chars[node.parent] += chars[i]
             linked[node.parent] += linked[i]
     rows = np.zeros((len(nodes), len(FEATURES)))
-    rows[0, 0] = 1
+    rows[:, 0] = [node.tag in PAGE for node in nodes]
     for i, node in enumerate(nodes):
         if node.tag in TAGS:
             rows[i, POSITION[f"tag {TAGS[node.tag]}"]] = 1
         for clue in node.clues:
             rows[i, POSITION[f"clue {clue}"]] = 1
     blocks = np.array([node.tag in BLOCKS for node in nodes])
-    rows[:, POSITION["links"]] = np.maximum(2 * linked / np.maximum(chars, 1) - 1, 0) * blocks
+    rows[:, POSITION["links"]] = np.maximum(2 * np.array(linked) / np.maximum(chars, 1) - 1, 0) * blocks
     return rows
 
 
@@ -195,17 +204,19 @@ def marginals(nodes: list[Node], scores: np.ndarray, agree: float) -> tuple[np.n
         above = up[nodes[i].parent]
         off, on = above[0] * sent[i][0], above[1] * sent[i][1]
         above[0], above[1] = off / (off + on), on / (off + on)
-    content, same = np.zeros(len(nodes)), np.ones(len(nodes))
-    belief = up
-    content[0] = belief[0][1] / sum(belief[0])
+    content, same = [1.0] * len(nodes), [1.0] * len(nodes)
+    content[0] = up[0][1] / (up[0][0] + up[0][1])
     for i in range(1, len(nodes)):
-        whole = [content[nodes[i].parent], 0.0]
-        rest = [(1 - whole[0]) / sent[i][0], whole[0] / sent[i][1]]  # the parent without this child's message
-        joint = [[rest[p] * up[i][c] * (e if p == c else 1) for c in (0, 1)] for p in (0, 1)]
-        total = sum(map(sum, joint))
-        content[i] = (joint[0][1] + joint[1][1]) / total
-        same[i] = (joint[0][0] + joint[1][1]) / total
-    return content, same
+        whole = content[nodes[i].parent]
+        off, on = up[i]
+        # The parent without this child's message, and both labels of the child with each of it.
+        rest_off, rest_on = (1 - whole) / sent[i][0], whole / sent[i][1]
+        both_off, both_on = rest_off * off * e, rest_on * on * e
+        turned_on, turned_off = rest_off * on, rest_on * off
+        total = both_off + both_on + turned_on + turned_off
+        content[i] = (both_on + turned_on) / total
+        same[i] = (both_off + both_on) / total
+    return np.array(content), np.array(same)
 
 
 @lru_cache(maxsize=1)
@@ -220,13 +231,14 @@ def trained(steps: int = 600, rate: float = 0.3) -> tuple[np.ndarray, float]:
     labels = [np.array([node.label for node in nodes], dtype=float) for nodes in pages]
     same = [np.array([y[n.parent] == y[i] if i else True for i, n in enumerate(nodes)]) for nodes, y in zip(pages, labels)]
     weights, agree = np.zeros(len(FEATURES)), 1.0
+    weights[0] = PAGE_WEIGHT
     for _ in range(steps):
         slope, bend = -0.003 * weights, -0.003 * agree
         for nodes, x, y, s in zip(pages, rows, labels, same):
             content, together = marginals(nodes, x @ weights, agree)
             slope += x.T @ (y - content) / len(pages)
             bend += float((s - together).sum()) / len(pages)
-        weights = weights + rate * slope
+        weights[1:] += rate * slope[1:]
         agree += rate * bend
     return weights, agree
 
@@ -237,7 +249,7 @@ def main_text(html: str | None) -> str:
         return ""
     nodes = Tree(html).nodes
     weights, agree = trained()
-    content = marginals(nodes, features(nodes) @ weights, agree)[0]
+    content = marginals(nodes, features(nodes) @ weights, agree)[0].tolist()
     blocks: list[list[str]] = [[]]
     todo: list[tuple[int, str | int]] = [(0, 0)]  # (element, its text or child), last first; a negative child ends a block
     while todo:
