@@ -271,4 +271,4 @@ def score_texts(documents: DataFrame) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model score of every document; fold 2 of 7 is held out from learning."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 7) != 2).alias("learned"))
-    return score_texts(documents).select("doc_id", (~F.col("learned")).alias("held_out"), "*").drop("learned")
+    return score_texts(documents).withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
