@@ -176,8 +176,10 @@ def group_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
         open_keys = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         members = members.join(open_keys.select("key"), "key", "left_semi")
         if number < HUB_ROUNDS:
+            # One hub for all lists of a group at first, then another hub in each list.
+            chosen_by = [F.lit(number), "set_id"] if number == 0 else [F.lit(number), "key", "set_id"]
             hubs = members.groupBy("key").agg(
-                F.min(F.struct(F.xxhash64(F.lit(number), "set_id").alias("order"), "set_id", "root", "size")).alias("hub")
+                F.min(F.struct(F.xxhash64(*chosen_by).alias("order"), "set_id", "root", "size")).alias("hub")
             )
             met = members.join(hubs, "key").select(
                 "set_id", "root", "size", F.col("hub.set_id").alias("b"), F.col("hub.root").alias("root_b"), F.col("hub.size").alias("size_b")
