@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from rotapanel.spec import NULL_TOKENS
 
 # Integer text: optional sign and ASCII digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Floating text: decimal with a dot, optionally with an exponent.
-FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
@@ -90,7 +90,7 @@ def strict_cast(name: str, dtype: T.DataType, where: str) -> Column:
 
 
 def lenient_integer(text: Column) -> Column:
-    """Any number text as its integer part (``'2021.0'`` gives 2021); anything else null."""
-    number = text.try_cast("double")
+    """Any decimal number text as its integer part (``'2021.0'`` gives 2021); anything else null."""
+    number = F.when(F.trim(text).rlike(FLOAT_TEXT), text.try_cast("double"))
     finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(2.0**31))
     return F.when(finite, number.cast("int"))

@@ -75,16 +75,18 @@ def _chain(f: DataFrame, fk: DataFrame, h: DataFrame, hk: DataFrame, last_join:
     The right join to the household roster is written as its two parts: members
     joined to their household-year (an inner join), plus household-years that no
     roster row names (an anti-join against the roster's distinct household keys,
-    a narrow partial aggregate). Skew handling can split either side of an inner
-    join but never the non-preserved side of an outer one, and here that side is
-    the big one: a household key held by a third of all people still spreads over
-    many tasks.
+    a narrow partial aggregate). The two household tables are joined first, so
+    people take part in one household join only. Both sides of that join end in an
+    exchange that no other join shares, which lets skew handling split a household
+    key held by many people over many tasks.
     """
     j1 = f.join(fk, _on(f, fk, PERSON_KEY, "f__", "fk__"), "right")
-    j2 = j1.join(h, _on(j1, h, HOUSEHOLD_KEY, "fk__", "h__"), "left")
     if last_join != "right":
+        j2 = j1.join(h, _on(j1, h, HOUSEHOLD_KEY, "fk__", "h__"), "left")
         return j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), last_join)
-    members = j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), "inner")
+    homes = hk.join(h, _on(hk, h, HOUSEHOLD_KEY, "hk__", "h__"), "left")
+    homes = homes.repartition(*[f"hk__{c}" for c in (WAVE, *HOUSEHOLD_KEY)])
+    members = j1.join(homes, _on(j1, homes, HOUSEHOLD_KEY, "fk__", "hk__"), "inner")
     named = fk.select(*[f"fk__{c}" for c in (WAVE, *HOUSEHOLD_KEY)]).distinct()
     memberless = hk.join(named, _on(hk, named, HOUSEHOLD_KEY, "hk__", "fk__"), "left_anti")
     return members.unionByName(memberless, allowMissingColumns=True)

@@ -44,6 +44,15 @@ def people_at_least(panel: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataF
     return sizes.select(WAVE, F.explode(F.array(*rows)).alias("r")).select(WAVE, "r.min_length", "r.n")
 
 
+def people_from_length(panel: DataFrame, wanted: DataFrame, length: str = "panel_length") -> DataFrame:
+    """``(wave, length, n)`` for each wave and length in ``wanted``: people followed at least that long, whatever the lengths."""
+    known = panel.where(F.col(LENGTH).isNotNull() & F.col(INDIVIDUAL).isNotNull())
+    exact = known.groupBy(WAVE, LENGTH).agg(F.count_distinct(INDIVIDUAL).alias("n"))
+    asked = wanted.select(F.col(WAVE).alias("_wave"), length).distinct()
+    met = exact.join(asked, (F.col(WAVE) == F.col("_wave")) & (F.col(LENGTH) >= F.col(length)))
+    return met.groupBy(WAVE, length).agg(F.sum("n").alias("n"))
+
+
 def people_overall(panel: DataFrame) -> DataFrame:
     """One row: distinct non-null ids over all waves (not the sum of per-wave totals)."""
     return panel.agg(F.count_distinct(INDIVIDUAL).alias("n_people"))
@@ -62,15 +71,15 @@ def rows_by_length(panel: DataFrame) -> DataFrame:
     """``(wave, max_panel_length, n_rows)``: rows (not people) by length, zero-filled.
 
     The grid is the waves with a non-null length times the lengths occurring in any
-    wave; ``pivot`` finds the lengths (a handful of values) and zero-fills the grid,
-    and ``unpivot`` turns it back into rows.
+    wave, filled in on the per-wave counts (a row for each wave), so the panel is read
+    once. No row when nobody has a length.
     """
-    known = panel.where(F.col(LENGTH).isNotNull()).select(WAVE, LENGTH)
-    wide = known.groupBy(WAVE).pivot(LENGTH).count()
-    values = [c for c in wide.columns if c != WAVE]
-    filled = wide.select(WAVE, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in values])
-    return filled.unpivot([WAVE], values, LENGTH, "n_rows").select(
-        WAVE, F.col(LENGTH).cast("tinyint").alias(LENGTH), "n_rows"
+    known = panel.where(F.col(LENGTH).isNotNull()).groupBy(WAVE, LENGTH).agg(F.count("*").alias("n"))
+    waves = known.groupBy(WAVE).agg(F.map_from_entries(F.collect_list(F.struct(LENGTH, "n"))).alias("counts"))
+    lengths = F.array_distinct(F.flatten(F.collect_list(F.map_keys("counts")).over(Window.partitionBy())))
+    waves = waves.withColumn("lengths", lengths)
+    return waves.select(WAVE, "counts", F.explode("lengths").alias(LENGTH)).select(
+        WAVE, F.col(LENGTH).cast("tinyint").alias(LENGTH), F.coalesce(F.col("counts")[F.col(LENGTH)], F.lit(0)).alias("n_rows")
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rotapanel.functions.casting import lenient_integer
 from rotapanel.functions.nulls import null_tokens_to_null
 from rotapanel.functions.waves import wave_first_year, wave_last_year
-from rotapanel.operators.counts import length_shares, people_at_least
+from rotapanel.operators.counts import length_shares, people_from_length
 from rotapanel.operators.stats import median_sketch, refine_median
 from rotapanel.session import reliable_checkpoint
 from rotapanel.spec import (
@@ -91,9 +91,7 @@ def published_size_check(panel: DataFrame, published: DataFrame) -> DataFrame:
     A wave absent from the panel, or with nobody that long, is observed as 0 and
     reported as a mismatch. Repeated published rows stay repeated.
     """
-    observed = people_at_least(panel).select(
-        WAVE, F.col("min_length").alias("panel_length"), F.col("n").alias("observed")
-    )
+    observed = people_from_length(panel, published).withColumnRenamed("n", "observed")
     obs = F.coalesce(F.col("observed"), F.lit(0)).cast("bigint")
     return published.join(observed, [WAVE, "panel_length"], "left").select(
         WAVE,

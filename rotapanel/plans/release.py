@@ -115,7 +115,7 @@ def write_annotated_parquet(df: DataFrame, folder: str, file_metadata: Mapping[s
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        name = f"part-{ctx.partitionId():05d}-{run}-{ctx.attemptNumber()}.snappy.parquet"
+        name = f"part-{ctx.partitionId():05d}-{run}-{ctx.taskAttemptId()}.snappy.parquet"
         task_fs, task_root = _filesystem(folder)
         path = f"{task_root}/{name}"
         n = 0
@@ -211,7 +211,7 @@ def release_manifest(
     quality = quality_summary(panel, published).agg(F.map_from_entries(F.collect_list(F.struct("item", "detail"))).alias("validation"))
     # Each section is a one-row aggregate; a constant key joins them row to row.
     one = F.lit(1).alias("_one")
-    wave_list = [f"{w} ({2000 + int(w[:2])}–{2000 + int(w[6:])})" for w in waves]
+    wave_list = [f"{wave}: years 20{wave[:2]} to 20{wave[-2:]}" for wave in waves]
     return (
         counts.select("*", one)
         .join(provenance.select("*", one), "_one", "left")
@@ -237,7 +237,7 @@ def release_manifest(
                 F.lit("/" + release.get("codebook_file", "codebook.xlsx")).alias("codebook_ref"),
                 F.col("n_rows"),
                 F.lit(len(panel.columns)).alias("n_cols"),
-                F.lit("Individual × survey_year (person-year)").alias("unit_of_observation"),
+                F.lit("one row for each person, household and survey year").alias("unit_of_observation"),
                 F.array(*[F.lit(w) for w in wave_list]).alias("panel_waves"),
                 F.array(*[F.lit(k) for k in ("wave", "max_panel_length", "survey_year", "individual_id")]).alias("key_variables"),
                 F.array(*[F.lit(k) for k in ("panel_weight_2y", "panel_weight_3y", "panel_weight_4y")]).alias("weight_variables"),
