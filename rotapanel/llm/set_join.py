@@ -5,10 +5,12 @@ a linked pair must share: two small sets are linked if they have such a subset i
 Large sets scan inverted lists of their rarest shingles; a linked pair shares one of those.
 The border lies where enumerating costs more than scanning.
 
-No group is ever compared pair by pair. Copies count as one set. Sets with too few
-shingles that any other set has are left out first. Members of a list are then compared
-with one member of it, the hub; only members that are still in different groups after some
-rounds are compared with each other. Every link between different groups is found.
+Copies count as one set. Sets with too few shingles that any other set has are left out
+first, and so are members of a list whose rarer shingles leave too few to share with any set
+of the sizes in that list. The others are compared with one member of the list, the hub: first
+the one with the fewest shingles of its own, as most near copies of one text link with it. Only
+members still in different groups after some rounds are compared with each other, so every
+link between different groups is found.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotapanel.llm.common import read_table, written
@@ -111,8 +113,17 @@ def possible_partners(looked: DataFrame) -> DataFrame:
     )
 
 
+def may_start_at(before: str, size: str, other: str) -> Column:
+    """Whether a set can be linked to one of size ``other`` that has none of its ``before`` rarest shingles."""
+    return F.col(before) * 9 <= F.col(size) * 5 - F.col(other) * 4
+
+
 def list_keys(sets: DataFrame) -> DataFrame:
-    """Rows (``key``, ``set_id``, ``size``): the lists in which linked sets meet."""
+    """Rows (``key``, ``set_id``, ``size``, ``own``, ``before``): the lists in which linked sets meet.
+
+    ``own`` is the number of the set's shingles that no other set has, ``before`` that of its
+    shingles rarer than the list's.
+    """
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     common = written(common, "common-shingles")
@@ -122,10 +133,12 @@ def list_keys(sets: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common")
     )
     # Shingles no other set has come first in the order of rarity and meet nobody.
-    rare = F.floor(F.col("size") / 5) + 1 - (F.col("size") - F.size("common"))
-    lists = own.where(rare > 0).select(
-        F.explode(F.transform(F.slice("common", 1, rare.cast("int")), lambda s: s["shingle"])).alias("key"), "set_id", "size"
-    )
+    own = own.withColumn("own", (F.col("size") - F.size("common")).cast("int"))
+    rare = F.floor(F.col("size") / 5).cast("int") + 1 - F.col("own")
+    lists = own.where(rare > 0).select("set_id", "size", "own", F.posexplode(F.slice("common", 1, rare)).alias("at", "s"))
+    lists = lists.select(F.col("s.shingle").alias("key"), "set_id", "size", "own", (F.col("own") + F.col("at")).alias("before"))
+    smallest = lists.groupBy("key").agg(F.min("size").alias("smallest"))
+    lists = lists.join(smallest, "key").where(may_start_at("before", "size", "smallest")).drop("smallest")
 
     @F.pandas_udf("array<long>")
     def subsets(shingles: pd.Series) -> pd.Series:
@@ -137,7 +150,7 @@ def list_keys(sets: DataFrame) -> DataFrame:
         return shingles.map(of)
 
     light = sets.where(F.col("size") <= small).select(F.explode(subsets("shingles")).alias("key"), "set_id", "size")
-    return lists.unionByName(light)
+    return lists.unionByName(light.withColumns({"own": F.lit(0), "before": F.lit(0)}))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,17 +190,19 @@ def group_sets(lists: DataFrame, sets: DataFrame) -> DataFrame:
         members = members.join(open_keys.select("key"), "key", "left_semi")
         if number < HUB_ROUNDS:
             # One hub for all lists of a group at first, then another hub in each list.
-            chosen_by = [F.lit(number), "set_id"] if number == 0 else [F.lit(number), "key", "set_id"]
-            hubs = members.groupBy("key").agg(
-                F.min(F.struct(F.xxhash64(*chosen_by).alias("order"), "set_id", "root", "size")).alias("hub")
-            )
+            order = ["own", F.xxhash64("set_id")] if number == 0 else [F.xxhash64(F.lit(number), "key", "set_id")]
+            hubs = members.groupBy("key").agg(F.min(F.struct(*order, "set_id", "root", "size")).alias("hub"))
             met = members.join(hubs, "key").select(
                 "set_id", "root", "size", F.col("hub.set_id").alias("b"), F.col("hub.root").alias("root_b"), F.col("hub.size").alias("size_b")
             )
+            near = (F.col("size") * 5 >= F.col("size_b") * 4) & (F.col("size_b") * 5 >= F.col("size") * 4)
         else:
-            other = members.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"))
+            other = members.select(
+                "key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), F.col("before").alias("before_b")
+            )
             met = members.join(other, "key").where("root < root_b")
-        near = (F.col("size") * 5 >= F.col("size_b") * 4) & (F.col("size_b") * 5 >= F.col("size") * 4)
+            # Linked sets also meet in the list of the rarest shingle they share.
+            near = may_start_at("before", "size", "size_b") & may_start_at("before_b", "size_b", "size")
         pairs = written(met.where(near & (F.col("root") != F.col("root_b"))).select(F.col("set_id").alias("a"), "b").distinct(), "pairs")
         if pairs.isEmpty():
             continue
