@@ -235,7 +235,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     roots = group_sets(written(list_keys(sets), "lists"), sets)
     # Copies: the smallest id of each set, then the smallest of the sets' group.
     copies = looked.where("size > 0 and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
-    groups = copies.join(roots, "set_id", "left").select("digest", F.coalesce("root", "set_id").alias("component"))
+    # Written, so that the join below reads plain exchanges, of which Spark can split a hot text.
+    groups = written(copies.join(roots, "set_id", "left").select("digest", F.coalesce("root", "set_id").alias("component")), "groups")
     own = F.when((F.col("size") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     return looked.drop("shingles").join(groups, "digest", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), own.alias("component_id")
