@@ -35,7 +35,6 @@ DEFAULT_RELEASE = {
     "name": "pooled-panel",
     "version": "0.1.0",
     "previous_version": "",
-    "release_date": "2026-01-01",
     "created_by": "",
     "repository": "",
     "branch": "",
@@ -44,6 +43,13 @@ DEFAULT_RELEASE = {
 }
 DEFAULT_INSTANT = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
+
+
+def release_facts(facts: dict | None, created_at: dt.datetime) -> dict:
+    """The caller's release facts over the defaults; the release date is the UTC day of ``created_at`` unless given."""
+    return {**DEFAULT_RELEASE, "release_date": release.release_stamp(created_at)[:10], **(facts or {})}
+
+
 # Columns the checks read; selecting them before a checkpoint keeps it narrow.
 CHECK_COLUMNS = (WAVE, INDIVIDUAL, HOUSEHOLD, SURVEY_YEAR, LENGTH, SEX, AGE, URBAN, INCOME)
 
@@ -324,7 +330,7 @@ def last_observed_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Latest-year profile by wave and panel length."""
-    return checks.snapshot_profile(panel(spark, folder))
+    return checks.snapshot_profile(_checked_panel(spark, folder))
 
 
 def wave_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +366,7 @@ def dataset_metadata(
     spark: SparkSession, folder: str, facts: dict | None = None, created_at: dt.datetime = DEFAULT_INSTANT
 ) -> DataFrame:
     """The file-level key-value metadata of a published panel."""
-    f = {**DEFAULT_RELEASE, **(facts or {})}
+    f = release_facts(facts, created_at)
     return release.dataset_metadata(
         read_table(spark, folder, "wave_registry"), f["dataset"], f["source_org"], created_at, f["commit"], f["codebook_file"]
     )
@@ -383,10 +389,14 @@ def readback_audit(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def release_manifest(
-    spark: SparkSession, folder: str, release_dir: str | None = None, facts: dict | None = None
+    spark: SparkSession,
+    folder: str,
+    release_dir: str | None = None,
+    facts: dict | None = None,
+    created_at: dt.datetime = DEFAULT_INSTANT,
 ) -> DataFrame:
     """The manifest record: dataset, provenance with source hashes, schema, changelog, quality."""
-    f = {**DEFAULT_RELEASE, **(facts or {})}
+    f = release_facts(facts, created_at)
     p = _checked_panel(spark, folder)
     registry = read_table(spark, folder, "wave_registry")
     fps = source_fingerprints(spark, folder, release_dir)
@@ -405,7 +415,7 @@ def publish_release(
     created_at: dt.datetime = DEFAULT_INSTANT,
 ) -> DataFrame:
     """Build, check, annotate and write a release; returns what was written."""
-    f = {**DEFAULT_RELEASE, **(facts or {})}
+    f = release_facts(facts, created_at)
     target = out_dir or fresh_folder(spark, "release")
     return release.publish(
         spark,

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotapanel.spec import JOIN_KEY_CODES, ROLE_YEAR, ROLES, WAVE
+from rotapanel.spec import JOIN_KEY_CODES, ROLES, WAVE
 
 # Merge order of the join chain: ((f, fk), h), hk.
 _JOIN_ORDER = ("f", "fk", "h", "hk")
@@ -137,18 +137,11 @@ def column_clashes(layouts: DataFrame, keys: Sequence[str] = JOIN_KEY_CODES) ->
     )
 
 
-def role_codes(df: DataFrame, role: str) -> list[str]:
-    """The role's columns in table order, with its year code aligned to ``FB010``."""
-    year = ROLE_YEAR.get(role)
-    return ["FB010" if c == year else c for c in df.columns if c != WAVE]
-
-
 __all__ = [
     "ROLES",
     "column_clashes",
     "column_presence",
     "join_names",
-    "role_codes",
     "schema_drift",
     "shared_codes",
 ]

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotapanel.operators.assemble import assemble_panel, panel_columns
+from rotapanel.operators.assemble import align_year, assemble_panel, panel_columns
+from rotapanel.operators.layout import column_presence, shared_codes
 from rotapanel.operators.rename import apply_rename, collect_rename_map
 from rotapanel.operators.typing import type_release_table
 from rotapanel.spec import DECLARED_TYPES, DUPLICATE, LENGTH, NULL_TOKENS, WAVE
@@ -23,6 +24,15 @@ def type_releases(
     return {role: type_release_table(df, role, types, tokens) for role, df in raw.items()}
 
 
+def raw_presence(raw: Mapping[str, DataFrame]) -> dict[str, dict[str, set[str]]]:
+    """Which shared codes each wave's files carry, by their raw text.
+
+    A column that holds only null tokens is still in its file, so it is looked up before they are parsed.
+    """
+    tables = {role: align_year(df, role) for role, df in raw.items()}
+    return column_presence(tables, shared_codes(tables))
+
+
 def build_panel(
     raw: Mapping[str, DataFrame],
     codebook_names: DataFrame,
@@ -44,7 +54,7 @@ def build_panel(
     shared columns each wave's files carry, and the rename map.
     """
     typed = type_releases(raw, types, tokens)
-    assembled = assemble_panel(typed, last_join=last_join, flag=DUPLICATE)
+    assembled = assemble_panel(typed, raw_presence(raw), last_join=last_join, flag=DUPLICATE)
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
 
 
@@ -57,7 +67,7 @@ def build_panel_columns(
     """The column names :func:`build_panel` returns, derived from schemas and the codebook only."""
     mapping = collect_rename_map(codebook_names)
     keep = (WAVE, LENGTH, DUPLICATE)
-    names = [c if c in keep or mapping.get(c) is None else mapping[c] for c in panel_columns(type_releases(raw, types, tokens))]
+    names = [c if c in keep or mapping.get(c) is None else mapping[c] for c in panel_columns(type_releases(raw, types, tokens), raw_presence(raw))]
     dupes = sorted({n for n in names if names.count(n) > 1})
     if dupes:
         raise ValueError(f"renaming gives several columns the same name: {dupes}")

@@ -136,18 +136,14 @@ def last_year_snapshot(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def last_observed_year(panel: DataFrame) -> DataFrame:
-    """Per wave: latest observed survey year, with rows and distinct people in it."""
-    latest = panel.groupBy(WAVE).agg(F.max(SURVEY_YEAR).alias("last_year"))
-    snap = (
-        last_year_snapshot(panel, [INDIVIDUAL])
-        .groupBy(WAVE)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(INDIVIDUAL).alias("n_people"))
-    )
-    return latest.join(snap, WAVE, "left").select(
-        WAVE,
-        "last_year",
-        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
-        F.coalesce(F.col("n_people"), F.lit(0)).alias("n_people"),
+    """Per wave: latest observed survey year, with rows and distinct people in it.
+
+    Counted for every year in one pass; the latest is then taken from that small table.
+    """
+    by_year = panel.groupBy(WAVE, SURVEY_YEAR).agg(F.count("*").alias("n_rows"), F.count_distinct(INDIVIDUAL).alias("n_people"))
+    return by_year.groupBy(WAVE).agg(
+        F.max(SURVEY_YEAR).alias("last_year"),
+        *[F.coalesce(F.max_by(n, SURVEY_YEAR), F.lit(0)).alias(n) for n in ("n_rows", "n_people")],
     )
 
 
@@ -213,10 +209,13 @@ def wave_metrics(
     age: str = AGE,
     urban: str = URBAN,
 ) -> DataFrame:
-    """Per wave, over all latest-year rows: unrounded % female, mean age and % urban."""
-    present = [c for c in (sex, age, urban) if c in panel.columns]
-    snap = last_year_snapshot(panel, present)
-    return snap.groupBy(WAVE).agg(*_metric_columns(snap, banded_age_waves, sex, age, urban))
+    """Per wave, over all latest-year rows: unrounded % female, mean age and % urban.
+
+    Computed for every year in one pass; the latest is then taken from that small table.
+    A wave without any year has null metrics.
+    """
+    by_year = panel.groupBy(WAVE, SURVEY_YEAR).agg(*_metric_columns(panel, banded_age_waves, sex, age, urban))
+    return by_year.groupBy(WAVE).agg(*[F.max_by(m, SURVEY_YEAR).alias(m) for m in ("pct_female", "mean_age", "pct_urban")])
 
 
 def metric_drift_check(
@@ -228,10 +227,8 @@ def metric_drift_check(
 
     A null on either side of a pair gives no row; pairs are never bridged over a gap.
     """
-    waves = panel.select(WAVE).distinct()
-    metrics = waves.join(wave_metrics(panel, banded_age_waves), WAVE, "left")
     names = [m for m, _ in limits]
-    long = metrics.unpivot([WAVE], names, "metric", "value")
+    long = wave_metrics(panel, banded_age_waves).unpivot([WAVE], names, "metric", "value")
     w = Window.partitionBy("metric").orderBy(WAVE)
     paired = long.select(
         "metric",
@@ -256,28 +253,24 @@ def weight_smoothness_check(
 
     A balanced-panel weight grosses its panel up to the population, so its total
     (the estimated population) should move slowly from one release to the next; a
-    jump points at a re-based or mis-scaled weight. Per wave and weight: the people
-    carrying it (distinct non-null ids with a non-null weight), the total and mean
-    over those person-rows, and the change of the total since the previous wave that
-    carries the weight. ``flagged`` when ``|total_to / total_from - 1| > limit``.
+    jump points at a re-based or mis-scaled weight. A person counts once in a wave, with
+    their largest weight, however many rows they have. Per wave and weight: the people carrying
+    it, the total and mean over them, and the change of the total since the previous wave
+    that carries the weight. ``flagged`` when ``|total_to / total_from - 1| > limit``.
     """
     present = [w for w in weights if w in panel.columns]
-    person_rows = panel.where(F.col(INDIVIDUAL).isNotNull())
-    per_wave = None
-    for w in present:
-        part = (
-            person_rows.where(F.col(w).isNotNull())
-            .groupBy(WAVE)
-            .agg(
-                F.count_distinct(INDIVIDUAL).alias("n_people"),
-                F.sum(w).alias("total"),
-                F.avg(w).alias("mean"),
-            )
-            .withColumn("weight", F.lit(w))
-        )
-        per_wave = part if per_wave is None else per_wave.unionByName(part)
-    if per_wave is None:
+    if not present:
         raise ValueError("the panel has none of the weight columns")
+    people = panel.where(F.col(INDIVIDUAL).isNotNull()).groupBy(WAVE, INDIVIDUAL).agg(*[F.max(w).alias(w) for w in present])
+    figures = people.groupBy(WAVE).agg(
+        F.array(
+            *[
+                F.struct(F.lit(w).alias("weight"), F.count(w).alias("n_people"), F.sum(w).alias("total"), F.avg(w).alias("mean"))
+                for w in present
+            ]
+        ).alias("figures")
+    )
+    per_wave = figures.select(WAVE, F.inline("figures")).where("n_people > 0")
     order = Window.partitionBy("weight").orderBy(WAVE)
     paired = per_wave.select(
         "weight",

@@ -18,7 +18,6 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,8 @@ from pyspark.sql import functions as F
 
 from rotapanel.operators.annotate import METADATA_KEY, annotate, column_codebook, schema_annotations
 from rotapanel.plans.report import quality_summary
-from rotapanel.sources.files import folder_fingerprint
+from rotapanel.spec import BANDED_AGE_WAVES, INDIVIDUAL
+from rotapanel.sources.files import folder_fingerprint, open_filesystem
 
 SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 _WRITTEN = "path string, n_rows bigint"
@@ -71,15 +71,6 @@ def dataset_metadata(
     )
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), (parsed.path if parsed.scheme else uri)
-    return fs.FileSystem.from_uri(uri)
-
-
 def _arrow_schema(df: DataFrame, file_metadata: Mapping[str, str]) -> pa.Schema:
     """The data's Arrow schema with codebook JSON on fields and the release keys on the file."""
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,7 +92,7 @@ def write_annotated_parquet(df: DataFrame, folder: str, file_metadata: Mapping[s
 
     Returns ``(path, rows)`` of the committed parts.
     """
-    filesystem, root = _filesystem(folder)
+    filesystem, root = open_filesystem(folder)
     from pyarrow import fs
 
     if filesystem.get_file_info(root).type != fs.FileType.NotFound:
@@ -116,7 +107,7 @@ def write_annotated_parquet(df: DataFrame, folder: str, file_metadata: Mapping[s
 
         ctx = TaskContext.get()
         name = f"part-{ctx.partitionId():05d}-{run}-{ctx.taskAttemptId()}.snappy.parquet"
-        task_fs, task_root = _filesystem(folder)
+        task_fs, task_root = open_filesystem(folder)
         path = f"{task_root}/{name}"
         n = 0
         with task_fs.open_output_stream(path) as sink, pq.ParquetWriter(sink, schema, compression="snappy") as writer:
@@ -162,7 +153,7 @@ def arrow_field_metadata(folder: str) -> dict[str, str]:
     import pyarrow.parquet as pq
     from pyarrow import fs
 
-    filesystem, root = _filesystem(folder)
+    filesystem, root = open_filesystem(folder)
     files = sorted(
         i.path for i in filesystem.get_file_info(fs.FileSelector(root, recursive=True))
         if i.type == fs.FileType.File and i.base_name.endswith(".parquet") and not i.base_name.startswith((".", "_"))
@@ -194,7 +185,8 @@ def release_manifest(
     """One row of sections: dataset, provenance (file hashes), schema, changelog, quality.
 
     ``release`` holds the caller's facts: name, version, previous_version,
-    release_date, created_by, repository, branch, commit, codebook_file.
+    release_date, created_by, repository, branch, commit, codebook_file, and ``runtime``,
+    a mapping of any facts about the run (versions, image) to their text.
     ``fingerprints`` is ``source_fingerprints`` output; ``output_sha256`` the
     published data's fingerprint.
     """
@@ -207,7 +199,10 @@ def release_manifest(
     provenance = raw_sources.agg(
         F.array_sort(F.collect_list(F.struct("wave", "folder", "separator", "files_sha256")), by_wave).alias("raw_sources")
     )
-    counts = panel.agg(F.count("*").alias("n_rows"))
+    counts = panel.agg(F.count("*").alias("n_rows"), F.count_if(F.col(INDIVIDUAL).isNull()).alias("household_only"))
+    issues = [F.format_string("%d rows describe a household without any person; their person id is null.", "household_only")]
+    issues += [F.lit(f"Wave {w} gives ages in bands, not in years.") for w in BANDED_AGE_WAVES if w in waves]
+    runtime = [F.lit(str(x)) for fact in (release.get("runtime") or {}).items() for x in fact]
     quality = quality_summary(panel, published).agg(F.map_from_entries(F.collect_list(F.struct("item", "detail"))).alias("validation"))
     # Each section is a one-row aggregate; a constant key joins them row to row.
     one = F.lit(1).alias("_one")
@@ -231,6 +226,7 @@ def release_manifest(
                     F.lit(release.get("branch", "")).alias("branch"),
                     F.lit(release.get("commit", "")).alias("commit"),
                     F.lit(output_sha256).alias("output_sha256"),
+                    F.create_map(*runtime).cast("map<string,string>").alias("runtime"),
                 ).alias("pipeline"),
             ).alias("provenance"),
             F.struct(
@@ -250,7 +246,7 @@ def release_manifest(
                     F.lit("all").alias("variables_affected"),
                 )
             ).alias("changelog"),
-            F.struct(F.col("validation")).alias("quality"),
+            F.struct(F.col("validation"), F.array(*issues).alias("known_issues")).alias("quality"),
         )
     )
 
@@ -263,7 +259,7 @@ def write_manifest(manifest_row: dict, folder: str, name: str = "manifest.yaml")
         text = yaml.safe_dump(manifest_row, allow_unicode=True, sort_keys=False, default_flow_style=False)
     except ImportError:
         text = json.dumps(manifest_row, ensure_ascii=False, indent=2)
-    filesystem, root = _filesystem(folder)
+    filesystem, root = open_filesystem(folder)
     path = f"{root}/{name}"
     with filesystem.open_output_stream(path) as out:
         out.write(text.encode("utf-8"))

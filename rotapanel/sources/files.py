@@ -11,6 +11,7 @@ empty files.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
@@ -23,9 +24,11 @@ _CHUNK = 1 << 20
 _HASHED = "path string, sha256 string, n_bytes bigint"
 
 
-def _open_fs(uri: str):
+def open_filesystem(uri: str):
+    """The PyArrow file system of a path or URI, and the path in it. ``s3a`` and ``s3n`` are Hadoop's names for S3."""
     from pyarrow import fs
 
+    uri = re.sub(r"^s3[an]://", "s3://", uri)
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return fs.LocalFileSystem(), (parsed.path if parsed.scheme else uri)
@@ -35,7 +38,7 @@ def _open_fs(uri: str):
 def _hash_one(uri: str) -> tuple[str, int | None]:
     from pyarrow import fs
 
-    filesystem, path = _open_fs(uri)
+    filesystem, path = open_filesystem(uri)
     info = filesystem.get_file_info(path)
     if info.type != fs.FileType.File:
         return MISSING, None

@@ -98,3 +98,9 @@ def test_ingest_keeps_wave_labels_and_stops_on_bad_values(spark, scratch):
     (scratch / "y_fk.csv").write_text("FKIMLIK,FK070\nP1,3.5\n")
     with pytest.raises(Exception, match="cannot parse"):
         ingest_release_files(spark, [("08091011", "fk", str(scratch / "y_fk.csv"), ",")], str(scratch / "stage2"))
+
+
+def test_manifest_names_known_issues_and_runtime(spark, data_dir):
+    manifest = jobs.release_manifest(spark, str(data_dir / "sf0.001"), str(data_dir), facts={"runtime": {"image": "panel:1"}}).first()
+    assert manifest["provenance"]["pipeline"]["runtime"] == {"image": "panel:1"}
+    assert "household without any person" in manifest["quality"]["known_issues"][0]
