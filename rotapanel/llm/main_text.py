@@ -244,7 +244,7 @@ def trained(steps: int = 600, rate: float = 0.3) -> tuple[np.ndarray, float]:
 
 
 def main_text(html: str | None) -> str:
-    """Main text of a page, a line for each block; empty for a null or empty page."""
+    """Main text of a page, an empty line between blocks; empty for a null or empty page."""
     if not html:
         return ""
     nodes = Tree(html).nodes
@@ -271,7 +271,7 @@ def main_text(html: str | None) -> str:
             todo.append((part, -1))
         todo.extend((part, own) for own in reversed(node.parts))
     lines = (" ".join("".join(block).split()) for block in blocks)
-    return "\n".join(line for line in lines if line)
+    return "\n\n".join(line for line in lines if line)
 
 
 def extract_main_text(html: Column) -> Column:

@@ -191,7 +191,7 @@ def test_main_text_of_unseen_pages():
         "<html><body><nav><a href='/'>Home</a></nav><div id=cookie-banner>We use cookies</div><article><h1>A &amp; B</h1>"
         "<p>First  part<br>goes\non.<p>Second &eacute;.</p></article><div class='comments'><p>Nice!</p></div><footer>(c)</footer>"
     )
-    assert main_text.main_text(page) == "A & B\nFirst part goes on.\nSecond é."
+    assert main_text.main_text(page) == "A & B\n\nFirst part goes on.\n\nSecond é."
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
