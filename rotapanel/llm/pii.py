@@ -21,18 +21,48 @@ CONTEXT = 40
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: what proposes a span, what a text must have at all, words near it, score without them."""
+    """A kind of personal data: what proposes a span, what a text must have at all, words near it, score without them.
+
+    With ``ahead`` the pattern looks ahead and its own first group is the span. The search
+    then goes on inside the span, so a false start hides no later one.
+    """
 
     name: str
     pattern: str
     hint: str
     words: str
     score: float
+    ahead: bool = False
 
 
 # Quantifiers are possessive and spans start where a run of their characters starts. That
 # finds the same spans as plain greedy patterns, in time linear in the text's length.
 LOCAL = r"A-Za-z0-9._%+-"
+
+#: Characters of a bank account number by country code, spaces left out.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(
+    rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()
+)
 KINDS = (
     Kind(
         "email",
@@ -64,10 +94,11 @@ KINDS = (
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=((?:{IBAN})(?![A-Za-z0-9])))[A-Z]{{2}}",
         r"[A-Z]{2}[0-9]{2}",
         r"iban|account|bank|konto|compte|cuenta",
         0.8,
+        ahead=True,
     ),
 )
 
@@ -121,7 +152,8 @@ def spans_of(text: Column, kind: Kind) -> Column:
     """Array of structs (start, kind, end, score) of one kind's confirmed spans in a non-null text."""
     # Each match takes the text since the last one along, which gives the positions.
     pattern = F.lit(rf"(?s)\G(.*?)({kind.pattern})")
-    gaps, found = F.regexp_extract_all(text, pattern, F.lit(1)), F.regexp_extract_all(text, pattern, F.lit(2))
+    gaps, read = F.regexp_extract_all(text, pattern, F.lit(1)), F.regexp_extract_all(text, pattern, F.lit(2))
+    found = F.regexp_extract_all(text, pattern, F.lit(3)) if kind.ahead else read
 
     def add(done: Column, match: Column) -> Column:
         start = done["at"] + F.length(match["gap"])
@@ -134,12 +166,13 @@ def spans_of(text: Column, kind: Kind) -> Column:
             match["found"].alias("found"),
             F.when(near, kind.score + (1 - kind.score) / 2).otherwise(kind.score).alias("score"),
         )
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        at = start + F.length(match["read"])
+        return F.struct(at.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     spans_type = "array<struct<start:int,kind:string,end:int,found:string,score:double>>"
     none = F.array().cast(spans_type)
     spans = F.aggregate(
-        F.arrays_zip(gaps.alias("gap"), found.alias("found")),
+        F.arrays_zip(gaps.alias("gap"), read.alias("read"), found.alias("found")),
         F.struct(F.lit(0).alias("at"), none.alias("spans")),
         add,
         lambda done: done["spans"],

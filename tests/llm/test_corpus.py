@@ -121,6 +121,15 @@ def test_iban_and_context(spark):
     assert found[2][0].score > found[3][0].score
 
 
+def test_iban_ends_where_its_country_says(spark):
+    # Made-up sentences around the published example numbers.
+    iban = "GB82 WEST 1234 5698 7654 32"
+    texts = [f"{iban} Please", f"{iban} BIC ABCD", f"{iban} 100 EUR", f"REF DE12 {iban} 7", "To DE89370400440532013000 NOW", f"{iban}1"]
+    found = [row.personal_data for row in pii.find_personal_data(rows_of(spark, texts)).orderBy("doc_id").collect()]
+    spans = [[text[s.start : s.end] for s in own if s.kind == "iban"] for text, own in zip(texts, found)]
+    assert spans == [[iban]] * 4 + [["DE89370400440532013000"], []]
+
+
 def test_quality_counts():
     assert quality.text_counts("a b c x a b c\n\nq\nq\n#é") == (10, 11, 1, 1, 6)
     assert quality.text_counts(None) == quality.text_counts("") == (0, 0, 0, 0, 0)
