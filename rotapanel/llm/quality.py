@@ -1,7 +1,7 @@
 """Quality rules for texts: counts within each text, and lines that many documents of a host share.
 
-A line is boilerplate for a host if more than ``most_documents`` different texts of that
-host have it. Boilerplate lines do not count as content. A document is kept if it passes
+A line is boilerplate for a host if more than ``most_share`` of that host's different texts
+have it, and more than ``most_documents``. Boilerplate lines do not count as content. A document is kept if it passes
 the rules on its own counts and enough words are left without its boilerplate.
 """
 
@@ -16,7 +16,8 @@ from rotapanel.llm.common import WORD_GAP, read_table
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
-MOST_DOCUMENTS = 200
+MOST_SHARE = 0.05
+MOST_DOCUMENTS = 5
 LEAST_WORDS = 20
 LEAST_SHARE = 0.3
 
@@ -57,43 +58,57 @@ def counts_of(text: Column) -> Column:
 
 
 def normalised_lines(text: Column) -> Column:
-    """Distinct lines with a word: a hash of the lower-cased line with digits as 0 and single spaces, and its words."""
+    """Lines with a word: a hash of the lower-cased line with digits as 0 and single spaces, and its words."""
     clean = F.transform(F.split(text, "\n"), lambda line: F.trim(F.regexp_replace(F.lower(line), WORD_GAP, " ")))
     lines = F.filter(clean, lambda line: line != "")
-    return F.array_distinct(
-        F.transform(
-            lines,
-            lambda line: F.struct(
-                F.xxhash64(F.regexp_replace(line, "[0-9]", "0")).alias("line"), F.size(F.split(line, " ")).alias("words")
-            ),
-        )
+    return F.transform(
+        lines,
+        lambda line: F.struct(
+            F.xxhash64(F.regexp_replace(line, "[0-9]", "0")).alias("line"), F.size(F.split(line, " ")).alias("words")
+        ),
     )
 
 
-def boilerplate_words(documents: DataFrame, most_documents: int = MOST_DOCUMENTS) -> DataFrame:
+def boilerplate_words(
+    documents: DataFrame, most_documents: int = MOST_DOCUMENTS, most_share: float = MOST_SHARE
+) -> DataFrame:
     """Words in boilerplate lines per text: ``host``, ``text_hash``, ``boilerplate``; texts without any are left out.
 
-    ``documents`` has ``host`` and ``text``. Copies of a text count as one document, and a
-    line that a text repeats counts once. A null host is a host of its own.
+    ``documents`` has ``host`` and ``text``. Copies of a text count as one document. A line
+    that a text repeats counts once towards the limits, but all its words are boilerplate.
+    A null host is a host of its own.
     """
+    texts = documents.groupBy("host", F.xxhash64("text").alias("text_hash")).agg(F.count("*").alias("copies"))
+    sizes = texts.groupBy("host").agg(F.count("*").alias("texts"))
     lines = documents.select(
         "host", F.xxhash64("text").alias("text_hash"), F.explode(normalised_lines(F.col("text"))).alias("own")
     ).select("host", "text_hash", "own.line", "own.words")
-    once = lines.groupBy("host", "text_hash", "line").agg(F.max("words").alias("words"))
+    once = lines.groupBy("host", "text_hash", "line").agg(F.sum("words").alias("words"))
     # The same exchange by host and line would put a common line into one task: counts are summed per task first.
-    common = once.groupBy("host", "line").count().where(F.col("count") > most_documents).select("host", "line")
+    shared = once.groupBy("host", "line").count().where(F.col("count") > most_documents)
+    common = (
+        shared.alias("l")
+        .join(sizes.alias("s"), F.col("l.host").eqNullSafe(F.col("s.host")))
+        .where(F.col("count") > most_share * F.col("texts"))
+        .select("l.host", "line")
+    )
     same = [F.col("o.host").eqNullSafe(F.col("c.host")), F.col("o.line") == F.col("c.line")]
-    return (
+    words = (
         once.alias("o")
         .join(common.alias("c"), same[0] & same[1], "left_semi")
         .groupBy("host", "text_hash")
-        .agg(F.sum("words").alias("boilerplate"))
+        .agg(F.sum("words").alias("words"))
     )
+    # The words were summed over all copies of a text.
+    one = F.col("w.host").eqNullSafe(F.col("t.host")) & (F.col("w.text_hash") == F.col("t.text_hash"))
+    each = (F.col("words") / F.col("copies")).alias("boilerplate")
+    return words.alias("w").join(texts.alias("t"), one).select("w.host", "w.text_hash", each)
 
 
 def judge_documents(
     documents: DataFrame,
     most_documents: int = MOST_DOCUMENTS,
+    most_share: float = MOST_SHARE,
     least_words: int = LEAST_WORDS,
     least_share: float = LEAST_SHARE,
 ) -> DataFrame:
@@ -106,7 +121,7 @@ def judge_documents(
     counted = counted.select("doc_id", "host", "text_hash", "c.*").withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
-    common = boilerplate_words(documents, most_documents)
+    common = boilerplate_words(documents, most_documents, most_share)
     on = F.col("d.host").eqNullSafe(F.col("b.host")) & (F.col("d.text_hash") == F.col("b.text_hash"))
     left = F.col("n_words") - F.coalesce("boilerplate", F.lit(0))
     rich = (left >= least_words) & (left >= least_share * F.col("n_words"))

@@ -144,6 +144,20 @@ def test_boilerplate_rejects_depleted_documents(spark):
     assert {row.doc_id for row in found.collect() if row.kept} == {0, 9}
 
 
+def test_repeated_boilerplate_counts_each_time(spark):
+    footer = "all rights reserved by the makers of this page"
+    texts = [(i, "h", f"page {'abcdefgh'[i]}\n{footer}") for i in range(7)]
+    texts += [(i, "h", "page h\n" + f"{footer}\n" * 15) for i in (7, 8)]  # the same text twice
+    found = quality.boilerplate_words(spark.createDataFrame(texts, "doc_id long, host string, text string")).collect()
+    assert sorted(row.boilerplate for row in found) == [9] * 7 + [9 * 15]
+
+
+def test_every_host_of_a_table_has_boilerplate(spark, data_dir):
+    documents = spark.read.parquet(str(data_dir / "sf0.1" / "documents.parquet")).selectExpr("source as host", "text")
+    hosts = {row.host for row in documents.select("host").distinct().collect()}
+    assert {row.host for row in quality.boilerplate_words(documents).select("host").distinct().collect()} == hosts
+
+
 def test_similarity_join_equals_brute_force(spark):
     draw = random.Random(4)
     texts: list[str | None] = [*ODD, "one", "two WORDS"]
