@@ -18,6 +18,7 @@ import sentencepiece
 from rotapanel.llm import (
     containment,
     language_model,
+    licenses,
     main_text,
     pii,
     quality,
@@ -196,6 +197,27 @@ def test_contained_items(spark):
     assert containment.find_contained(rows_of(spark, texts), table.where("false")).count() == 0
 
 
+def test_licenses_are_told_apart(spark):
+    def header(name, version):
+        return (
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"as published by the Free Software Foundation, either version {version} of the License, or any later version."
+        )
+
+    cases = [
+        ("x licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("x licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+        (header("General Public License", 2), {"GPL", "GPL-2.0"}),
+        (header("Affero General Public License", 3), {"AGPL-3.0"}),
+        (header("Lesser General Public License", 3), {"LGPL", "LGPL-3.0"}),
+        *((f"Our terms.\n{text}\nThe end.", {name}) for name, text in licenses.FULL_TEXTS),
+    ]
+    known = [(i, *row) for i, row in enumerate(licenses.NOTICES + licenses.FULL_TEXTS)]
+    items = spark.createDataFrame(known, "item_id int, license string, text string")
+    found = licenses.find_licenses(rows_of(spark, [text for text, _ in cases]), items).collect()
+    assert [{row.license for row in found if row.doc_id == i} for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_secret_patterns_and_masking(spark):
     from pyspark.sql import functions as F
 
