@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rotapanel.session import fresh_folder
@@ -26,6 +26,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``df`` with ``position``, each row's number from 0 within its ``group``, and ``group_size``.
+
+    ``group`` names a column without nulls. Rows are sorted over all tasks by group and ``order``, and a
+    task's rows are numbered from where the tasks before it left off, so no task holds a whole group.
+    Rows that are equal in ``order`` come in any order.
+    """
+    placed = df.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+    placed = written(placed.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    placed = placed.withColumn("_task", F.shiftright("_row", 33))
+    tasks = placed.groupBy(group, "_task").agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(group)
+    so_far = F.sum("_rows").over(whole.orderBy("_task")) - F.col("_rows")
+    tasks = tasks.select(group, "_task", (so_far - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("group_size"))
+    return placed.join(tasks, [group, "_task"]).withColumn("position", F.col("_row") + F.col("_shift")).drop("_row", "_task", "_shift")
+
+
 def fold(key: Column, folds: int) -> Column:
     """The fold of a row: CRC-32 of the key as text, modulo ``folds`` (null key: fold of the empty text)."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
