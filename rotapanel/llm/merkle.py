@@ -151,7 +151,7 @@ def manifest(
     outer = above[-1].select("part", "position", F.lit("").alias("proof"), F.lit("").alias("subroot"), F.col("leaf").alias("root"))
     for nodes in above[-2::-1]:
         outer = with_proofs(nodes, outer, levels, ["name"] if nodes is subroots else [])
-    outer = outer.select(F.col("name").alias("part"), F.lit(0).alias("position"), "proof", F.col("leaf").alias("subroot"), "root")
+    outer = outer.select(F.col("name").alias("part"), F.lit(0).cast("long").alias("position"), "proof", F.col("leaf").alias("subroot"), "root")
     for nodes in stages[-2:0:-1]:
         outer = with_proofs(nodes, written(outer, "proofs"), levels)
     found = with_proofs(leaves, written(outer, "proofs"), levels, ["key"])

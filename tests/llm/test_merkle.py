@@ -68,7 +68,16 @@ def test_equals_plain_recursion(spark, sizes, levels):
     assert len(found) == len(rows) and all(r["verified"] for r in found)
 
 
-def test_changed_rows_do_not_verify(spark):
+@pytest.fixture()
+def many_partitions(spark):
+    """Small partitions stay apart, as those of large tables do."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_changed_rows_do_not_verify(spark, many_partitions):
     _, table = documents(spark, {"a": 20, "b": 2})
     table = table.withColumn("back", merkle.F.translate("text", "\n", "")).withColumn("root", merkle.F.lit("own column"))
     found = merkle.manifest(table, received={"text": "back"}).join(table.select("doc_id", "text"), "doc_id").collect()
