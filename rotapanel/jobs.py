@@ -18,10 +18,12 @@ from rotapanel.operators import annotate as ann
 from rotapanel.operators import counts, duplicates, layout, rename, typing
 from rotapanel.operators.assemble import assemble_panel as _assemble
 from rotapanel.operators.assemble import assembly_losses as _losses
-from rotapanel.operators.assemble import align_year, key_skeleton, person_attributes
+from rotapanel.operators.assemble import align_year, key_skeleton
+from rotapanel.operators.assemble import panel_keys as _keys
+from rotapanel.operators.assemble import person_attributes
 from rotapanel.plans import checks, release, report
 from rotapanel.plans.build import build_panel as _build
-from rotapanel.plans.build import build_panel_columns, type_releases
+from rotapanel.plans.build import build_panel_columns, build_panel_keys, type_releases
 from rotapanel.session import fresh_folder, reliable_checkpoint
 from rotapanel.sources.files import file_fingerprints, folder_fingerprint
 from rotapanel.sources.registry import release_file_paths as _paths
@@ -54,8 +56,8 @@ def release_facts(facts: dict | None, created_at: dt.datetime) -> dict:
 CHECK_COLUMNS = (WAVE, INDIVIDUAL, HOUSEHOLD, SURVEY_YEAR, LENGTH, SEX, AGE, URBAN, INCOME)
 
 
-def panel(spark: SparkSession, folder: str, waves: list[str] | None = None) -> DataFrame:
-    """The cleaned pooled panel (lazy).
+def panel(spark: SparkSession, folder: str, waves: list[str] | None = None, lengths: bool = True) -> DataFrame:
+    """The cleaned pooled panel; without ``lengths``, without panel length and duplicate flag.
 
     ``waves`` restricts every release table to those waves at the scan (each wave's
     rows depend only on that wave's files). The duplicate flag, which spans waves,
@@ -64,7 +66,12 @@ def panel(spark: SparkSession, folder: str, waves: list[str] | None = None) -> D
     raw = read_release_tables(spark, folder)
     if waves is not None:
         raw = {role: df.where(F.col(WAVE).isin(list(waves))) for role, df in raw.items()}
-    return _build(raw, read_table(spark, folder, "codebook_names"))
+    return _build(raw, read_table(spark, folder, "codebook_names"), lengths=lengths)
+
+
+def panel_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's rows with ids, year, panel length and duplicate flag only, for jobs that need no more."""
+    return build_panel_keys(read_release_tables(spark, folder), read_table(spark, folder, "codebook_names"))
 
 
 def persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +111,7 @@ def assemble_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def panel_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's panel length per wave, with their panel rows."""
-    typed = type_releases(read_release_tables(spark, folder))
-    return counts.panel_lengths(_assemble(typed, flag=None).select(WAVE, "FKIMLIK", LENGTH))
+    return counts.panel_lengths(_keys(type_releases(read_release_tables(spark, folder))))
 
 
 def assembly_losses(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,12 +139,12 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
         c = df.groupBy(WAVE).agg(F.count("*").alias("n_rows")).withColumn("role", F.lit(role))
         files = c if files is None else files.unionByName(c)
     files = files.join(widths, [WAVE, "role"], "left").select(WAVE, "role", "n_rows", "n_columns")
-    p = panel(spark, folder)
-    per_wave = p.groupBy(WAVE).agg(F.count("*").alias("n_rows")).select(
+    n_columns = len(build_panel_columns(raw, read_table(spark, folder, "codebook_names")))
+    per_wave = panel_keys(spark, folder).groupBy(WAVE).agg(F.count("*").alias("n_rows")).select(
         WAVE, F.lit("panel").alias("role"), "n_rows", F.lit(None).cast("int").alias("n_columns")
     )
     total = per_wave.agg(F.sum("n_rows").cast("bigint").alias("n_rows")).select(
-        F.lit(None).cast("string").alias(WAVE), F.lit("panel").alias("role"), "n_rows", F.lit(len(p.columns)).alias("n_columns")
+        F.lit(None).cast("string").alias(WAVE), F.lit("panel").alias("role"), "n_rows", F.lit(n_columns).alias("n_columns")
     )
     return files.unionByName(per_wave).unionByName(total)
 
@@ -222,42 +228,42 @@ def people_overall(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct people and rows per wave and survey year."""
-    return counts.people_per_year(panel(spark, folder))
+    return counts.people_per_year(panel_keys(spark, folder))
 
 
 def length_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Rows by wave and panel length, zero-filled."""
-    return counts.rows_by_length(panel(spark, folder))
+    return counts.rows_by_length(panel_keys(spark, folder))
 
 
 def length_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each length's share of its wave's rows."""
-    return counts.length_shares(panel(spark, folder))
+    return counts.length_shares(panel_keys(spark, folder))
 
 
 def household_only_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of households with no tracked person, per wave."""
-    return counts.household_only_rows(panel(spark, folder))
+    return counts.household_only_rows(panel_keys(spark, folder))
 
 
 def household_members(spark: SparkSession, folder: str) -> DataFrame:
     """Tracked members of every household-year."""
-    return counts.household_members(panel(spark, folder))
+    return counts.household_members(panel_keys(spark, folder))
 
 
 def person_followup(spark: SparkSession, folder: str) -> DataFrame:
     """How long and where each person was followed within each wave."""
-    return counts.person_followup(panel(spark, folder))
+    return counts.person_followup(panel_keys(spark, folder))
 
 
 def cross_wave_presence(spark: SparkSession, folder: str) -> DataFrame:
     """In how many releases each person appears, over which years."""
-    return counts.cross_wave_presence(panel(spark, folder))
+    return counts.cross_wave_presence(panel_keys(spark, folder))
 
 
 def person_year_latest_wave(spark: SparkSession, folder: str) -> DataFrame:
     """For each person-year, the latest wave that holds it."""
-    return counts.person_year_latest_wave(panel(spark, folder))
+    return counts.person_year_latest_wave(panel_keys(spark, folder))
 
 
 def balanced_panel(spark: SparkSession, folder: str, wave: str = "21222324", min_length: int = 4) -> DataFrame:
@@ -267,7 +273,7 @@ def balanced_panel(spark: SparkSession, folder: str, wave: str = "21222324", min
 
 def multi_household_people(spark: SparkSession, folder: str) -> DataFrame:
     """People listed in two or more households in one wave and year."""
-    return duplicates.multi_household_people(panel(spark, folder))
+    return duplicates.multi_household_people(panel_keys(spark, folder))
 
 
 def raw_roster_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,12 +286,12 @@ def raw_roster_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_range_check(spark: SparkSession, folder: str) -> DataFrame:
     """Waves with survey years outside their label's span."""
-    return checks.year_range_check(panel(spark, folder))
+    return checks.year_range_check(panel_keys(spark, folder))
 
 
 def raw_count_check(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled against raw distinct people per wave and year."""
-    return checks.raw_count_check(panel(spark, folder), read_table(spark, folder, "person_roster"))
+    return checks.raw_count_check(panel_keys(spark, folder), read_table(spark, folder, "person_roster"))
 
 
 def published_size_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,37 +301,37 @@ def published_size_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls in each key column."""
-    return checks.null_key_check(panel(spark, folder))
+    return checks.null_key_check(panel_keys(spark, folder))
 
 
 def duplicate_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, keys and people involved in repeated logical keys."""
-    return duplicates.duplicate_key_check(panel(spark, folder))
+    return duplicates.duplicate_key_check(panel_keys(spark, folder))
 
 
 def duplicate_key_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated logical key with its count and households."""
-    return duplicates.duplicate_key_rows(panel(spark, folder))
+    return duplicates.duplicate_key_rows(panel_keys(spark, folder))
 
 
 def duplicate_individuals(spark: SparkSession, folder: str) -> DataFrame:
     """People whose rows carry the duplicate flag."""
-    return duplicates.duplicate_individuals(panel(spark, folder))
+    return duplicates.duplicate_individuals(panel_keys(spark, folder))
 
 
 def duplicate_examples(spark: SparkSession, folder: str, n: int = 30, seed: int = 42) -> DataFrame:
     """A reproducible sample of duplicated people, one key row each."""
-    return duplicates.duplicate_examples(panel(spark, folder), n, seed)
+    return duplicates.duplicate_examples(panel_keys(spark, folder), n, seed)
 
 
 def share_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Length shares moving more than ten points between waves."""
-    return checks.share_drift_check(panel(spark, folder))
+    return checks.share_drift_check(panel_keys(spark, folder))
 
 
 def last_observed_year(spark: SparkSession, folder: str) -> DataFrame:
     """Each wave's latest observed year with its rows and people."""
-    return checks.last_observed_year(panel(spark, folder))
+    return checks.last_observed_year(panel_keys(spark, folder))
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,17 +341,17 @@ def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def wave_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded latest-year metrics per wave."""
-    return checks.wave_metrics(panel(spark, folder))
+    return checks.wave_metrics(panel(spark, folder, lengths=False))
 
 
 def metric_drift_check(spark: SparkSession, folder: str) -> DataFrame:
     """Abrupt wave-to-wave moves in the latest-year metrics."""
-    return checks.metric_drift_check(panel(spark, folder))
+    return checks.metric_drift_check(panel(spark, folder, lengths=False))
 
 
 def weight_smoothness_check(spark: SparkSession, folder: str) -> DataFrame:
     """Panel-weight totals that jump between consecutive waves."""
-    return checks.weight_smoothness_check(panel(spark, folder))
+    return checks.weight_smoothness_check(panel(spark, folder, lengths=False))
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,7 +99,7 @@ def _prefixed(df: DataFrame, role: str, columns: Sequence[str] | None = None) ->
 def key_skeleton(
     tables: Mapping[str, DataFrame], tiers: Sequence[tuple[int, str]] = PANEL_TIERS, last_join: str = "right"
 ) -> DataFrame:
-    """One row per panel row: ``wave, FKIMLIK, FB010`` and the row's weight tier.
+    """One row per panel row: ``wave, FKIMLIK, HKIMLIK, FB010`` and the row's weight tier.
 
     The join chain of :func:`assemble_panel` over key columns only, so its rows
     (and their repetitions) are exactly the panel's.
@@ -112,6 +112,7 @@ def key_skeleton(
     return _chain(f, fk, h, hk, last_join).select(
         F.col(f"{side}__{WAVE}").alias(WAVE),
         F.col(f"fk__{PERSON_ID}").alias(PERSON_ID),
+        F.col(f"{side}__{HOUSEHOLD_ID}").alias(HOUSEHOLD_ID),
         F.col(f"{side}__{YEAR}").alias(YEAR),
         F.col("fk___tier").alias("_tier"),
     )
@@ -156,12 +157,30 @@ def person_attributes(skeleton: DataFrame, materialize: bool = True) -> tuple[Da
     return persons, null_flag
 
 
+def panel_keys(typed: Mapping[str, DataFrame], tiers: Sequence[tuple[int, str]] = PANEL_TIERS) -> DataFrame:
+    """The panel's rows reduced to their keys: ``wave, FKIMLIK, HKIMLIK, FB010, max_panel_length, is_duplicate``.
+
+    The join chain runs once, over key columns, and its rows are written; lengths and
+    flags come from those rows. Rows without a person id have no length, and take the
+    flag of the null id from a table with one row per wave.
+    """
+    rows = reliable_checkpoint(key_skeleton({role: align_year(df, role) for role, df in typed.items()}, tiers))
+    persons, null_flag = person_attributes(rows, materialize=False)
+    known = rows.where(F.col(PERSON_ID).isNotNull()).join(persons, [WAVE, PERSON_ID])
+    unknown = rows.where(F.col(PERSON_ID).isNull()).join(F.broadcast(null_flag), WAVE)
+    unknown = unknown.withColumn(LENGTH, F.lit(None).cast("tinyint")).withColumnRenamed("_null_dup", "_dup")
+    return known.unionByName(unknown.select(known.columns)).select(
+        WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH, F.col("_dup").alias(DUPLICATE)
+    )
+
+
 def assemble_panel(
     typed: Mapping[str, DataFrame],
     presence: Mapping[str, Mapping[str, set[str]]] | None = None,
     tiers: Sequence[tuple[int, str]] = PANEL_TIERS,
     last_join: str = "right",
     flag: str | None = DUPLICATE,
+    lengths: bool = True,
 ) -> DataFrame:
     """The pooled panel in source codes.
 
@@ -170,7 +189,8 @@ def assemble_panel(
     roles f, fk, h, hk to typed tables with a ``wave`` column. ``presence`` gives,
     per wave, which shared codes each file carries (computed from the data when
     omitted). ``last_join`` may be ``"left"`` to drop household-only rows instead
-    of adding them.
+    of adding them. Without ``lengths`` the panel has neither panel length nor flag,
+    and the pass over the keys that finds them is left out.
     """
     tables = {role: align_year(df, role) for role, df in typed.items()}
     if presence is None:
@@ -178,11 +198,13 @@ def assemble_panel(
     names = join_names(presence)
 
     cols = {role: df.columns for role, df in tables.items()}
-    persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
-    fk = tables["fk"].join(persons, [WAVE, PERSON_ID], "left").join(F.broadcast(null_flag), WAVE, "left")
-    hk = tables["hk"].join(F.broadcast(null_flag), WAVE, "left")
-    fk_cols = [WAVE, PERSON_ID] + [c for c in cols["fk"] if c not in (WAVE, PERSON_ID)] + [LENGTH, "_dup", "_null_dup"]
-    hk_cols = [WAVE] + [c for c in cols["hk"] if c != WAVE] + ["_null_dup"]
+    fk, hk, fk_cols, hk_cols = tables["fk"], tables["hk"], cols["fk"], cols["hk"]
+    if lengths:
+        persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
+        fk = fk.join(persons, [WAVE, PERSON_ID], "left").join(F.broadcast(null_flag), WAVE, "left")
+        hk = hk.join(F.broadcast(null_flag), WAVE, "left")
+        fk_cols = [*fk_cols, LENGTH, "_dup", "_null_dup"]
+        hk_cols = [*hk_cols, "_null_dup"]
 
     j3 = _chain(
         _prefixed(tables["f"], "f", cols["f"]),
@@ -198,9 +220,10 @@ def assemble_panel(
         F.col(f"fk__{PERSON_ID}").alias(PERSON_ID),
         F.col(f"{key_side}__{HOUSEHOLD_ID}").alias(HOUSEHOLD_ID),
         F.col(f"{key_side}__{YEAR}").alias(YEAR),
-        F.col(f"fk__{LENGTH}").alias(LENGTH),
     ]
-    if flag:
+    if lengths:
+        out.append(F.col(f"fk__{LENGTH}").alias(LENGTH))
+    if lengths and flag:
         null_dup = F.coalesce(F.col("fk___null_dup"), F.col("hk___null_dup"), F.lit(False))
         out.append(
             F.when(F.col(f"fk__{PERSON_ID}").isNull(), null_dup)

@@ -1,4 +1,8 @@
-"""Raw release tables to the cleaned pooled panel, as one lazy plan."""
+"""Raw release tables to the cleaned pooled panel.
+
+Building the panel runs a pass over the keys, which finds panel lengths and the
+duplicate flag; the wide joins run when the panel is read.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rotapanel.operators.assemble import align_year, assemble_panel, panel_columns
+from rotapanel.operators.assemble import align_year, assemble_panel, panel_columns, panel_keys
 from rotapanel.operators.layout import column_presence, shared_codes
 from rotapanel.operators.rename import apply_rename, collect_rename_map
 from rotapanel.operators.typing import type_release_table
@@ -39,6 +43,7 @@ def build_panel(
     types: Mapping[str, T.DataType] = DECLARED_TYPES,
     tokens: Sequence[str] = NULL_TOKENS,
     last_join: str = "right",
+    lengths: bool = True,
 ) -> DataFrame:
     """The pooled person-year panel with analysis names and the duplicate flag.
 
@@ -51,13 +56,25 @@ def build_panel(
     The duplicate flag marks every row, in every wave, of an id (the null id being
     one id) that has a repeated logical key ``(wave, max_panel_length,
     survey_year, individual_id)``. Only two small things reach the driver: which
-    shared columns each wave's files carry, and the rename map.
+    shared columns each wave's files carry, and the rename map. Without ``lengths``
+    panel length and flag are left out, with the pass that finds them.
     """
     typed = type_releases(raw, types, tokens)
-    assembled = assemble_panel(typed, raw_presence(raw), last_join=last_join, flag=DUPLICATE)
+    assembled = assemble_panel(typed, raw_presence(raw), last_join=last_join, flag=DUPLICATE, lengths=lengths)
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
 
 
+def build_panel_keys(
+    raw: Mapping[str, DataFrame],
+    codebook_names: DataFrame,
+    types: Mapping[str, T.DataType] = DECLARED_TYPES,
+    tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
+    """The rows of :func:`build_panel` with their ids, year, panel length and duplicate flag only."""
+    keys = panel_keys(type_releases(raw, types, tokens))
+    return apply_rename(keys, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
+
+
 def build_panel_columns(
     raw: Mapping[str, DataFrame],
     codebook_names: DataFrame,

@@ -34,14 +34,12 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """``df`` written as Parquet to the shared folder and read again, which cuts its lineage.
 
-    Used before several checks read one panel: each check then reads the written
-    rows instead of re-running the joins, and a lost executor does not force a
+    Used before several steps read one table: each then reads only the columns it
+    needs instead of running the joins again, and a lost executor does not force a
     recomputation from the raw files.
     """
-    spark = df.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

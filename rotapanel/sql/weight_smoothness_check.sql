@@ -1,13 +1,17 @@
 {panel}
-, per_wave AS (
-  SELECT wave, 'panel_weight_2y' AS weight, count(DISTINCT individual_id) AS n_people, sum(panel_weight_2y) AS total, avg(panel_weight_2y) AS mean
-  FROM panel WHERE individual_id IS NOT NULL AND panel_weight_2y IS NOT NULL GROUP BY wave
+, people AS (
+  SELECT wave, individual_id, max(panel_weight_2y) AS panel_weight_2y, max(panel_weight_3y) AS panel_weight_3y, max(panel_weight_4y) AS panel_weight_4y
+  FROM panel WHERE individual_id IS NOT NULL GROUP BY wave, individual_id
+),
+per_wave AS (
+  SELECT wave, 'panel_weight_2y' AS weight, count(*) AS n_people, sum(panel_weight_2y) AS total, avg(panel_weight_2y) AS mean
+  FROM people WHERE panel_weight_2y IS NOT NULL GROUP BY wave
   UNION ALL
-  SELECT wave, 'panel_weight_3y', count(DISTINCT individual_id), sum(panel_weight_3y), avg(panel_weight_3y)
-  FROM panel WHERE individual_id IS NOT NULL AND panel_weight_3y IS NOT NULL GROUP BY wave
+  SELECT wave, 'panel_weight_3y', count(*), sum(panel_weight_3y), avg(panel_weight_3y)
+  FROM people WHERE panel_weight_3y IS NOT NULL GROUP BY wave
   UNION ALL
-  SELECT wave, 'panel_weight_4y', count(DISTINCT individual_id), sum(panel_weight_4y), avg(panel_weight_4y)
-  FROM panel WHERE individual_id IS NOT NULL AND panel_weight_4y IS NOT NULL GROUP BY wave
+  SELECT wave, 'panel_weight_4y', count(*), sum(panel_weight_4y), avg(panel_weight_4y)
+  FROM people WHERE panel_weight_4y IS NOT NULL GROUP BY wave
 ),
 paired AS (
   SELECT weight, lag(wave) OVER w AS from_wave, wave AS to_wave,
