@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotapanel.operators import annotate as ann
-from rotapanel.operators import counts, duplicates, layout, rename, typing
+from rotapanel.operators import counts, duplicates, histories, income, layout, rename, typing, weighting
 from rotapanel.operators.assemble import assemble_panel as _assemble
 from rotapanel.operators.assemble import assembly_losses as _losses
 from rotapanel.operators.assemble import align_year, key_skeleton
@@ -28,7 +28,7 @@ from rotapanel.session import fresh_folder, reliable_checkpoint
 from rotapanel.sources.files import file_fingerprints, folder_fingerprint
 from rotapanel.sources.registry import release_file_paths as _paths
 from rotapanel.sources.tables import read_release_tables, read_table
-from rotapanel.spec import AGE, HOUSEHOLD, INCOME, INDIVIDUAL, LENGTH, SEX, SURVEY_YEAR, URBAN, WAVE
+from rotapanel.spec import AGE, HOUSEHOLD, INCOME, INDIVIDUAL, LASTING_TRAITS, LENGTH, SEX, SUB_SAMPLE, SURVEY_YEAR, URBAN, WAVE
 
 # Release facts used when a caller gives none.
 DEFAULT_RELEASE = {
@@ -365,6 +365,68 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return report.quality_summary(_checked_panel(spark, folder), read_table(spark, folder, "published_sizes"))
 
 
+# Income and histories
+
+
+def _income_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel's columns for income figures, written once because they are read several times."""
+    return reliable_checkpoint(panel(spark, folder, lengths=False).select(*income.INCOME_COLUMNS))
+
+
+def income_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Median income, poverty line, poverty rate and Gini index per wave and year."""
+    return income.income_indicators(_income_rows(spark, folder))
+
+
+def persistent_poverty(spark: SparkSession, folder: str) -> DataFrame:
+    """People of each wave's four-year panel who stay poor."""
+    return income.persistent_poverty(_income_rows(spark, folder))
+
+
+def income_mobility(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves between fifths of the income distribution from one year to the next."""
+    return income.income_mobility(_income_rows(spark, folder))
+
+
+def indicator_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Income figures with standard errors from the rotating sub-samples of the household roster."""
+    roster = align_year(type_releases(read_release_tables(spark, folder))["hk"], "hk")
+    homes = roster.groupBy(WAVE, F.col("FB010").alias(SURVEY_YEAR), F.col("HKIMLIK").alias(HOUSEHOLD))
+    return income.indicator_precision(_income_rows(spark, folder), homes.agg(F.min(SUB_SAMPLE).alias("sub_sample")))
+
+
+def attrition_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-year weights fitted to the full sample by sex and age."""
+    return weighting.attrition_weights(panel(spark, folder, lengths=False))
+
+
+def activity_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells of one activity from the monthly calendar."""
+    return histories.activity_spells(panel(spark, folder, lengths=False))
+
+
+def overlap_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Values revised between neighbouring releases, per column."""
+    # Every line of the household roster has a row in the panel, so it names the panel's waves.
+    return histories.overlap_revisions(panel(spark, folder, lengths=False), read_table(spark, folder, "household_roster"))
+
+
+def merged_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one history over all releases with all its columns; returns the columns most used."""
+    target = out_dir or fresh_folder(spark, "history")
+    merged = histories.merged_history(panel(spark, folder, lengths=False))
+    merged.write.mode("errorifexists").parquet(target)
+    kept = [INDIVIDUAL, HOUSEHOLD, SURVEY_YEAR, "n_waves", "last_wave", SEX, AGE, URBAN, INCOME]
+    return spark.read.schema(merged.schema).parquet(target).select(*kept)
+
+
+def trait_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose sex, date of birth or parents differ between years or releases."""
+    names = rename.collect_rename_map(read_table(spark, folder, "codebook_names"))
+    traits = {names.get(code) or code: code for code in LASTING_TRAITS}
+    return histories.trait_conflicts(panel(spark, folder, lengths=False), traits)
+
+
 # Release
 
 

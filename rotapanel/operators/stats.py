@@ -1,4 +1,4 @@
-"""Exact grouped median without holding a whole group in one task.
+"""Exact grouped medians and running totals without holding a whole group in one task.
 
 ``percentile``/``median`` keep every distinct value of a group in one aggregation
 buffer, which for a group holding a third of the data is one task holding a third
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rotapanel.session import reliable_checkpoint
+
 ACCURACY = 10_000
 
 
@@ -84,3 +86,25 @@ def grouped_median(
     """
     sketch = df.groupBy(*keys).agg(*median_sketch(value, accuracy))
     return refine_median(df, keys, value, sketch, alias)
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
+    """``df`` with ``upto``, the sum of ``amount`` over its group's rows up to this one, and ``total``, over all of them.
+
+    ``keys`` and ``order`` have no nulls and name a row together. Rows are sorted over
+    all tasks by group and ``order``; each task sums its own stretch, and a table with
+    one row for each group and stretch adds what lies before, so no task holds a group.
+    """
+    keys = list(keys)
+    placed = reliable_checkpoint(df.repartitionByRange(*keys, order).withColumn("_stretch", F.spark_partition_id()))
+    sums = placed.groupBy(*keys, "_stretch").agg(F.sum(amount).alias("_sum"))
+    group = Window.partitionBy(*keys)
+    before = F.sum("_sum").over(group.orderBy("_stretch")) - F.col("_sum")
+    sums = sums.select(*keys, "_stretch", before.alias("_before"), F.sum("_sum").over(group).alias("total"))
+    upto = F.sum(amount).over(Window.partitionBy(*keys, "_stretch").orderBy(order))
+    return (
+        placed.withColumn("_upto", upto)
+        .join(F.broadcast(sums), [*keys, "_stretch"])
+        .withColumn("upto", F.col("_upto") + F.col("_before"))
+        .drop("_upto", "_before", "_stretch")
+    )

@@ -96,3 +96,15 @@ SEX = "sex"
 AGE = "age"
 URBAN = "urban_rural"
 INCOME = "hh_total_disposable_income"
+
+# Survey weights, by analysis name: of a person in the yearly sample, in the four-year
+# panel, and of a member in the household's equivalised size.
+CROSS_WEIGHT = "cross_weight"
+PANEL_WEIGHT_4Y = "panel_weight_4y"
+EQUIVALENCE = "equivalence_weight"
+# Main activity in January to December.
+CALENDAR = tuple(f"FI340{month}" for month in "ABCDEFGHIJKL")
+# Sub-sample of the rotating design, by source code.
+SUB_SAMPLE = "ALTORN"
+# Traits that should not change over a life: sex, year and month of birth, mother and father.
+LASTING_TRAITS = ("FK090", "FK080", "FK075", "FK220", "FK230")

@@ -14,7 +14,13 @@ fk AS (
          CAST(CASE WHEN FK060_3 IN (SELECT t FROM tok) THEN NULL ELSE FK060_3 END AS DOUBLE) AS FK060_3,
          CAST(CASE WHEN FK060_4 IN (SELECT t FROM tok) THEN NULL ELSE FK060_4 END AS DOUBLE) AS FK060_4,
          CAST(CASE WHEN FK070 IN (SELECT t FROM tok) THEN NULL ELSE FK070 END AS TINYINT) AS FK070,
-         CAST(CASE WHEN FK090 IN (SELECT t FROM tok) THEN NULL ELSE FK090 END AS TINYINT) AS FK090
+         CAST(CASE WHEN FK090 IN (SELECT t FROM tok) THEN NULL ELSE FK090 END AS TINYINT) AS FK090,
+         CAST(CASE WHEN FK060 IN (SELECT t FROM tok) THEN NULL ELSE FK060 END AS DOUBLE) AS FK060,
+         CAST(CASE WHEN FK250 IN (SELECT t FROM tok) THEN NULL ELSE FK250 END AS FLOAT) AS FK250,
+         CAST(CASE WHEN FK075 IN (SELECT t FROM tok) THEN NULL ELSE FK075 END AS TINYINT) AS FK075,
+         CAST(CASE WHEN FK080 IN (SELECT t FROM tok) THEN NULL ELSE FK080 END AS SMALLINT) AS FK080,
+         CASE WHEN FK220 IN (SELECT t FROM tok) THEN NULL ELSE FK220 END AS FK220,
+         CASE WHEN FK230 IN (SELECT t FROM tok) THEN NULL ELSE FK230 END AS FK230
   FROM person_roster
 ),
 f AS (
@@ -22,7 +28,19 @@ f AS (
          CASE WHEN FKIMLIK IN (SELECT t FROM tok) THEN NULL ELSE FKIMLIK END AS FKIMLIK,
          CASE WHEN HKIMLIK IN (SELECT t FROM tok) THEN NULL ELSE HKIMLIK END AS HKIMLIK,
          CAST(CASE WHEN FB010 IN (SELECT t FROM tok) THEN NULL ELSE FB010 END AS SMALLINT) AS FB010,
-         CAST(CASE WHEN FG010 IN (SELECT t FROM tok) THEN NULL ELSE FG010 END AS DOUBLE) AS FG010
+         CAST(CASE WHEN FG010 IN (SELECT t FROM tok) THEN NULL ELSE FG010 END AS DOUBLE) AS FG010,
+         CAST(CASE WHEN FI340A IN (SELECT t FROM tok) THEN NULL ELSE FI340A END AS TINYINT) AS FI340A,
+         CAST(CASE WHEN FI340B IN (SELECT t FROM tok) THEN NULL ELSE FI340B END AS TINYINT) AS FI340B,
+         CAST(CASE WHEN FI340C IN (SELECT t FROM tok) THEN NULL ELSE FI340C END AS TINYINT) AS FI340C,
+         CAST(CASE WHEN FI340D IN (SELECT t FROM tok) THEN NULL ELSE FI340D END AS TINYINT) AS FI340D,
+         CAST(CASE WHEN FI340E IN (SELECT t FROM tok) THEN NULL ELSE FI340E END AS TINYINT) AS FI340E,
+         CAST(CASE WHEN FI340F IN (SELECT t FROM tok) THEN NULL ELSE FI340F END AS TINYINT) AS FI340F,
+         CAST(CASE WHEN FI340G IN (SELECT t FROM tok) THEN NULL ELSE FI340G END AS TINYINT) AS FI340G,
+         CAST(CASE WHEN FI340H IN (SELECT t FROM tok) THEN NULL ELSE FI340H END AS TINYINT) AS FI340H,
+         CAST(CASE WHEN FI340I IN (SELECT t FROM tok) THEN NULL ELSE FI340I END AS TINYINT) AS FI340I,
+         CAST(CASE WHEN FI340J IN (SELECT t FROM tok) THEN NULL ELSE FI340J END AS TINYINT) AS FI340J,
+         CAST(CASE WHEN FI340K IN (SELECT t FROM tok) THEN NULL ELSE FI340K END AS TINYINT) AS FI340K,
+         CAST(CASE WHEN FI340L IN (SELECT t FROM tok) THEN NULL ELSE FI340L END AS TINYINT) AS FI340L
   FROM person_survey
 ),
 h AS (
@@ -43,6 +61,8 @@ hk AS (
 joined AS (
   SELECT hk.wave, fk.FKIMLIK, hk.HKIMLIK, hk.FB010, f.FG010, h.HG110, h.HB020, hk.HK110,
          fk.FK060_2, fk.FK060_3, fk.FK060_4, fk.FK070, fk.FK090,
+         fk.FK060, fk.FK250, fk.FK075, fk.FK080, fk.FK220, fk.FK230,
+         f.FI340A, f.FI340B, f.FI340C, f.FI340D, f.FI340E, f.FI340F, f.FI340G, f.FI340H, f.FI340I, f.FI340J, f.FI340K, f.FI340L,
          CASE WHEN fk.FK060_4 IS NOT NULL THEN 4 WHEN fk.FK060_3 IS NOT NULL THEN 3
               WHEN fk.FK060_2 IS NOT NULL THEN 2 END AS tier
   FROM f
@@ -60,6 +80,8 @@ keyed AS (
   SELECT wave, FKIMLIK AS individual_id, HKIMLIK AS household_id, FB010 AS survey_year, max_panel_length,
          FK060_2 AS panel_weight_2y, FK060_3 AS panel_weight_3y, FK060_4 AS panel_weight_4y,
          FK070 AS age, FK090 AS sex, HB020 AS urban_rural, HG110 AS hh_total_disposable_income,
+         FK060 AS cross_weight, FK250 AS equivalence_weight, FK075, FK080, FK220, FK230,
+         FI340A, FI340B, FI340C, FI340D, FI340E, FI340F, FI340G, FI340H, FI340I, FI340J, FI340K, FI340L,
          FG010, HG110, HB020, HK110
   FROM assembled
 ),
