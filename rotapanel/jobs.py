@@ -452,8 +452,8 @@ def readback_audit(spark: SparkSession, folder: str, out_dir: str | None = None)
     p = panel(spark, folder)
     annotated, notes = release.annotated_panel(spark, p, read_table(spark, folder, "codebook_labels"))
     target = out_dir or fresh_folder(spark, "readback")
-    parts = release.write_annotated_parquet(annotated, target, {})
-    return release.readback_audit(spark, target, p.schema, notes, sum(n for _, n in parts))
+    _, n_rows = release.write_counted(annotated, target, {})
+    return release.readback_audit(spark, target, p.schema, notes, n_rows)
 
 
 def release_manifest(
@@ -497,3 +497,7 @@ def publish_release(
         created_at,
     )
 
+
+def replace_release(spark: SparkSession, folder: str, store: str, **options) -> DataFrame:
+    """Publish a release in ``store`` beside earlier ones and make it current; takes the options of :func:`publish_release`."""
+    return release.replace_release(store, lambda target: publish_release(spark, folder, out_dir=target, **options))

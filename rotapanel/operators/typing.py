@@ -23,18 +23,20 @@ def type_release_table(
     role: str,
     types: Mapping[str, T.DataType] = DECLARED_TYPES,
     tokens: Sequence[str] = NULL_TOKENS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Null tokens to null, then every column to its declared type.
+    """Null tokens to null, then every column to its declared type; ``carried`` columns stay as they are.
 
     Two projections: the first replaces tokens, the second casts, so the token
     test runs once per cell. A value that is neither a token nor parseable fails
     the job when the column is evaluated (the cast is lazy, so a column pruned from
     a plan is not checked).
     """
-    codes = [c for c in raw.columns if c != WAVE]
-    nulled = raw.selectExpr(WAVE, *[f"{nullify_sql(quoted(c), tokens)} AS {quoted(c)}" for c in codes])
+    codes = [c for c in raw.columns if c != WAVE and c not in carried]
+    nulled = raw.selectExpr(WAVE, *carried, *[f"{nullify_sql(quoted(c), tokens)} AS {quoted(c)}" for c in codes])
     return nulled.selectExpr(
         WAVE,
+        *carried,
         *[f"{strict_cast_sql(quoted(c), declared_type(c, types), f'{role}.{c}')} AS {quoted(c)}" for c in codes],
     )
 

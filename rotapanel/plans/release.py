@@ -17,16 +17,16 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rotapanel.operators.annotate import METADATA_KEY, annotate, column_codebook, schema_annotations
 from rotapanel.plans.report import quality_summary
 from rotapanel.spec import BANDED_AGE_WAVES, INDIVIDUAL
-from rotapanel.sources.files import folder_fingerprint, open_filesystem
+from rotapanel.sources.files import folder_fingerprint, open_filesystem, read_current, switch_current
 
 SPARK_SCHEMA_KEY = "org.apache.spark.sql.parquet.row.metadata"
 _WRITTEN = "path string, n_rows bigint"
@@ -125,6 +125,15 @@ def write_annotated_parquet(df: DataFrame, folder: str, file_metadata: Mapping[s
     return committed
 
 
+def write_counted(
+    df: DataFrame, folder: str, file_metadata: Mapping[str, str], write: Callable[..., list[tuple[str, int]]] = write_annotated_parquet
+) -> tuple[list[tuple[str, int]], int]:
+    """Write ``df`` with ``write``; returns its parts and the rows that ``df`` had, counted by Spark before the writer saw them."""
+    seen = Observation()
+    parts = write(df.observe(seen, F.count(F.lit(1)).alias("n_rows")), folder, file_metadata)
+    return parts, seen.get["n_rows"]
+
+
 def readback_audit(spark: SparkSession, folder: str, panel_schema, expected: Mapping[str, str], expected_rows: int) -> DataFrame:
     """``(column, data_type, codebook, matches)`` for each column read back from ``folder``.
 
@@ -293,8 +302,7 @@ def publish(
         ).collect()
     }
     data_dir = f"{folder.rstrip('/')}/data"
-    parts = write_annotated_parquet(annotated, data_dir, meta)
-    n_rows = sum(n for _, n in parts)
+    parts, n_rows = write_counted(annotated, data_dir, meta)
     audit = readback_audit(spark, data_dir, panel.schema, notes, n_rows)
     if not all(r["matches"] for r in audit.collect()):
         raise AssertionError("read-back schema or codebook metadata differs from the panel")
@@ -310,3 +318,23 @@ def publish(
         ],
         "artifact string, path string, n_files int, n_rows bigint, sha256 string",
     )
+
+
+def replace_release(store: str, publish_to: Callable[[str], DataFrame]) -> DataFrame:
+    """Publish a new release in ``store`` and make it the current one.
+
+    ``publish_to`` writes a whole release to the new folder that it is given and returns
+    what was written. Readers are sent to the new release in one step after that, so they
+    see one release or the other and never a mixture; if publishing fails, the earlier one
+    stays. Earlier releases are kept.
+    """
+    name = f"releases/{uuid.uuid4().hex}"
+    written = publish_to(f"{store.rstrip('/')}/{name}")
+    switch_current(store, {"release": name})
+    return written
+
+
+def current_release(store: str) -> str | None:
+    """The folder of the current release in ``store``, or None before the first."""
+    current = read_current(store)
+    return current and f"{store.rstrip('/')}/{current['release']}"

@@ -11,7 +11,9 @@ empty files.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
+import uuid
 from collections.abc import Iterator
 from urllib.parse import urlparse
 
@@ -104,3 +106,31 @@ def folder_fingerprint(spark: SparkSession, folder: str, suffix: str = ".parquet
         F.sha2(F.array_join(F.array_sort(F.collect_list("sha256")), "\n"), 256).alias("fingerprint"),
         F.count("*").alias("n_files"),
     )
+
+
+CURRENT = "current.json"
+
+
+def switch_current(folder: str, content: dict) -> None:
+    """Make ``content`` what :func:`read_current` returns for ``folder``, in one step.
+
+    It is written beside the earlier file and then moved over it, so a reader finds either
+    the old content or the new.
+    """
+    filesystem, root = open_filesystem(folder)
+    aside = f"{root}/.{CURRENT}-{uuid.uuid4().hex}"
+    with filesystem.open_output_stream(aside) as out:
+        out.write(json.dumps(content, ensure_ascii=False).encode("utf-8"))
+    filesystem.move(aside, f"{root}/{CURRENT}")
+
+
+def read_current(folder: str) -> dict | None:
+    """What ``folder`` holds at present, or None where nothing was published in it yet."""
+    from pyarrow import fs
+
+    filesystem, root = open_filesystem(folder)
+    path = f"{root}/{CURRENT}"
+    if filesystem.get_file_info(path).type != fs.FileType.File:
+        return None
+    with filesystem.open_input_stream(path) as stream:
+        return json.loads(stream.read())
