@@ -32,7 +32,8 @@ FIRST_LOOK = 0.3
 #: Ids broadcast at most; more are joined by a shuffle.
 MAX_BROADCAST = 1_000_000
 HUB_ROUNDS = 3
-REMEMBERED = 500_000
+#: Words whose hashes one worker remembers.
+REMEMBERED = 100_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,37 +81,39 @@ def largest_small(mean_list: float) -> int:
 
 
 def shingle_sets(documents: DataFrame, first_look: bool) -> DataFrame:
-    """``doc_id``, ``size``, ``digest`` of the whole set, and ``shingles``: all, or those of the first look."""
+    """``doc_id``, ``size``, ``digest`` of the whole set (128 bits), and ``shingles``: all, or those of the first look."""
 
-    @F.pandas_udf("size long, digest string, shingles array<long>")
+    @F.pandas_udf("size long, digest binary, shingles array<long>")
     def sets(texts: pd.Series) -> pd.DataFrame:
         shingler, rows = Shingler(), []
         for text in texts:
             own = shingler(text)
             part = own[: int(FIRST_LOOK * len(own)) + 1] if first_look else own
-            rows.append((len(own), xxhash.xxh3_128_hexdigest(own.tobytes()), part))
+            rows.append((len(own), xxhash.xxh3_128_digest(own.tobytes()), part))
         return pd.DataFrame(rows, columns=["size", "digest", "shingles"])
 
     return documents.select("doc_id", sets("text").alias("s")).select("doc_id", "s.*")
 
 
+def bounded(ids: DataFrame) -> DataFrame:
+    """Written ids, to be broadcast if there are at most ``MAX_BROADCAST``."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST else ids
+
+
 def possible_partners(looked: DataFrame) -> DataFrame:
-    """Ids of documents that share enough of their first look with different sets to have a link at all.
+    """Smallest doc_id of each set that shares enough of its first look with other sets to have a link at all.
 
     If two sets share at least 4/5 of the larger one's size, their first n/5 + k shingles in a
-    common order share k or more.
+    common order share k or more. Copies are left out before shingles are listed, so a shingle
+    listed twice is in two different sets, and each shuffled row is two numbers.
     """
-    postings = looked.select("doc_id", "digest", "size", F.explode("shingles").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b")
+    single = written(looked.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "single")
+    single = looked.join(bounded(single), "doc_id", "left_semi")
+    postings = single.select("doc_id", F.explode("shingles").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     need = F.floor(F.col("size") * FIRST_LOOK).cast("int") + 1 - F.floor(F.col("size") / 5)
-    return (
-        postings.join(shared.select("shingle"), "shingle", "left_semi")
-        .groupBy("doc_id", "size")
-        .count()
-        .where(F.col("count") >= need)
-        .select("doc_id")
-        .distinct()
-    )
+    found = postings.join(shared, "shingle", "left_semi").groupBy("doc_id").agg(F.count("*").alias("n"))
+    return found.join(looked.select("doc_id", "size"), "doc_id").where(F.col("n") >= need).select("doc_id").distinct()
 
 
 def may_start_at(before: str, size: str, other: str) -> Column:
@@ -227,9 +230,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     looked = written(shingle_sets(documents, first_look=True), "first-look")
     partners = written(possible_partners(looked.where("size > 0 and doc_id is not null")), "partners")
-    if partners.count() <= MAX_BROADCAST:
-        partners = F.broadcast(partners)
-    sets = shingle_sets(documents.select("doc_id", "text").join(partners, "doc_id", "left_semi"), first_look=False)
+    sets = shingle_sets(documents.select("doc_id", "text").join(bounded(partners), "doc_id", "left_semi"), first_look=False)
     sets = sets.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("size").alias("size"), F.first("shingles").alias("shingles"))
     sets = written(sets, "sets")
     roots = group_sets(written(list_keys(sets), "lists"), sets)

@@ -32,7 +32,7 @@ BUCKETS = 1 << 20
 #: Lengths in bytes of the word beginnings that count as terms.
 BEGINNINGS = range(3, 8)
 #: Words whose terms one worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 100_000
 #: Everything in ASCII but letters becomes a space, and A-Z lower case.
 PLAIN = bytes((c | 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32) for c in range(256))
 
