@@ -137,6 +137,7 @@ def find_contained(
     least_containment: float = 0.8,
     least_found: float = 0.999,
     overlapping: bool = False,
+    few_items: bool = False,
 ) -> DataFrame:
     """Pairs of a document (``doc_id``, ``text``) and an item (``item_id``, ``text``) lying in it.
 
@@ -144,6 +145,9 @@ def find_contained(
     shingles that the document has, at least ``least_containment``. Null and empty texts
     contain nothing and lie in nothing. Rows with one ``doc_id`` or ``item_id`` count as one,
     with their best share. Items under five words match only documents of just these words.
+
+    With ``few_items``, for a fixed list of short items, every task gets all their shingles:
+    texts that have none of them are then read as if they were empty, which loses nothing.
     """
     functions = hash_functions(least_containment, least_found)
     known = with_shingles(items.select("item_id", "text"), "text", "item_shingles").select(
@@ -159,6 +163,10 @@ def find_contained(
     # No filter on computed columns, and explode_outer, which adds none: Spark would move such a
     # filter below the columns it reads and work them out again for every element.
     texts = with_shingles(documents.select("doc_id", "text"), "text")
+    if few_items:
+        wanted = sorted(row[0] for row in known.select(F.explode("item_shingles")).distinct().collect())
+        none = F.array().cast("array<bigint>")
+        texts = texts.withColumn("shingles", F.when(F.arrays_overlap("shingles", F.lit(wanted) if wanted else none), F.col("shingles")).otherwise(none))
     chosen = with_representatives(texts, sorted(counts) or [1], functions, overlapping).select(
         "doc_id", "shingles", F.explode_outer("representatives").alias("representative")
     )

@@ -103,7 +103,7 @@ def find_licenses(documents: DataFrame, notices: DataFrame) -> DataFrame:
 
     Texts are compared in overlapping windows. Null and empty texts have no notice.
     """
-    found = find_contained(documents, notices, overlapping=True)
+    found = find_contained(documents, notices, overlapping=True, few_items=True)
     least = F.when(F.size(words(F.col("text"))) < SHORT_WORDS, 1.0).otherwise(0.0)
     return (
         found.join(notices.select("item_id", "license", least.alias("least")), "item_id")

@@ -11,6 +11,7 @@ The weights are trained on the labelled pages in :data:`LABELLED_PAGES`.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -54,6 +55,24 @@ CLUES = {
 }
 NO_CLUES: frozenset[str] = frozenset()
 CLUE_OF = {word: clue for clue, words in CLUES.items() for word in words.split()}
+#: Words for an article; a longer name that starts with one speaks of a part of it, which its last word tells.
+STORY = set("article post entry story".split())
+#: Last words that tell nothing.
+BOXES = set("container wrapper wrap inner box list block area slot unit section item items links".split())
+
+
+def clues_of(name: str) -> set[str]:
+    """Clues in one class name: of all its words, or of the last where it names a part of an article.
+
+    So ``story-ad-free`` is no advert and ``post-comments`` is comments. An article's header holds its title.
+    A name that says "content" along with something else, such as ``page-header``, means the latter.
+    """
+    words = WORD.findall(name)
+    if len(words) > 1 and words[0] in STORY:
+        last = next((word for word in reversed(words[1:]) if word not in BOXES), words[0])
+        words = [words[0]] if last == "header" else [words[0], last]
+    clues = {CLUE_OF[word] for word in words if word in CLUE_OF}
+    return clues - {"content"} if len(clues) > 1 else clues
 
 #: Made-up pages for training; data-x="1" and "0" label an element and what is in it as content or not.
 LABELLED_PAGES = (
@@ -99,6 +118,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("document", -1, frozenset())]
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
         self.feed(html)
         self.close()
 
@@ -106,9 +126,16 @@ class Tree(HTMLParser):
         """Line numbers are not needed."""
         return j
 
+    def end_from(self, depth: int) -> None:
+        """End the open element at ``depth`` and all in it."""
+        self.open_tags.subtract(self.nodes[i].tag for i in self.open[depth:])
+        del self.open[depth:]
+
     def close_until(self, tags: set[str], stop: set[str]) -> None:
         """End the outermost open element in ``tags`` that no element in ``stop`` separates from here."""
         found = None
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.nodes[self.open[depth]].tag
             if tag in stop:
@@ -116,7 +143,7 @@ class Tree(HTMLParser):
             if tag in tags:
                 found = depth
         if found:
-            del self.open[found:]
+            self.end_from(found)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:  # a new block ends an open paragraph
@@ -125,23 +152,22 @@ class Tree(HTMLParser):
             self.close_until(*CLOSES[tag])
         named, clues = dict(attrs), NO_CLUES
         if named:
-            words = WORD.findall(" ".join(named.get(key) or "" for key in ("class", "id", "role")).lower())
-            clues = frozenset(CLUE_OF[word] for word in words if word in CLUE_OF)
+            names = " ".join(named.get(key) or "" for key in ("class", "id", "role")).lower().split()
+            clues = frozenset().union(*map(clues_of, names))
         parent = self.nodes[self.open[-1]]
         label = int(named["data-x"]) if named.get("data-x") in ("0", "1") else parent.label
         self.nodes.append(Node(tag, self.open[-1], clues, label))
         parent.parts.append(len(self.nodes) - 1)
         if tag not in VOID:
             self.open.append(len(self.nodes) - 1)
+            self.open_tags[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.nodes[self.open[depth]].tag == tag:
-                del self.open[depth:]
-                return
+        if self.open_tags[tag] > 0:
+            self.end_from(next(d for d in range(len(self.open) - 1, 0, -1) if self.nodes[self.open[d]].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.nodes[self.open[-1]].parts.append(data)

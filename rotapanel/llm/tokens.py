@@ -33,7 +33,9 @@ SPACE = "▁"
 #: Runs of spaces with the word behind them, and newlines.
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words, prefixes and pairs of tokens, each, that one worker remembers at most.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
+#: Texts whose ids and decoded text a worker holds at once.
+TEXTS_AT_ONCE = 200
 
 #: Parts of words longer than this many characters are encoded apart from the shared prefix table.
 LONG = 64
@@ -261,9 +263,10 @@ def encode_and_decode(text: Column, model_path: str) -> Column:
     @F.pandas_udf("struct<ids: array<int>, decoded: string>")
     def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(model)
-        for texts in batches:
-            ids = [np.frombuffer(own.encode(text), dtype=np.int32) for text in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(row.tolist()) for row in ids]})
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [np.frombuffer(own.encode(text), dtype=np.int32) for text in batch[start : start + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [own.decode(row.tolist()) for row in ids]})
 
     return tokenize(text)
 

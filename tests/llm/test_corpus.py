@@ -5,13 +5,16 @@ All texts, keys and personal data here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
 import re
+import time
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -240,6 +243,34 @@ def test_main_text_of_unseen_pages():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_class_names_that_speak_of_an_article():
+    page = (
+        "<body><div class='article-header'><h1>Title</h1></div><div class='story-ad-free'><p>First part.</p></div>"
+        "<div class='post-tags-intro'><p>Second part.</p></div><div class='post-comments'><p>I disagree!</p></div>"
+        "<div class='article-ad-container'><p>Buy chairs.</p></div><div class='page-header'><p>The Daily</p></div></body>"
+    )
+    assert main_text.main_text(page) == "Title\n\nFirst part.\n\nSecond part."
+
+
+def test_marginals_equal_enumeration():
+    nodes = main_text.Tree("<div><p>a<b>b</b></p><ul><li>c</ul></div>").nodes
+    scores, agree = np.array([0.4, -1.0, 0.7, 0.2, -0.5, 1.5])[: len(nodes)], 0.8
+    total, on = 0.0, np.zeros(len(nodes))
+    for labels in itertools.product((0, 1), repeat=len(nodes)):
+        same = sum(labels[i] == labels[node.parent] for i, node in enumerate(nodes) if i)
+        weight = np.exp(scores @ np.array(labels) + agree * same)
+        total += weight
+        on += weight * np.array(labels)
+    assert len(nodes) == 6 and np.allclose(main_text.marginals(nodes, scores, agree)[0], on / total)
+
+
+def test_deep_pages_with_unmatched_end_tags():
+    page = "<div>" * 32_000 + "</span></li>x" * 32_000
+    start = time.process_time()
+    assert len(main_text.Tree(page).nodes) == 32_001
+    assert time.process_time() - start < 5
+
+
 def test_language_model_counts(spark):
     draw = random.Random(6)
     words = [f"{a}{b}" for a in ("ba", "do", "ki", "lu") for b in ("ma", "ne", "ri", "so", "tu")]
