@@ -234,6 +234,25 @@ def test_secret_patterns_and_masking(spark):
     assert masked[1].text is None and masked[2].text == ""
 
 
+def test_keys_of_formats_left_out_of_training(spark, data_dir):
+    """Made-up keys in three formats that neither the patterns nor the training keys have."""
+    from pyspark.sql import functions as F
+
+    documents = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet")).select("doc_id", "text")
+    network = secret_scan.train_on(documents)
+    draw = random.Random(8)
+    pick = lambda alphabet, n: "".join(draw.choices(alphabet, k=n))
+    capitals, small, digits = "ABCDEFGHJKLMNPQRSTUVWXYZ", "abcdefghijkmnopqrstuvwxyz", "0123456789"
+    keys = [f"xoxb-{pick(digits, 11)}-{pick(capitals + small + digits, 24)}" for _ in range(40)]
+    keys += [f"npm_{pick(capitals + small + digits, 36)}" for _ in range(40)] + [f"{pick(capitals + digits, 5)}-{pick(capitals + digits, 25)}" for _ in range(40)]
+    texts = [f"Please connect with {key} before the end of the week." for key in keys]
+    found = rows_of(spark, texts).select(secret_scan.find_secrets(F.col("text"), network).alias("f")).collect()
+    assert sum(any(span["kind"] == "learned" for span in row.f) for row in found) >= 0.9 * len(keys)
+    harmless = ["See annual-report-2023-final-version for more.", "Photo IMG_20240311_104522 is blurred.", "Order 20240311000045120 was sent.", "internationalization-and-localization2"]
+    found = rows_of(spark, harmless).select(secret_scan.find_secrets(F.col("text"), network).alias("f")).collect()
+    assert not any(row.f for row in found)
+
+
 def test_main_text_of_unseen_pages():
     page = (
         "<html><body><nav><a href='/'>Home</a></nav><div id=cookie-banner>We use cookies</div><article><h1>A &amp; B</h1>"
