@@ -10,6 +10,22 @@ from rotapanel.session import fresh_folder
 #: Where words end: space, tab, newline, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
+#: Tables that this Python worker keeps from one task to the next.
+_kept: dict = {}
+
+
+def kept_by_worker(name, make):
+    """The worker's tables called ``name``, made if it has none; tables of other names are dropped."""
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def make_room() -> None:
+    """Drop what this worker keeps for tasks of other operators, whose memory it would add to."""
+    _kept.clear()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""

@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import ahocorasick
@@ -27,15 +26,15 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotapanel.llm.common import read_table
+from rotapanel.llm.common import kept_by_worker, read_table
 
 SPACE = "▁"
 #: Runs of spaces with the word behind them, and newlines.
 UNITS = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 #: Words, prefixes and pairs of tokens, each, that one worker remembers at most.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Texts whose ids and decoded text a worker holds at once.
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 500
 
 #: Parts of words longer than this many characters are encoded apart from the shared prefix table.
 LONG = 64
@@ -247,10 +246,9 @@ class Codec:
         return text[1:] if text.startswith(" ") else text
 
 
-@lru_cache(maxsize=1)
 def codec(model: bytes) -> Codec:
     """The worker's codec for a model; later tasks of the same worker go on with the words it knows."""
-    return Codec(Vocabulary(model))
+    return kept_by_worker(("codec", model), lambda: Codec(Vocabulary(model)))
 
 
 def encode_and_decode(text: Column, model_path: str) -> Column:

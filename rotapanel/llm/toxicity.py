@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotapanel.llm.common import fold, read_table
+from rotapanel.llm.common import fold, make_room, read_table
 
 #: A text is rejected from this score on.
 REJECT_FROM = 0.7
@@ -157,6 +157,7 @@ def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
 
     @F.pandas_udf("array<int>")
     def buckets(texts: pd.Series) -> pd.Series:
+        make_room()
         return texts.map(lambda text: sorted(text_buckets(text)))
 
     counts = (
@@ -185,6 +186,7 @@ def toxicity(text: Column, model: FactorizationMachine) -> Column:
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        make_room()
         for texts in batches:
             yield texts.map(model.score).astype(float)
 
