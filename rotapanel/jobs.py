@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rotapanel.operators import annotate as ann
-from rotapanel.operators import counts, duplicates, histories, income, layout, rename, typing, weighting
+from rotapanel.operators import counts, duplicates, histories, income, layout, lineages, rename, typing, weighting
 from rotapanel.operators.assemble import assemble_panel as _assemble
 from rotapanel.operators.assemble import assembly_losses as _losses
 from rotapanel.operators.assemble import align_year, key_skeleton
@@ -420,6 +420,11 @@ def merged_history(spark: SparkSession, folder: str, out_dir: str | None = None)
     return spark.read.schema(merged.schema).parquet(target).select(*kept)
 
 
+def household_lineages(spark: SparkSession, folder: str) -> DataFrame:
+    """Households grouped with those that split from them, over all waves."""
+    return lineages.household_lineages(panel_keys(spark, folder))
+
+
 def trait_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """People whose sex, date of birth or parents differ between years or releases."""
     names = rename.collect_rename_map(read_table(spark, folder, "codebook_names"))
