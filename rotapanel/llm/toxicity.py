@@ -5,7 +5,8 @@ The score of a text is ``sigmoid(bias + sum of term weights + sum over term pair
 an insult beside the name of a group. Only the text is an input.
 
 Terms are words and word beginnings, hashed into ``BUCKETS`` buckets. Training keeps the buckets whose presence goes with
-the label beyond chance, so that the many words of long texts add no noise.
+the label beyond chance, so that the many words of long texts add no noise. A second look keeps those that are neutral
+alone but go with the errors of a first model in texts that have a kept term, such as a group's name beside an insult.
 """
 
 from __future__ import annotations
@@ -86,18 +87,20 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.margin(self.features(text)), -30, 30))))
 
 
-def telling_buckets(buckets: np.ndarray, n: np.ndarray, ones: np.ndarray, share: float, most: int = 300) -> list[int]:
+def chance_bar(tried: int) -> float:
+    """What a bucket's statistic must reach; rises with the number of buckets tried, so chance finds stay rare."""
+    return 2 * np.log(max(tried, 1)) + 6
+
+
+def telling_buckets(buckets: np.ndarray, n: np.ndarray, ones: np.ndarray, share: float) -> list[int]:
     """Buckets whose texts' labels differ from all labels beyond chance.
 
     ``n`` texts have a bucket, ``ones`` of them with label 1; ``share`` of all texts has label 1.
-    The measure is the log-likelihood ratio of a bucket's own share against ``share``. The
-    bar rises with the number of buckets tried, so chance finds stay rare; of those above
-    it, the ``most`` telling ones are kept.
+    The measure is the log-likelihood ratio of a bucket's own share against ``share``.
     """
     own = np.clip(ones / n, 1e-9, 1 - 1e-9)
     ratio = 2 * (ones * np.log(own / share) + (n - ones) * np.log((1 - own) / (1 - share)))
-    telling = np.flatnonzero(ratio >= 2 * np.log(max(len(n), 1)) + 6)
-    return buckets[telling[np.lexsort((buckets[telling], -ratio[telling]))[:most]]].tolist()
+    return np.sort(buckets[ratio >= chance_bar(len(n))]).tolist()
 
 
 def train(
@@ -120,13 +123,15 @@ def train(
     model = FactorizationMachine({bucket: i for i, bucket in enumerate(kept)}, bias, w, v)
     if not kept:
         return model
-    x = np.zeros((len(rows), len(kept)), dtype=np.float32)
-    for i, row in enumerate(rows):
-        x[i, row] = 1
+    columns, sizes = np.concatenate([np.array(row, dtype=np.int32) for row in rows]), np.array([len(row) for row in rows])
+    starts = np.cumsum(sizes) - sizes
     squares = [np.full_like(w, 1e-6), np.full_like(v, 1e-6), 1e-6]
     for _ in range(steps):
         chosen = rng.integers(0, len(y), 256)
-        part = x[chosen]
+        count = sizes[chosen]
+        within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        part = np.zeros((len(chosen), len(kept)))
+        part[np.repeat(np.arange(len(chosen)), count), columns[np.repeat(starts[chosen], count) + within]] = 1
         total = part @ v
         margin = model.bias + part @ w + 0.5 * ((total**2).sum(1) - part @ (v**2).sum(1))
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y[chosen]) / len(chosen)
@@ -171,6 +176,26 @@ def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     kept: list[int] = []
     if 0 < toxic < total:
         kept = telling_buckets(*(counts[c].to_numpy() for c in ("bucket", "n", "ones")), share=toxic / total)
+    first = fit(labelled, kept)
+    if not kept:
+        return first
+    judged = labelled.select("toxic", buckets("text").alias("buckets"), toxicity(F.col("text"), first).alias("score"))
+    beside = judged.where(F.arrays_overlap("buckets", F.array(*map(F.lit, kept))))
+    errors = (
+        beside.select((F.col("toxic") - F.col("score")).alias("error"), "score", F.explode("buckets").alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.sum("error").alias("error"), F.sum(F.col("score") * (1 - F.col("score"))).alias("spread"))
+        .where(F.col("n") >= LEAST_ROWS)
+        .toPandas()
+    )
+    # A score test: how far the errors of a bucket's texts lie from what chance allows. Sure scores count as slightly unsure.
+    measure = errors["error"] ** 2 / (errors["spread"] + 0.01 * errors["n"])
+    more = set(errors["bucket"][measure >= chance_bar(len(errors))]).difference(kept)
+    return fit(labelled, sorted({*kept, *map(int, more)})) if more else first
+
+
+def fit(labelled: DataFrame, kept: list[int]) -> FactorizationMachine:
+    """The machine for the buckets ``kept``, from the few of them that each labelled text has."""
     finder = FactorizationMachine({bucket: i for i, bucket in enumerate(kept)}, 0, np.zeros(0), np.zeros(0))
 
     @F.pandas_udf("array<int>")

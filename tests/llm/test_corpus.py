@@ -81,6 +81,21 @@ def test_toxicity_learns_words_and_scores_unseen_texts(spark):
     assert empty.score("anything") == 0.5
 
 
+def test_toxicity_of_a_pair_whose_name_is_neutral_alone(spark):
+    """Made-up words: the insult is toxic only beside the name, and the name is as often in harmless texts."""
+    rng = random.Random(3)
+    plain = [f"w{chr(97 + i)}{chr(97 + j)}x" for i in range(12) for j in range(12)]
+    kinds = [("zorkish quillan", 1), ("zorkish", 0), ("quillan", 0), ("", 0), ("brumble", 1)]
+    texts, marks = [], []
+    for i in range(1500):
+        words, toxic = kinds[i % 5]
+        texts.append(" ".join(rng.sample([*rng.sample(plain, 12), *words.split()], 12 + len(words.split()))))
+        marks.append((i, toxic))
+    model = toxicity.train_on(rows_of(spark, texts), spark.createDataFrame(marks, "doc_id long, toxic int"))
+    assert model.score("waax zorkish wabx quillan") > 0.7
+    assert max(model.score(text) for text in ("waax zorkish wabx", "waax quillan wabx", "waax wabx")) < 0.3
+
+
 def luhn(digits):
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
