@@ -1,16 +1,18 @@
 """Score texts with a hierarchical Pitman-Yor language model trained on the corpus itself.
 
-Words are customers of one restaurant whose tables are labelled by spelling a word letter by
-letter. Each letter is drawn in the restaurant of the letters before it; that restaurant's
-tables are customers of the one with a letter less of context, down to single letters. So
-contexts share what they have in common. Words that the learned rows lack count as one word,
-the unknown word, which gets the probability of all spellings not seen.
+Words are customers of the restaurant of their context, the last two bytes of the word
+before. Tables there are customers of one restaurant without context, which all contexts
+share, and its tables are labelled by spelling a word byte by byte. Each byte is drawn in
+the restaurant of the two bytes before it, whose parents have a byte less. So a word that the
+learned rows lack has a probability of its own, and those of all possible words sum to 1.
 
 How many tables each dish has is sampled by Gibbs sweeps: every dish's customers are
-seated anew, given all other tables. Probabilities are averages over the sweeps.
+seated anew, given all other tables. Seatings are averaged over the sweeps.
 
-Word counts are joined to the texts. The most frequent words, a fixed number, are sent to
-every task; all others are looked up by a join, in which none is frequent enough to be hot.
+Contexts number 65,536 at most, so one row holds a word's counts in all of them, and their
+totals fit into memory, whatever the size of the corpus. The most frequent pairs of context
+and word, a fixed number, are sent to every task; all others are looked up by a join, in
+which none is frequent enough to be hot.
 """
 
 from __future__ import annotations
@@ -22,20 +24,26 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotapanel.llm.common import fold, read_table, written
+from rotapanel.llm.common import fold, make_room, read_table, written
 
-#: Letters of context, at most; fewer if the corpus has more than MAX_RUNS different runs of letters.
-CONTEXT = 4
-MAX_RUNS = 300_000
-FREQUENT_WORDS = 100_000
+#: Bytes of context when a word is spelled.
+CONTEXT = 2
+#: Contexts of a word: the last two bytes of the word before as a number, 0 at the start of a text.
+CONTEXTS = 1 << 16
+FREQUENT_PAIRS = 1_000_000
 SWEEPS, BURN_IN = 10, 4
+WORD_SWEEPS, WORD_BURN_IN = 4, 1
 STRENGTH = 1.0
-START, STOP = "\x02", "\x03"
-#: Distinct words a task counts before it passes them on.
+#: Bytes that UTF-8 never has, written as characters.
+START, STOP = "\xff", "\xfe"
+#: Distinct pairs a task counts before it passes them on.
 FLUSH = 400_000
+#: Words whose hashes one worker remembers.
+REMEMBERED = 100_000
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -65,12 +73,11 @@ def seat(customers: np.ndarray, pull: np.ndarray, discount: float, rng: np.rando
 
 @dataclass
 class Spelling:
-    """Probabilities of letters after letters: ``seen`` for runs of letters, ``back_off`` by context."""
+    """Probabilities of bytes after bytes, each written as a character: ``seen`` for runs of bytes, ``back_off`` by context."""
 
     context: int
     seen: dict[str, float]
     back_off: dict[str, float]
-    letters: int
 
     def letter(self, run: str) -> float:
         """Probability of the last letter of ``run`` after those before it."""
@@ -81,20 +88,19 @@ class Spelling:
                 return factor * known
             factor *= self.back_off.get(run[:-1], 1.0)
             run = run[1:]
-        return factor / (self.letters + 1)
+        return factor / 256
 
     def log_word(self, word: str) -> float:
         """Natural logarithm of the probability to spell ``word`` and stop."""
-        spelled = START + word + STOP
+        spelled = START + word.encode().decode("latin-1") + STOP
         return sum(
             math.log(self.letter(spelled[max(0, i - self.context) : i + 1])) for i in range(1, len(spelled))
         )
 
 
 def learn_spelling(runs: dict[str, int], context: int, seed: int = 11, discount: float = 0.5) -> Spelling:
-    """Sample the letter restaurants from counts of runs of letters, each a context and the letter after it."""
+    """Sample the byte restaurants from counts of runs of bytes, each a context and the byte after it."""
     rng = np.random.default_rng(seed)
-    letters = len({run[-1] for run in runs})
     # Levels from the longest context to none; a run's parent is the run without its first letter.
     names, own = [], [Counter() for _ in range(context + 1)]
     for run, n in runs.items():
@@ -112,90 +118,181 @@ def learn_spelling(runs: dict[str, int], context: int, seed: int = 11, discount:
     place = [np.array([where[k][run[:-1]] for run in names[k]], dtype=int) for k in range(context + 1)]
     direct = [np.array([own[k][run] for run in names[k]], dtype=np.int64) for k in range(context + 1)]
     tables = [np.ones(len(level)) for level in names]
-    chance = [np.full(len(level), 1 / (letters + 1)) for level in names]
-    total = [np.zeros(len(level)) for level in names]
-    total_back = [np.zeros(len(level)) for level in contexts]
+    chance = [np.full(len(level), 1 / 256) for level in names]
+    mean_tables, mean_customers = ([np.zeros(len(level)) for level in names] for _ in range(2))
+
+    def chances(customers: list[np.ndarray], tables: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Probability of each run's last byte, and weight of its parent in each context, for a seating."""
+        chance, back_off = [], []
+        for k in range(context + 1):
+            open_ = np.bincount(place[k], tables[k], len(contexts[k]))
+            guests = np.bincount(place[k], customers[k], len(contexts[k]))
+            back_off.append((STRENGTH + discount * open_) / (STRENGTH + guests))
+            base = chance[k - 1][parent[k]] if k else np.full(len(names[k]), 1 / 256)
+            chance.append((customers[k] - discount * tables[k]) / (STRENGTH + guests[place[k]]) + back_off[k][place[k]] * base)
+        return chance, back_off
+
     for sweep in range(SWEEPS):
         customers = [None] * (context + 1)
         for k in range(context, -1, -1):
             customers[k] = direct[k].copy()
             if k < context and len(names[k + 1]):
                 customers[k] += np.bincount(parent[k + 1], tables[k + 1], len(names[k])).astype(np.int64)
-            base = chance[k - 1][parent[k]] if k else np.full(len(names[k]), 1 / (letters + 1))
+            base = chance[k - 1][parent[k]] if k else np.full(len(names[k]), 1 / 256)
             open_ = np.bincount(place[k], tables[k], len(contexts[k]))
             tables[k] = seat(customers[k], (STRENGTH + discount * open_[place[k]]) * base, discount, rng)
-        for k in range(context + 1):
-            open_ = np.bincount(place[k], tables[k], len(contexts[k]))
-            guests = np.bincount(place[k], customers[k], len(contexts[k]))
-            back = (STRENGTH + discount * open_) / (STRENGTH + guests)
-            base = chance[k - 1][parent[k]] if k else np.full(len(names[k]), 1 / (letters + 1))
-            chance[k] = (customers[k] - discount * tables[k]) / (STRENGTH + guests[place[k]]) + back[place[k]] * base
-            if sweep >= BURN_IN:
-                total[k] += chance[k]
-                total_back[k] += back
-    kept = SWEEPS - BURN_IN
-    seen = {run: p / kept for k in range(context + 1) for run, p in zip(names[k], total[k].tolist())}
-    back_off = {c: p / kept for k in range(context + 1) for c, p in zip(contexts[k], total_back[k].tolist())}
-    return Spelling(context, seen, back_off, letters)
+        chance, _ = chances(customers, tables)
+        if sweep >= BURN_IN:
+            for k in range(context + 1):
+                mean_tables[k] += tables[k] / (SWEEPS - BURN_IN)
+                mean_customers[k] += customers[k] / (SWEEPS - BURN_IN)
+    chance, weights = chances(mean_customers, mean_tables)
+    seen = {run: p for k in range(context + 1) for run, p in zip(names[k], chance[k].tolist())}
+    back_off = {c: p for k in range(context + 1) for c, p in zip(contexts[k], weights[k].tolist())}
+    return Spelling(context, seen, back_off)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
-    """``word`` and ``n``, how often it occurs in rows with ``learned``; words of other rows are there with their 0 too."""
+    """``word``, ``n``, how often it occurs in rows with ``learned``, and ``uses``: ``context`` and count ``m`` for each context.
+
+    Words and contexts of other rows are there with their 0 too.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter[bytes] = Counter()
+        make_room()
+        counts: Counter[tuple[bytes, bytes]] = Counter()
 
         def flush() -> pd.DataFrame:
-            words = pd.Series([word.decode() for word in counts], dtype=object)
-            out = pd.DataFrame({"word": words, "n": list(counts.values())})
+            words = pd.Series([word.decode() for _, word in counts], dtype=object)
+            before = [int.from_bytes(end) for end, _ in counts]
+            out = pd.DataFrame({"word": words, "context": before, "m": list(counts.values())})
             counts.clear()
             return out
 
         for batch in batches:
             for text, learned in zip(batch["text"], batch["learned"]):
+                words = tokens_of(text)
+                pairs = zip([b"", *(word[-2:] for word in words)], words)
                 if learned:
-                    counts.update(tokens_of(text))
+                    counts.update(pairs)
                 else:
-                    for word in tokens_of(text):
-                        counts.setdefault(word, 0)
+                    for pair in pairs:
+                        counts.setdefault(pair, 0)
                 if len(counts) >= FLUSH:
                     yield flush()
         yield flush()
 
-    return documents.select("text", "learned").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    pairs = documents.select("text", "learned").mapInPandas(count, "word string, context int, m long")
+    pairs = pairs.groupBy("word", "context").agg(F.sum("m").alias("m"))
+    return pairs.groupBy("word").agg(F.sum("m").alias("n"), F.collect_list(F.struct("context", "m")).alias("uses"))
 
 
 def spelling_of(words: DataFrame) -> Spelling:
-    """Letter restaurants for the distinct learned words, each spelled once."""
-    for context in range(CONTEXT, -1, -1):
-        spelled = F.concat(F.lit(START), F.col("word"), F.lit(STOP))
-        ends = F.sequence(F.lit(2), F.length("word") + 2)
-        start = F.greatest(F.col("end") - context, F.lit(1))
-        runs = (
-            words.where("n > 0")
-            .select(spelled.alias("spelled"), F.explode(ends).alias("end"))
-            .select(F.substring("spelled", start, F.col("end") - start + 1).alias("run"))
-        )
-        counted = runs.groupBy("run").count().limit(MAX_RUNS + 1).toPandas()
-        if len(counted) <= MAX_RUNS:
-            break
-    counted = counted.sort_values("run")
-    return learn_spelling(dict(zip(counted["run"], counted["count"])), context)
+    """Byte restaurants for the distinct learned words, each spelled once.
+
+    The driver gets one count for each run of three bytes, of which text in UTF-8 can have a few millions at most.
+    """
+    spelled = F.concat(F.lit(START.encode("latin-1")), F.col("word").cast("binary"), F.lit(STOP.encode("latin-1")))
+    start = F.greatest(F.col("end") - CONTEXT, F.lit(1))
+    runs = (
+        words.where("n > 0")
+        .select(spelled.alias("spelled"))
+        .select("spelled", F.explode(F.sequence(F.lit(2), F.length("spelled"))).alias("end"))
+        .select(F.substring("spelled", start, F.col("end") - start + 1).alias("run"))
+    )
+    counted = runs.groupBy("run").count().toPandas()
+    return learn_spelling({bytes(run).decode("latin-1"): n for run, n in sorted(zip(counted["run"], counted["count"]))}, CONTEXT)
+
 
+def discount_of(once: int, twice: int) -> float:
+    """The usual estimate of a discount from how many dishes have one customer, and two."""
+    return min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
 
-def seat_words(words: DataFrame, spelling: Spelling, kinds: int, discount: float) -> DataFrame:
-    """Add ``spelled``, the log probability of each word's spelling, and ``tables``, its mean number of tables."""
+
+def seat_words(words: DataFrame, spelling: Spelling, kinds: np.ndarray, different: int, discounts: tuple[float, float]) -> DataFrame:
+    """Seat every word's customers in all its contexts, and the tables there in the shared restaurant.
+
+    ``kinds`` has the number of different words in each context, ``different`` that of all words. ``discounts`` are those of the
+    contexts and of the shared restaurant. Returns ``id``, the word's hash, ``n``, ``spelled``, the
+    probability of its spelling, ``context``, ``m``, and the mean ``tables`` of each context; and
+    ``guests`` and ``shared``, the word's mean customers and tables in the shared restaurant.
+    """
+    own, parent = discounts
+    all_guests = kinds.sum()
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            logs = np.array([spelling.log_word(word) for word in batch["word"]])
-            customers = batch["n"].to_numpy()
-            rng = np.random.default_rng(int(customers.sum()) % 2**32)
-            pull = (STRENGTH + discount * kinds) * np.exp(logs)
-            sweeps = [seat(customers, pull, discount, rng) for _ in range(SWEEPS - BURN_IN)]
-            yield batch.astype({"word": object}).assign(spelled=logs, tables=np.mean(sweeps, axis=0))
-
-    return words.mapInPandas(sample, "word string, n long, spelled double, tables double")
+            chance = np.exp([spelling.log_word(word) for word in batch["word"]])
+            sizes = batch["m"].map(len).to_numpy()
+            m, context = np.concatenate(batch["m"].tolist()), np.concatenate(batch["context"].tolist())
+            word = np.repeat(np.arange(len(batch)), sizes)
+            rng = np.random.default_rng(int(m.sum()) % 2**32)
+            new_dish = (STRENGTH + parent * different) * chance
+            guests = np.bincount(word, m > 0, len(batch))
+            shared = np.minimum(guests, 1)
+            sums = [np.zeros(len(m)), np.zeros(len(batch)), np.zeros(len(batch))]
+            for sweep in range(WORD_SWEEPS):
+                expected = (guests - parent * shared + new_dish) / (STRENGTH + all_guests)
+                tables = seat(m, (STRENGTH + own * kinds[context]) * expected[word], own, rng)
+                guests = np.bincount(word, tables, len(batch))
+                shared = seat(guests.astype(np.int64), new_dish, parent, rng)
+                if sweep >= WORD_BURN_IN:
+                    sums = [total + now for total, now in zip(sums, (tables, guests, shared))]
+            tables, mean_guests, mean_shared = (total / (WORD_SWEEPS - WORD_BURN_IN) for total in sums)
+            yield batch.drop(columns="word").assign(
+                spelled=chance, tables=np.split(tables, np.cumsum(sizes)[:-1]), guests=mean_guests, shared=mean_shared
+            )
+
+    rows = words.select("word", F.xxhash64("word").alias("id"), "n", "uses.context", "uses.m")
+    kept = "id long, n long, context array<int>, m array<long>, spelled double"
+    return rows.mapInPandas(sample, f"{kept}, tables array<float>, guests double, shared double")
+
+
+def pair_key(word: Column, context: Column) -> Column:
+    """One number for a word's hash and a context."""
+    return word.bitwiseXOR(context.cast("long"))
+
+
+def learn(documents: DataFrame) -> tuple[DataFrame, int, int]:
+    """Learn from the rows with ``learned``; returns the pairs of all rows, the number of learned tokens and of different ones.
+
+    Pairs have ``key``, ``m``, how often the pair was learned, ``n``, how often its word was, and ``own``, log10 of the
+    word's probability in that context.
+    """
+    counts = written(count_words(documents), "word-counts")
+    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    contexts = (
+        counts.select(F.inline("uses"))
+        .groupBy("context")
+        .agg(F.sum("m").alias("seated"), *[F.count_if(F.expr(test)).alias(name) for name, test in (("kinds", "m > 0"), ("once", "m = 1"), ("twice", "m = 2"))])
+        .toPandas()  # at most CONTEXTS rows
+    )
+    kinds = np.zeros(CONTEXTS)
+    kinds[contexts["context"].to_numpy(dtype=int)] = contexts["kinds"]
+    spread = F.size(F.filter("uses", lambda use: use["m"] > 0))
+    discounts = (
+        discount_of(int(contexts["once"].sum()), int(contexts["twice"].sum())),
+        discount_of(*counts.agg(F.count_if(spread == 1), F.count_if(spread == 2)).first()),
+    )
+    words = written(seat_words(counts, spelling_of(counts), kinds, different, discounts), "words")
+    own, parent = discounts
+    guests, shared = words.agg(F.coalesce(F.sum("guests"), F.lit(0.0)), F.coalesce(F.sum("shared"), F.lit(0.0))).first()
+    expected = (F.col("guests") - parent * F.col("shared") + (STRENGTH + parent * shared) * F.col("spelled")) / (STRENGTH + guests)
+    pairs = words.select("id", "n", expected.alias("expected"), F.inline(F.arrays_zip("context", "m", "tables")))
+    # One row per context, so at most CONTEXTS rows.
+    rooms = pairs.groupBy("context").agg(F.sum("m").alias("seated"), F.sum("tables").alias("open"))
+    chance = (F.col("m") - own * F.col("tables") + (STRENGTH + own * F.col("open")) * F.col("expected")) / (STRENGTH + F.col("seated"))
+    pairs = pairs.join(F.broadcast(rooms), "context")
+    return pairs.select(pair_key(F.col("id"), F.col("context")).alias("key"), "m", "n", F.log10(chance).cast("float").alias("own")), total, different
+
+
+def most_frequent(pairs: DataFrame, most: int = FREQUENT_PAIRS) -> pd.DataFrame:
+    """The learned pairs above a count that at most ``most`` of them reach, in the order of their keys."""
+    learned = pairs.where("m > 0")
+    band = F.floor(F.log2("m") * 8)
+    sizes = learned.groupBy(band.alias("band")).count().toPandas().sort_values("band", ascending=False)
+    fitting = sizes["band"][sizes["count"].cumsum() <= most]
+    return learned.where(band >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas().sort_values("key")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -205,58 +302,50 @@ def score_texts(documents: DataFrame) -> DataFrame:
     the row. Null and empty texts consist of the end alone. Returns ``doc_id``, ``learned``,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score`` and ``perplexity``.
     """
-    counts = written(count_words(documents), "word-counts")
-    total, kinds, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-    discount = min(0.95, max(0.05, once / max(once + 2 * twice, 1)))
-    words = written(seat_words(counts, spelling_of(counts), kinds, discount), "words")
-    tables, spelled = words.agg(
-        F.coalesce(F.sum("tables"), F.lit(0.0)), F.coalesce(F.sum(F.when(F.col("n") > 0, F.exp("spelled"))), F.lit(0.0))
-    ).first()
-    n = F.col("n")
-    new_table = STRENGTH + discount * tables
-    known = (n - discount * F.col("tables") + new_table * F.exp("spelled")) / (STRENGTH + total)
-    unknown = new_table * max(1 - spelled, 1e-9) / (STRENGTH + total)
-    chance = F.when(n > 0, known).otherwise(unknown)
-    scored = words.select(
-        "word", n, F.log10((n + 1) / F.lit(float(total + kinds + 1))).alias("base"), F.log10(chance).alias("own")
-    )
-    top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()  # a fixed number of words
-    frequent = {w.encode(): (int(k > 0), b, o) for w, k, b, o in zip(top["word"], top["n"], top["base"], top["own"])}
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
-
-    @F.pandas_udf("n_tokens long, n_known long, base double, own double, rest array<struct<word: string, k: int>>")
-    def look_up(texts: pd.Series) -> pd.DataFrame:
-        known_words, rows = shared.value, []
-        for text in texts:
-            tokens = tokens_of(text)
-            known, base, own, rest = 0, 0.0, 0.0, []
-            for word, k in Counter(tokens).items():
-                found = known_words.get(word)
-                if found is None:
-                    rest.append({"word": word.decode(), "k": k})
-                else:
-                    known += k * found[0]
-                    base += k * found[1]
-                    own += k * found[2]
-            rows.append((len(tokens), known, base, own, rest))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "own", "rest"])
+    pairs, total, different = learn(documents)
+    floor = math.log10(total + different + 1)
+    top = most_frequent(pairs)
+    base = np.log10(top["n"].to_numpy() + 1.0) - floor
+    shared = documents.sparkSession.sparkContext.broadcast((top["key"].to_numpy(), base, top["own"].to_numpy(dtype=float)))
+
+    @F.pandas_udf("n_tokens long, n_known long, base double, own double, keys array<long>, times array<int>")
+    def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        make_room()
+        keys, bases, owns = shared.value
+        known: dict[bytes, int] = {}
+        for texts in batches:
+            rows = []
+            for text in texts:
+                words = tokens_of(text)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                for word in set(words).difference(known):
+                    known[word] = xxhash.xxh64_intdigest(word, 42)  # as the function xxhash64 of Spark SQL
+                before = np.array([0, *(int.from_bytes(word[-2:]) for word in words[:-1])], dtype=np.uint64)
+                own = (np.array([known[word] for word in words], dtype=np.uint64) ^ before).view(np.int64)
+                own, times = np.unique(own, return_counts=True)
+                place = np.searchsorted(keys, own)
+                found = np.zeros(len(own), dtype=bool)
+                inside = place < len(keys)
+                found[inside] = keys[place[inside]] == own[inside]
+                at, k = place[found], times[found]
+                rows.append((len(words), k.sum(), k @ bases[at], k @ owns[at], own[~found], times[~found]))
+            yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base", "own", "keys", "times"])
 
     partly = documents.select("doc_id", "learned", look_up("text").alias("p"))
     partly = written(partly.select(F.monotonically_increasing_id().alias("row"), "doc_id", "learned", "p.*"), "scores")
+    k = F.col("times")
     rest = (
-        partly.select("row", F.explode("rest").alias("r"))
-        .select("row", "r.word", "r.k")
-        .join(scored, "word")
+        partly.select("row", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("times").alias("times"))))
+        .join(pairs.select("key", "n", F.col("own").alias("log")), "key")
         .groupBy("row")
         .agg(
-            F.sum(F.when(n > 0, F.col("k")).otherwise(0)).alias("more_known"),
-            F.sum(F.col("k") * F.col("base")).alias("more_base"),
-            F.sum(F.col("k") * F.col("own")).alias("more_own"),
+            F.sum(F.when(F.col("n") > 0, k).otherwise(0)).alias("more_known"),
+            F.sum(k * (F.log10(F.col("n") + 1.0) - floor)).alias("more_base"),
+            F.sum(k * F.col("log").cast("double")).alias("more_own"),
         )
     )
-    whole = partly.drop("rest").join(rest, "row", "left").na.fill(0, ["more_known", "more_base", "more_own"])
+    whole = partly.drop("keys", "times").join(rest, "row", "left").na.fill(0, ["more_known", "more_base", "more_own"])
     return whole.select(
         "doc_id",
         "learned",

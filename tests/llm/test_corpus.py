@@ -17,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from rotapanel.llm import (
     containment,
@@ -30,6 +31,7 @@ from rotapanel.llm import (
     tokens,
     toxicity,
 )
+from rotapanel.llm.common import fold, read_table
 
 SCHEMA = "doc_id long, text string, score string"  # score clashes with a column some operators add
 ODD = [None, "", " ", "\n\n", "one", "Two words", "é😀 x", "a" * 5000, "the end. " * 2000]
@@ -322,7 +324,41 @@ def test_language_model_counts(spark):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def test_language_model_knows_word_order_and_unseen_words(spark):
+    texts = ["the small dog saw the big cat"] * 30 + ["a cat saw a dog"] * 20
+    asked = ["the small dog saw the big cat", "cat the dog big the saw small", "the small dog saw the big xqjzkvw", "the small dog saw the big cats"]
+    rows = rows_of(spark, texts + asked).selectExpr("doc_id", "text", f"doc_id < {len(texts)} as learned")
+    found = {r.doc_id - len(texts): r.score for r in language_model.score_texts(rows).collect()}
+    assert found[0] > found[1] + 1  # the same words in another order
+    assert found[0] > found[3] > found[2]  # unseen words differ by their spelling
+
+
+def test_spelling_probabilities_sum_to_one():
+    model = language_model.learn_spelling({"\xffa": 3, "\xffab": 2, "ab\xfe": 2, "\xffa\xfe": 1}, 2)
+    for context in ("", "a", "\xffa", "ab", "zz"):
+        assert sum(model.letter(context + chr(byte)) for byte in range(256)) == pytest.approx(1)
+
+
+def test_word_probabilities_sum_to_one(spark):
+    """Over all words of a context, those never seen there included, what is left is the chance of unknown spellings."""
+    texts = ["ab cb ab", "cb cb", "ab"] * 9
+    every = [f"{first} {second}".strip() for first in ("ab", "cb") for second in ("ab", "cb", "")]
+    rows = rows_of(spark, texts + every).selectExpr("doc_id", "text", f"doc_id < {len(texts)} as learned")
+    pairs, _, _ = language_model.learn(rows)
+    contexts = {0: b"", 1: b"ab", 2: b"cb"}
+    chances = {r.key: 10**r.own for r in pairs.collect()}
+    for end in list(contexts.values())[1:]:
+        keys = [language_model.xxhash.xxh64_intdigest(word, 42) ^ int.from_bytes(end) for word in (b"ab", b"cb", b"")]
+        total = sum(chances[key - 2**64 if key >= 2**63 else key] for key in keys)
+        assert 0.9 < total <= 1 + 1e-6
+
+
 def test_language_model_beats_counts_on_held_out_documents(spark, data_dir):
-    scores = language_model.document_scores(spark, str(data_dir / "sf0.001")).where("held_out").groupBy().sum("score", "base_score")
+    """Add-one counts give all unseen words one share, so there each also pays for its letters, one in 27 for a letter or the end."""
+    folder = str(data_dir / "sf0.001")
+    texts = read_table(spark, folder, "documents").select("text", (fold(F.col("doc_id"), 7) != 2).alias("learned")).collect()
+    learned = {word for row in texts if row.learned for word in language_model.tokens_of(row.text)}
+    unseen = [word for row in texts if not row.learned for word in language_model.tokens_of(row.text) if word not in learned]
+    scores = language_model.document_scores(spark, folder).where("held_out").groupBy().sum("score", "base_score")
     score, base = scores.first()
-    assert base < score < 0
+    assert base - sum(len(word) + 1 for word in unseen) * math.log10(27) < score < 0
