@@ -200,8 +200,9 @@ def spelling_of(words: DataFrame) -> Spelling:
         .select("spelled", F.explode(F.sequence(F.lit(2), F.length("spelled"))).alias("end"))
         .select(F.substring("spelled", start, F.col("end") - start + 1).alias("run"))
     )
-    counted = runs.groupBy("run").count().toPandas()
-    return learn_spelling({bytes(run).decode("latin-1"): n for run, n in sorted(zip(counted["run"], counted["count"]))}, CONTEXT)
+    counted = runs.groupBy("run").count().toArrow()
+    pairs = zip(counted["run"].to_pylist(), counted["count"].to_pylist())
+    return learn_spelling({run.decode("latin-1"): n for run, n in sorted(pairs)}, CONTEXT)
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -292,7 +293,7 @@ def most_frequent(pairs: DataFrame, most: int = FREQUENT_PAIRS) -> pd.DataFrame:
     band = F.floor(F.log2("m") * 8)
     sizes = learned.groupBy(band.alias("band")).count().toPandas().sort_values("band", ascending=False)
     fitting = sizes["band"][sizes["count"].cumsum() <= most]
-    return learned.where(band >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas().sort_values("key")
+    return learned.where(band >= int(fitting.min()) if len(fitting) else F.lit(False)).toArrow().sort_by("key").to_pandas()
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
