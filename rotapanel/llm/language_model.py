@@ -17,10 +17,11 @@ which none is frequent enough to be hot.
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,8 @@ WORD_SWEEPS, WORD_BURN_IN = 4, 1
 STRENGTH = 1.0
 #: Bytes that UTF-8 never has, written as characters.
 START, STOP = "\xff", "\xfe"
-#: Distinct pairs a task counts before it passes them on.
-FLUSH = 400_000
+#: Tokens a task counts before it passes the counts on.
+FLUSH = 3_000_000
 #: Words whose hashes one worker remembers.
 REMEMBERED = 100_000
 
@@ -78,6 +79,7 @@ class Spelling:
     context: int
     seen: dict[str, float]
     back_off: dict[str, float]
+    logs: dict[str, float] = field(default_factory=dict)
 
     def letter(self, run: str) -> float:
         """Probability of the last letter of ``run`` after those before it."""
@@ -93,9 +95,11 @@ class Spelling:
     def log_word(self, word: str) -> float:
         """Natural logarithm of the probability to spell ``word`` and stop."""
         spelled = START + word.encode().decode("latin-1") + STOP
-        return sum(
-            math.log(self.letter(spelled[max(0, i - self.context) : i + 1])) for i in range(1, len(spelled))
-        )
+        runs = [spelled[max(0, i - self.context) : i + 1] for i in range(1, len(spelled))]
+        for run in runs:
+            if run not in self.logs:
+                self.logs[run] = math.log(self.letter(run))
+        return sum(self.logs[run] for run in runs)
 
 
 def learn_spelling(runs: dict[str, int], context: int, seed: int = 11, discount: float = 0.5) -> Spelling:
@@ -160,27 +164,31 @@ def count_words(documents: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         make_room()
-        counts: Counter[tuple[bytes, bytes]] = Counter()
-
-        def flush() -> pd.DataFrame:
-            words = pd.Series([word.decode() for _, word in counts], dtype=object)
-            before = [int.from_bytes(end) for end, _ in counts]
-            out = pd.DataFrame({"word": words, "context": before, "m": list(counts.values())})
-            counts.clear()
-            return out
 
+        def counted(known: dict[bytes, int], numbers: list[np.ndarray], learned: list[bool]) -> pd.DataFrame:
+            word = np.concatenate(numbers)
+            ends = np.array([int.from_bytes(name[-2:]) for name in known])
+            before = np.concatenate([[0], ends[word[:-1]]])  # a text follows the end of another, whose context is 0
+            flag = np.repeat(learned, [len(part) for part in numbers])
+            pairs, m = np.unique(((word << 16 | before) << 1) | flag, return_counts=True)
+            m *= pairs & 1
+            pairs >>= 1
+            first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+            names = np.array([name.decode() for name in known], dtype=object)
+            pairs = pairs[first]
+            return pd.DataFrame({"word": names[pairs >> 16], "context": pairs & (CONTEXTS - 1), "m": np.add.reduceat(m, first)})
+
+        known, numbers, learned, size = defaultdict(itertools.count().__next__), [], [], 0
         for batch in batches:
-            for text, learned in zip(batch["text"], batch["learned"]):
-                words = tokens_of(text)
-                pairs = zip([b"", *(word[-2:] for word in words)], words)
-                if learned:
-                    counts.update(pairs)
-                else:
-                    for pair in pairs:
-                        counts.setdefault(pair, 0)
-                if len(counts) >= FLUSH:
-                    yield flush()
-        yield flush()
+            for text, flag in zip(batch["text"], batch["learned"]):
+                numbers.append(np.fromiter(map(known.__getitem__, tokens_of(text)), dtype=np.int64))
+                learned.append(bool(flag))
+                size += len(numbers[-1])
+                if size >= FLUSH:
+                    yield counted(known, numbers, learned)
+                    known, numbers, learned, size = defaultdict(itertools.count().__next__), [], [], 0
+        if numbers:
+            yield counted(known, numbers, learned)
 
     pairs = documents.select("text", "learned").mapInPandas(count, "word string, context int, m long")
     pairs = pairs.groupBy("word", "context").agg(F.sum("m").alias("m"))
