@@ -362,3 +362,10 @@ def test_language_model_beats_counts_on_held_out_documents(spark, data_dir):
     scores = language_model.document_scores(spark, folder).where("held_out").groupBy().sum("score", "base_score")
     score, base = scores.first()
     assert base - sum(len(word) + 1 for word in unseen) * math.log10(27) < score < 0
+
+
+def test_language_model_without_rows_to_learn_from(spark):
+    rows = rows_of(spark, ODD).selectExpr("doc_id", "text", "false as learned")
+    found = language_model.score_texts(rows).collect()
+    assert len(found) == len(ODD) and all(row.train_tokens == row.n_known == 0 and row.score < 0 for row in found)
+    assert language_model.score_texts(rows.where("false")).count() == 0
