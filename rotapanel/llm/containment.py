@@ -8,6 +8,9 @@ of the window it falls in, unless a foreign shingle of that window is smaller. S
 hash function finds the item with a known probability, whatever the text's length, and
 :func:`hash_functions` takes enough of them. Candidates are then checked exactly.
 
+Items under five words have no such runs. They are looked up among the texts' runs of as
+many words as they have themselves.
+
 Everything is a DataFrame expression inside one row until candidates are joined, so
 texts are never shuffled and long or repeated texts form no hot key.
 """
@@ -32,9 +35,14 @@ def words(text: Column) -> Column:
     return F.array_remove(parts, "")
 
 
+def word_hashes(text: str) -> Column:
+    """One hash for each word of the column ``text``."""
+    return F.transform(words(F.col(text)), lambda word: F.xxhash64(word))
+
+
 def with_shingles(df: DataFrame, text: str, into: str = "shingles") -> DataFrame:
     """Add the hashes of all runs of five words of ``text``; a shorter text is one run, an empty one has none."""
-    hashed = df.withColumn("_words", F.transform(words(F.col(text)), lambda word: F.xxhash64(word)))
+    hashed = df.withColumn("_words", word_hashes(text))
     own = F.col("_words")
     runs = F.transform(
         F.sequence(F.lit(0), F.size(own) - SHINGLE_WORDS),
@@ -131,6 +139,23 @@ def with_representatives(
     return df.withColumn(into, F.array_distinct(F.concat(*found))).drop(*steps)
 
 
+def find_short(documents: DataFrame, short: DataFrame, lengths: list[int]) -> DataFrame:
+    """Pairs of a document and an item of ``lengths`` words (all under five) that stand in it in this order.
+
+    ``short`` has ``item_id`` and ``representative``, the hash of all the item's words.
+    """
+    own = F.col("_words")
+
+    def runs(length: int) -> Column:
+        """Hashes of all runs of ``length`` words; a text with fewer words is one run."""
+        return F.transform(starts(F.size(own) - length + 1, 1), lambda at: F.xxhash64(F.slice(own, at + 1, length)))
+
+    # As below, explode_outer keeps Spark from working out the runs once more for a filter.
+    texts = documents.select("doc_id", word_hashes("text").alias("_words"))
+    texts = texts.select("doc_id", F.explode_outer(F.array_distinct(F.concat(*map(runs, lengths)))).alias("representative"))
+    return texts.join(F.broadcast(short), "representative").select("doc_id", "item_id", F.lit(1.0).alias("containment"))
+
+
 def find_contained(
     documents: DataFrame,
     items: DataFrame,
@@ -144,16 +169,18 @@ def find_contained(
     Returns ``doc_id``, ``item_id`` and ``containment``, the share of the item's distinct
     shingles that the document has, at least ``least_containment``. Null and empty texts
     contain nothing and lie in nothing. Rows with one ``doc_id`` or ``item_id`` count as one,
-    with their best share. Items under five words match only documents of just these words.
+    with their best share. Items under five words match where all their words stand in a row.
 
     With ``few_items``, for a fixed list of short items, every task gets all their shingles:
     texts that have none of them are then read as if they were empty, which loses nothing.
     """
     functions = hash_functions(least_containment, least_found)
-    known = with_shingles(items.select("item_id", "text"), "text", "item_shingles").select(
-        "item_id", F.array_distinct("item_shingles").alias("item_shingles")
+    every = with_shingles(items.select("item_id", "text"), "text", "item_shingles").select(
+        "item_id", F.array_distinct("item_shingles").alias("item_shingles"), F.size(words(F.col("text"))).alias("length")
     )
-    known = known.where(F.size("item_shingles") > 0)
+    known = every.where(F.col("length") >= SHINGLE_WORDS).drop("length")
+    short = every.where(F.col("length").between(1, SHINGLE_WORDS - 1)).select("item_id", "length", F.col("item_shingles")[0].alias("representative"))
+    short_counts = {row[0]: row[1] for row in short.groupBy("length").count().collect()}
     size_class = F.pow(2, F.ceil(F.log2(F.size("item_shingles").cast("double")))).cast("int")
     counts = {row[0]: row[1] for row in known.groupBy(size_class).count().collect()}
     passes = max(1, math.ceil(sum(counts.values()) / ITEMS_PER_PASS))
@@ -177,4 +204,9 @@ def find_contained(
         .where(F.col("containment") >= least_containment)
         for i in range(passes)
     ]
+    short_passes = math.ceil(sum(short_counts.values()) / ITEMS_PER_PASS)
+    found += [
+        find_short(documents, short.where(F.pmod(F.xxhash64("item_id"), F.lit(short_passes)) == i).drop("length"), sorted(short_counts))
+        for i in range(short_passes)
+    ]
     return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

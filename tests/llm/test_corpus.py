@@ -217,6 +217,26 @@ def test_contained_items(spark):
     assert containment.find_contained(rows_of(spark, texts), table.where("false")).count() == 0
 
 
+def test_short_items_inside_longer_texts(spark):
+    draw = random.Random(6)
+
+    def text(n):
+        return " ".join(draw.choice("abcdefg") for _ in range(n))
+
+    texts = [*(text(n) for n in (1, 2, 3, 4, 5, 9, 30) for _ in range(4)), *ODD]
+    items = [*(text(n) for n in (1, 2, 3, 3, 4, 4, 4)), "ONE", "two, words!", "the end the", None, "", "..."]
+    table = spark.createDataFrame([*enumerate(items), (0, items[0])], "item_id long, text string")
+
+    def padded(text):
+        return f" {' '.join(re.findall('[^\\W_]+', (text or '').lower()))} "
+
+    expected = {(i, j) for i, text in enumerate(texts) for j, item in enumerate(items) if padded(item).strip() and padded(item) in padded(text)}
+    found = containment.find_contained(rows_of(spark, [*texts, *texts[:3]]), table).collect()
+    again = {(len(texts) + i, j) for i, j in expected if i < 3}
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted(expected | again)
+    assert {r.containment for r in found} == {1.0}
+
+
 def test_licenses_are_told_apart(spark):
     def header(name, version):
         return (
