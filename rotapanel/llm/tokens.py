@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from operator import add
 from pathlib import Path
 
 import ahocorasick
@@ -163,35 +164,34 @@ class Codec:
         while text[:done] not in table:
             done -= 1
         for end, (piece, length) in self.automaton.iter(text, max(0, done + 1 - self.vocabulary.longest)):
-            end += 1
-            if end > done:
-                while done < end - 1:  # no entry ends there
-                    done += 1
-                    table.setdefault(text[:done], "")
-                prefix = text[:end]
-                if prefix not in table:
-                    pair = table[text[: end - length]], piece
-                    known = pairs.get(pair)
-                    if known or known is None and self.fits(*pair):
-                        table[prefix] = piece
+            if end < done:
+                continue
+            while done < end:  # no entry ends there
+                done += 1
+                table[text[:done]] = ""
+            pair = table[text[: end + 1 - length]], piece
+            known = pairs.get(pair)
+            if known or known is None and self.fits(*pair):
+                done = end + 1
+                table[text[:done]] = piece
         for end in range(done + 1, len(text) + 1):
-            table.setdefault(text[:end], "")
+            table[text[:end]] = ""
 
     def encode_word(self, text: str) -> list[int]:
         """Ids of a text whose spaces, if any, all stand at its start."""
-        spaces = len(text) - len(text.lstrip(SPACE))
-        if spaces > 1:  # the last space goes to the word if the word's first token takes it
+        if text.startswith(SPACE * 2):  # the last space goes to the word if the word's first token takes it
+            spaces = len(text) - len(text.lstrip(SPACE))
             word = text[spaces - 1 :]
             ids = self.encode_word(word) if len(word) > 1 else []
             alone = not ids or ids[0] == self.vocabulary.ids[SPACE]
             run = SPACE * (spaces if alone else spaces - 1)
             return [self.vocabulary.ids[piece] for piece in self.vocabulary.merge(run)] + ids[alone:]
-        found, start = [], 0
-        for end in range(1, len(text) + 1):
-            if end == len(text) or text[end - 1 : end + 1] not in self.vocabulary.neighbours:
+        found, start, neighbours = [], 0, self.vocabulary.neighbours
+        for end, pair in enumerate(map(add, text, text[1:]), 1):
+            if pair not in neighbours:
                 found += self.encode_part(text[start:end])
                 start = end
-        return found
+        return found + self.encode_part(text[start:])
 
     def encode_part(self, text: str) -> list[int]:
         """Ids of a part of a word: its last token, then that of the prefix before it, back to the start."""
@@ -203,10 +203,15 @@ class Codec:
             table[""] = ""
         if text not in table:
             self.add_prefixes(text)
+        ids = self.vocabulary.ids
         while end:
             piece = table[text[:end]]
-            found.extend([self.vocabulary.ids[piece]] if piece else self.vocabulary.bytes_of(text[end - 1]))
-            end -= len(piece) or 1
+            if piece:
+                found.append(ids[piece])
+                end -= len(piece)
+            else:
+                found += self.vocabulary.bytes_of(text[end - 1])
+                end -= 1
         return found[::-1]
 
     def encode_long(self, text: str) -> list[int]:
