@@ -4,8 +4,11 @@ The network reads a candidate token with the characters around it. Corpora rarel
 their secrets marked, so it is trained on the findings of the patterns and on keys of many
 shapes drawn at random, put in the place of words of real texts (label 1). Label 0 have long
 words of the texts, and names, dates and numbers put together from them. Tokens that may or may
-not be secrets are left out. Scores are calibrated on a fifth of the examples, and the threshold
-is the highest that keeps a given recall on them.
+not be secrets are left out.
+
+Every text takes part. Four fifths are dealt to blocks of bounded size; one block is learned
+first, each other block goes on from there by itself, and the mean of all is the network. On the
+last fifth scores are calibrated, and the threshold is the highest that keeps a given recall.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -30,16 +33,20 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+#: One of these is in every text with an assignment, in small letters.
+ASSIGNED = ("passw", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "learned")
 
 #: Tokens the network judges: 16 characters or more of those that keys are made of, with a digit or a capital inside a word.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9]|[A-Z0-9+/_=-]*[a-z]++[A-Z])[A-Za-z0-9+/_=-]{16,}")
-LONG_WORD = re.compile(r"[^\W_]{9,}")
-
-#: Documents with findings, and others, that training reads at most.
-MAX_TRAINING_DOCUMENTS = 2_000
-#: Examples of each kind that one of them gives at most.
-EXAMPLES_EACH = 4
+LONG_WORD = re.compile(r"(?<![^\W_])[^\W_]{9,}")
+
+#: Documents of a block on average.
+BLOCK = 8_000
+#: One fold of so many is for calibration and threshold.
+FOLDS = 5
+#: Made-up keys, and made-up names, put into each text.
+MADE_UP_EACH = 2
 #: Share of held-out examples that the threshold keeps. Formats unseen in training lose some more.
 RECALL = 0.98
 BEFORE, INSIDE, AFTER = 16, 40, 8
@@ -68,21 +75,30 @@ N_CLASSES = 6 + len(SIGNS)
 
 def base_spans(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) that the patterns find, by start, then kind."""
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
+    lower = text.lower()
+    found = []
+    if any(name in lower for name in ASSIGNED):
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character classes before, in and behind a token, each part padded with 0."""
-    parts = (
-        text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0"),
-        text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0"),
-        text[end : end + AFTER].ljust(AFTER, "\0"),
+def windows_of(text: str, starts: Sequence[int], ends: Sequence[int]) -> np.ndarray:
+    """For each token a row of character classes before, in and behind it, each part padded with 0."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    classes = np.zeros(BEFORE + len(codes) + INSIDE + AFTER, dtype=np.int8)
+    classes[BEFORE : BEFORE + len(codes)] = np.where(codes == 0, 0, CLASSES[np.minimum(codes, 127)])
+    first, last = (np.asarray(at, dtype=np.int64)[:, None] + BEFORE for at in (starts, ends))
+    inside = first + np.arange(INSIDE)
+    return np.concatenate(
+        [
+            classes[first - BEFORE + np.arange(BEFORE)],
+            np.where(inside < last, classes[np.minimum(inside, len(classes) - 1)], 0),
+            classes[last + np.arange(AFTER)],
+        ],
+        axis=1,
     )
-    codes = np.frombuffer("".join(parts).encode("utf-32-le"), dtype=np.uint32)
-    return np.where(codes == 0, 0, CLASSES[np.minimum(codes, 127)])
 
 
 LETTERS = string.ascii_letters
@@ -106,21 +122,36 @@ def made_up_name(words: list[str], draw: random.Random) -> str:
     return draw.choice((name, name, f"{draw.randint(1990, 2040)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}_{numbers}", str(draw.randint(10**15, 10**24))))
 
 
-def examples_of(text: str, draw: random.Random) -> list[list[int]]:
-    """Labelled windows from one text: findings, long words, and made-up keys and names in the place of words."""
-    taken = base_spans(text)
-    found = [[1, *window(text, start, end).tolist()] for start, _, end in taken]
-    places = [m.span() for m in LONG_WORD.finditer(text) if not any(s < m.end() and m.start() < e for s, _, e in taken)]
+def examples_of(text: str, draw: random.Random) -> tuple[np.ndarray, np.ndarray]:
+    """Windows and labels from one text: all findings and long words, and made-up keys and names in the place of words."""
+    found = base_spans(text)
+    places = [m.span() for m in LONG_WORD.finditer(text)]
+    if found:
+        places = [(a, b) for a, b in places if not any(s < b and a < e for s, _, e in found)]
+    spans = [(start, end) for start, _, end in found] + places
+    labels = [1] * len(found) + [0] * len(places)
+    own = windows_of(text, [a for a, _ in spans], [b for _, b in spans])
     if not places:
-        return found[:EXAMPLES_EACH]
-    rows = draw.sample(found, min(len(found), EXAMPLES_EACH))
+        return own, np.array(labels, dtype=np.int8)
     words = [text[a:b] for a, b in places]
-    for a, b in draw.sample(places, min(len(places), EXAMPLES_EACH)):
-        rows.append([0, *window(text, a, b).tolist()])
+    changed, starts, ends = "", [], []
+    for a, b in draw.choices(places, k=MADE_UP_EACH):
         for label, token in ((1, made_up_key(draw)), (0, made_up_name(words, draw))):
-            near = text[max(0, a - BEFORE) : a] + draw.choice(("", "", "key: ", "id=")) + token
-            rows.append([label, *window(near + text[b : b + AFTER], len(near) - len(token), len(near)).tolist()])
-    return rows
+            changed += "\0" * BEFORE + text[max(0, a - BEFORE) : a] + draw.choice(("", "", "key: ", "id="))
+            starts.append(len(changed))
+            changed += token
+            ends.append(len(changed))
+            changed += text[b : b + AFTER].ljust(AFTER, "\0")
+            labels.append(label)
+    return np.concatenate([own, windows_of(changed, starts, ends)]), np.array(labels, dtype=np.int8)
+
+
+def examples_of_all(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The examples of several texts; what is made up for a text depends on that text alone."""
+    parts = [examples_of(text, random.Random(crc32(text.encode()))) for text in texts]
+    if not parts:
+        return np.zeros((0, WIDTH), dtype=np.int8), np.zeros(0, dtype=np.int8)
+    return np.concatenate([windows for windows, _ in parts]), np.concatenate([labels for _, labels in parts])
 
 
 @dataclass
@@ -134,16 +165,27 @@ class Network:
     slope: float = 1.0
     offset: float = 0.0
     threshold: float = 1.1
+    squares: np.ndarray | None = None  # sums of squared slopes so far, for further learning
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
-        """Filter responses at every place: rows x places x filters."""
-        width = len(self.filters)
+        """Filter responses at every place: rows x places x filters. Looks up classes in pairs, which saves additions."""
+        filters = self.filters.astype(np.float32)
+        width, n_classes, n = filters.shape
         places = windows.shape[1] - width + 1
-        return sum(self.filters[k][windows[:, k : k + places]] for k in range(width)) + self.shifts
+        windows = windows.astype(np.intp)
+        pairs = windows[:, :-1] * n_classes + windows[:, 1:]
+        found = np.zeros((len(windows), places, n), dtype=np.float32) + self.shifts.astype(np.float32)
+        for k in range(0, width - 1, 2):
+            both = (filters[k][:, None] + filters[k + 1][None]).reshape(-1, n)
+            found += both.take(pairs[:, k : k + places], axis=0)
+        if width % 2:
+            found += filters[-1].take(windows[:, width - 1 :], axis=0)
+        return found
 
     def margins(self, windows: np.ndarray) -> np.ndarray:
         """Log-odds before calibration."""
-        return np.maximum(self.responses(windows).max(axis=1), 0) @ self.weights + self.bias
+        parts = [self.responses(windows[at : at + 128]).max(axis=1) for at in range(0, len(windows), 128)]
+        return np.maximum(np.concatenate(parts), 0) @ self.weights + self.bias if parts else np.zeros(0)
 
     def scores(self, windows: np.ndarray) -> np.ndarray:
         """Probability that each window holds a credential."""
@@ -151,71 +193,111 @@ class Network:
             return np.zeros(0)
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(windows) + self.offset, -30, 30)))
 
-    def calibrate(self, margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> None:
-        """Fit slope and offset so that scores are frequencies on examples left out of training (Newton's method)."""
+    def learn(self, windows: np.ndarray, labels: np.ndarray, batch: int = 256, least_steps: int = 0, seed: int = 3) -> None:
+        """Go through all examples by AdaGrad, again until ``least_steps`` steps are done; both labels weigh the same in each step."""
+        rng = np.random.default_rng(seed)
+        groups = [np.flatnonzero(labels == label) for label in (0, 1)]
+        if not all(map(len, groups)):
+            return
+        steps = max(1, min(len(labels) // batch, *map(len, groups)))
+        for _ in range(max(1, -(-least_steps // steps))):
+            for chosen in zip(*[np.array_split(rng.permutation(group), steps) for group in groups]):
+                weights = np.concatenate([np.full(len(part), 0.5 / len(part)) for part in chosen])
+                chosen = np.concatenate(chosen)
+                self.step(windows[chosen], labels[chosen], weights)
+
+    def step(self, part: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> None:
+        """One step of AdaGrad on weighted examples."""
+        width, n_classes, filters = self.filters.shape
+        responses = self.responses(part)
+        best = responses.argmax(axis=1)
+        pooled = np.maximum(np.take_along_axis(responses, best[:, None], axis=1)[:, 0], 0)
+        error = (1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.bias, -30, 30))) - labels) * weights
+        back = error[:, None] * self.weights * (pooled > 0)
+        used = np.stack([np.take_along_axis(part, best + k, axis=1).astype(np.intp) + k * n_classes for k in range(width)])
+        slope = np.bincount((used * filters + np.arange(filters)).ravel(), np.tile(back.ravel(), width), self.filters.size)
+        slopes = np.concatenate([slope, back.sum(0), pooled.T @ error, [error.sum()]])
+        self.squares = self.squares + slopes**2
+        self.place(self.flat() - 0.1 * slopes / np.sqrt(self.squares))
+
+    def flat(self) -> np.ndarray:
+        """All that is learned, in one row."""
+        return np.concatenate([self.filters.ravel(), self.shifts, self.weights, [self.bias]])
+
+    def place(self, flat: np.ndarray) -> None:
+        """Take over what :meth:`flat` gave."""
+        a, n = self.filters.size, len(self.shifts)
+        self.filters = flat[:a].reshape(self.filters.shape)
+        self.shifts, self.weights, self.bias = flat[a : a + n], flat[a + n : a + 2 * n], float(flat[-1])
+
+    def calibrate(self, margins: np.ndarray, labels: np.ndarray, counts: np.ndarray, steps: int = 50) -> None:
+        """Fit slope and offset so that scores are frequencies (Newton's method), then set the threshold.
+
+        Takes margins of examples left out of training, with how often each occurs.
+        """
         x = np.stack([margins, np.ones(len(margins))], axis=1)
         fit = np.array([1.0, 0.0])
         for _ in range(steps):
             p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
-            bend = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(2)
-            fit -= np.linalg.solve(bend, x.T @ (p - labels) + 0.1 * (fit - [1, 0]))
+            bend = x.T @ (x * (counts * p * (1 - p))[:, None]) + 0.1 * np.eye(2)
+            fit -= np.linalg.solve(bend, x.T @ (counts * (p - labels)) + 0.1 * (fit - [1, 0]))
         if fit[0] > 0:
             self.slope, self.offset = map(float, fit)
+        order = np.argsort(margins[labels == 1])
+        missed = np.cumsum(counts[labels == 1][order])
+        lowest = margins[labels == 1][order][np.searchsorted(missed, (1 - RECALL) * missed[-1], side="right")]
+        self.threshold = max(0.5, float(1 / (1 + np.exp(-np.clip(self.slope * lowest + self.offset, -30, 30)))))
 
 
-def train(windows: np.ndarray, labels: np.ndarray, filters: int = 12, width: int = 5, steps: int = 1500, seed: int = 3) -> Network:
-    """Fit the network by AdaGrad; every fifth example is kept to calibrate it and to set the threshold. One label only: nothing is found."""
+def new_network(filters: int = 12, width: int = 5, seed: int = 3) -> Network:
+    """A network that has learned nothing; it finds nothing."""
     rng = np.random.default_rng(seed)
     net = Network(rng.normal(0, 0.3, (width, N_CLASSES, filters)), np.zeros(filters), rng.normal(0, 0.3, filters))
-    held = np.arange(len(labels)) % 5 == 0
-    own, y = windows[~held], labels[~held]
-    if not (0 < y.sum() < len(y)) or not labels[held].any():
-        return net
-    groups = [np.flatnonzero(y == label) for label in (0, 1)]
-    squares = [np.full_like(a, 1e-6) for a in (net.filters, net.shifts, net.weights)] + [1e-6]
-    for _ in range(steps):
-        chosen = np.concatenate([rng.choice(group, 32) for group in groups])
-        part = own[chosen]
-        responses = net.responses(part)
-        best = responses.argmax(axis=1)
-        pooled = np.maximum(responses.max(axis=1), 0)
-        error = 1 / (1 + np.exp(-np.clip(pooled @ net.weights + net.bias, -30, 30))) - y[chosen]
-        back = error[:, None] * net.weights * (pooled > 0) / len(chosen)
-        slope = np.zeros_like(net.filters)
-        for k in range(width):
-            np.add.at(slope[k], (np.take_along_axis(part, best + k, axis=1), np.arange(filters)[None, :]), back)
-        slopes = [slope, back.sum(0), pooled.T @ error / len(chosen), error.mean()]
-        squares = [s + g**2 for s, g in zip(squares, slopes)]
-        moves = [0.1 * g / np.sqrt(s) for g, s in zip(slopes, squares)]
-        net.filters -= moves[0]
-        net.shifts -= moves[1]
-        net.weights -= moves[2]
-        net.bias -= float(moves[3])
-    net.calibrate(net.margins(windows[held]), labels[held])
-    scores = net.scores(windows[held & (labels == 1)])
-    net.threshold = max(0.5, float(np.quantile(scores, 1 - RECALL)))
+    net.squares = np.full(len(net.flat()), 1e-6)
     return net
 
 
-def train_on(documents: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> Network:
-    """Train on at most ``max_documents`` texts with findings and as many without, chosen by the hashes of their ids."""
-
-    @F.pandas_udf("array<array<int>>")
-    def examples(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: examples_of(text, random.Random(crc32(text.encode()))))
+def train_on(documents: DataFrame, block: int = BLOCK) -> Network:
+    """Train on all texts. Where they give examples of one label only, or none to calibrate on, nothing is found.
 
-    known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    hit = F.col("text").rlike(r"(?i)(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]|AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
-    ids = known.select("doc_id", hit.alias("hit"), F.xxhash64("doc_id").alias("order"))
-    chosen = ids.where("hit").orderBy("order").limit(max_documents).union(ids.where("not hit").orderBy("order").limit(max_documents))
-    rows = (
-        known.join(F.broadcast(chosen.select("doc_id")), "doc_id")  # at most 2 x max_documents ids
-        .select("doc_id", examples("text").alias("examples"))
-        .toPandas()
-        .sort_values("doc_id", kind="stable")
-    )
-    table = np.array([list(example) for row in rows["examples"] for example in row], dtype=np.int64).reshape(-1, WIDTH + 1)
-    return train(table[:, 1:], table[:, 0])
+    Blocks and their order depend on ids and texts alone, not on how the rows are stored.
+    """
+    known = documents.where("text is not null").select("doc_id", "text", F.xxhash64("doc_id", "text").alias("order"))
+    held = F.pmod("order", F.lit(FOLDS)) == 0
+    n_blocks = max(1, round(known.where(~held).count() / block))
+    dealt = known.where(~held).withColumn("block", F.pmod(F.floor(F.col("order") / FOLDS), F.lit(n_blocks)))
+
+    def learned(network: Network, rows: DataFrame, least_steps: int) -> pd.DataFrame:
+        def learn(texts: pd.DataFrame) -> pd.DataFrame:
+            own = replace(network)
+            windows, labels = examples_of_all(texts.sort_values(["order", "text"])["text"])
+            own.learn(windows, labels, least_steps=least_steps)
+            return pd.DataFrame({"block": texts["block"].iloc[:1], "n": len(labels), "flat": [own.flat()], "squares": [own.squares]})
+
+        found = rows.groupBy("block").applyInPandas(learn, "block long, n long, flat array<double>, squares array<double>")
+        return found.toPandas().sort_values("block")  # about a thousand numbers for each block
+
+    network = new_network()
+    first = learned(network, dealt.where("block = 0"), least_steps=1500)
+    if len(first):
+        network.place(np.array(first["flat"].iloc[0]))
+        network.squares = np.array(first["squares"].iloc[0])
+    if n_blocks > 1:
+        parts = pd.concat([first, learned(network, dealt.where("block > 0"), least_steps=0)])
+        network.place(np.average(np.stack(parts["flat"]), axis=0, weights=parts["n"]))
+
+    def margins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 100):
+                windows, labels = examples_of_all(batch["text"].iloc[at : at + 100])
+                found = pd.DataFrame({"label": labels, "margin": np.round(100 * network.margins(windows)).astype(np.int64)})
+                yield found.value_counts().rename("n").reset_index()
+
+    counts = known.where(held).select("text").mapInPandas(margins, "label int, margin long, n long")
+    counts = counts.groupBy("label", "margin").agg(F.sum("n").alias("n")).toPandas().sort_values(["label", "margin"])
+    if counts["label"].nunique() == 2:
+        network.calibrate(counts["margin"].to_numpy() / 100, counts["label"].to_numpy(), counts["n"].to_numpy())
+    return network
 
 
 def find_secrets(text: Column, network: Network) -> Column:
@@ -239,7 +321,7 @@ def find_secrets(text: Column, network: Network) -> Column:
             secret = set()
             for at in range(0, len(parts), 4096):
                 some = parts[at : at + 4096]
-                scores = network.scores(np.array([window(texts.iloc[i], start, b) for i, _, b, start in some], dtype=np.int64))
+                scores = network.scores(np.concatenate([windows_of(texts.iloc[i], [start], [b]) for i, _, b, start in some]))
                 secret.update(part[:3] for part, score in zip(some, scores) if score >= network.threshold)
             for i, a, b in sorted(secret):
                 found[i].append((a, 3, b))

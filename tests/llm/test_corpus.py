@@ -290,6 +290,20 @@ def test_keys_of_formats_left_out_of_training(spark, data_dir):
     assert not any(row.f for row in found)
 
 
+def test_secret_training_uses_every_text_whole(spark):
+    text = " ".join(f"wonderful{i} password={i}hunter" for i in range(50))  # passwords made up for the test
+    windows, labels = secret_scan.examples_of(text, random.Random(1))
+    assert labels.sum() == 50 + secret_scan.MADE_UP_EACH and len(windows) == 2 * (50 + secret_scan.MADE_UP_EACH)
+    texts = [f"Understanding number{'x' * i} of considerable importance" for i in range(40)]
+    whole = secret_scan.train_on(rows_of(spark, texts), block=8).flat()
+    assert (whole == secret_scan.train_on(rows_of(spark, texts).repartition(3), block=8).flat()).all()
+    # In each block another text counts, wherever it stands.
+    order = [r.o for r in rows_of(spark, texts).selectExpr("xxhash64(doc_id, text) AS o").collect()]
+    for left_out in [i for i, o in enumerate(order) if o % secret_scan.FOLDS][:2]:
+        rest = rows_of(spark, texts).where(f"text != '{texts[left_out]}'")
+        assert (whole != secret_scan.train_on(rest, block=8).flat()).any()
+
+
 def test_main_text_of_unseen_pages():
     page = (
         "<html><body><nav><a href='/'>Home</a></nav><div id=cookie-banner>We use cookies</div><article><h1>A &amp; B</h1>"
