@@ -77,20 +77,26 @@ def overlap_revisions(panel: DataFrame, waves: DataFrame) -> DataFrame:
 
     A person-year's value in a wave is the set of values on its rows, null being a value, so
     repeated rows change nothing. A column that one wave lacks is null there. All columns are
-    compared in one pass: rows are gathered per person-year and wave, and each wave is held
+    compared in one pass: rows are brought together by person-year once, and each wave is held
     against the next one that has the person-year. ``waves`` lists the panel's waves.
     """
     compared = [c for c in panel.columns if c not in (WAVE, *PERSON_YEAR, LENGTH, DUPLICATE)]
     labels = sorted(r[WAVE] for r in waves.select(WAVE).distinct().collect())
-    rows = without_spaces(panel).where(" AND ".join(f"{c} IS NOT NULL" for c in PERSON_YEAR))
-    values = [F.struct(F.array_sort(F.collect_set(c)), F.max(F.col(c).isNull())).alias(c) for c in compared]
-    waves = rows.groupBy(*PERSON_YEAR, WAVE).agg(F.struct(*values).alias("now"))
+    rows = without_spaces(panel).where(" AND ".join(f"{c} IS NOT NULL" for c in PERSON_YEAR)).repartition(*PERSON_YEAR)
+    waves = rows.groupBy(*PERSON_YEAR, WAVE).agg(F.collect_set(F.struct(*compared)).alias("now"))
     history = Window.partitionBy(*PERSON_YEAR).orderBy(WAVE)
     pairs = waves.select(
         F.col(WAVE).alias("from_wave"), F.lead(WAVE).over(history).alias("to_wave"), "now", F.lead("now").over(history).alias("next")
     )
     neighbours = F.concat_ws(" ", "from_wave", "to_wave").isin([f"{a} {b}" for a, b in zip(labels, labels[1:])])
-    changed = [F.count_if(F.col("now")[c] != F.col("next")[c]).alias(c) for c in compared]
+    single = (F.size("now") == 1) & (F.size("next") == 1)
+
+    def differs(c: str) -> Column:
+        now, following = F.col("now")[c], F.col("next")[c]
+        sets = F.sort_array(F.array_distinct(now)) != F.sort_array(F.array_distinct(following))
+        return F.when(single, ~now[0].eqNullSafe(following[0])).otherwise(sets)
+
+    changed = [F.count_if(differs(c)).alias(c) for c in compared]
     counts = pairs.where(neighbours).groupBy("from_wave", "to_wave").agg(F.count("*").alias("n_shared"), *changed)
     return counts.unpivot(["from_wave", "to_wave", "n_shared"], compared, "column", "n_changed").select(
         "from_wave", "to_wave", "column", "n_shared", "n_changed"

@@ -140,3 +140,16 @@ def test_revisions_equal_a_comparison_of_sets(spark, data_dir, folder):
             expected[a, b, c] = (len(both), sum(values[a][k][c] != values[b][k][c] for k in both))
     found = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.overlap_revisions(spark, path).collect()}
     assert found == expected
+
+
+def test_histories_move_each_row_once(spark):
+    """Rows are moved to their person-year as they are; sets and newest values are found there."""
+    schema = "wave string, individual_id string, household_id string, survey_year smallint, a int, b string"
+    rows = [("w1", "p 1", "h", 2020, 1, "x"), ("w1", "p1", "h", 2020, None, "x"), ("w2", "p1", "h", 2020, 1, "x "), ("w2", "p1", "h", 2020, 2, "x")]
+    panel = spark.createDataFrame(rows + [("w1", "p2", "h", 2020, None, "y"), ("w2", "p2", "h", 2020, None, "z")], schema)
+    revisions = histories.overlap_revisions(panel, panel)
+    for found in (revisions,):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(individual_id" in line]
+        assert len(moved) == 1 and "REPARTITION_BY_COL" in moved[0]
+    assert {tuple(r) for r in revisions.collect()} == {("w1", "w2", "a", 2, 1), ("w1", "w2", "b", 2, 1)}
