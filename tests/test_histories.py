@@ -148,7 +148,7 @@ def test_histories_move_each_row_once(spark):
     rows = [("w1", "p 1", "h", 2020, 1, "x"), ("w1", "p1", "h", 2020, None, "x"), ("w2", "p1", "h", 2020, 1, "x "), ("w2", "p1", "h", 2020, 2, "x")]
     panel = spark.createDataFrame(rows + [("w1", "p2", "h", 2020, None, "y"), ("w2", "p2", "h", 2020, None, "z")], schema)
     revisions = histories.overlap_revisions(panel, panel)
-    for found in (revisions,):
+    for found in (revisions, histories.merged_history(panel)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(individual_id" in line]
         assert len(moved) == 1 and "REPARTITION_BY_COL" in moved[0]
