@@ -11,12 +11,12 @@ alone but go with the errors of a first model in texts that have a kept term, su
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,6 +144,17 @@ def train(
     return model
 
 
+def of_each_text(function: Callable[[str | None], object], kind: pa.DataType, returns: str):
+    """A column function that applies ``function`` to each text, of which a worker holds one at a time as a Python string."""
+
+    @F.arrow_udf(returns)
+    def apply(texts: pa.Array) -> pa.Array:
+        make_room()
+        return pa.array((function(text.as_py()) for text in texts), kind, size=len(texts))
+
+    return apply
+
+
 def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> FactorizationMachine:
     """Train on the documents that ``labels`` marks (``doc_id``, ``toxic``; null labels do not count).
 
@@ -160,10 +171,7 @@ def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     # The labels have at most max_rows rows of two numbers.
     labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
-    @F.pandas_udf("array<int>")
-    def buckets(texts: pd.Series) -> pd.Series:
-        make_room()
-        return texts.map(lambda text: sorted(text_buckets(text)))
+    buckets = of_each_text(lambda text: sorted(text_buckets(text)), pa.list_(pa.int32()), "array<int>")
 
     counts = (
         labelled.select("toxic", F.explode(buckets("text")).alias("bucket"))
@@ -179,8 +187,16 @@ def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     first = fit(labelled, kept)
     if not kept:
         return first
-    judged = labelled.select("toxic", buckets("text").alias("buckets"), toxicity(F.col("text"), first).alias("score"))
-    beside = judged.where(F.arrays_overlap("buckets", F.array(*map(F.lit, kept))))
+
+    def judge(text: str | None) -> dict | None:
+        found = text_buckets(text)
+        return None if found.isdisjoint(first.index) else {"score": first.score(text), "buckets": sorted(found)}
+
+    # A deterministic function would run twice, in two Python workers for each task: Spark also moves it into a filter.
+    judged = of_each_text(
+        judge, pa.struct({"score": pa.float64(), "buckets": pa.list_(pa.int32())}), "score double, buckets array<int>"
+    ).asNondeterministic()
+    beside = labelled.select("toxic", judged("text").alias("judged")).select("toxic", "judged.*")
     errors = (
         beside.select((F.col("toxic") - F.col("score")).alias("error"), "score", F.explode("buckets").alias("bucket"))
         .groupBy("bucket")
@@ -198,24 +214,14 @@ def fit(labelled: DataFrame, kept: list[int]) -> FactorizationMachine:
     """The machine for the buckets ``kept``, from the few of them that each labelled text has."""
     finder = FactorizationMachine({bucket: i for i, bucket in enumerate(kept)}, 0, np.zeros(0), np.zeros(0))
 
-    @F.pandas_udf("array<int>")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(finder.features)
-
+    features = of_each_text(finder.features, pa.list_(pa.int32()), "array<int>")
     rows = labelled.select("doc_id", "toxic", features("text").alias("row")).toPandas().sort_values("doc_id", kind="stable")
     return train([list(row) for row in rows["row"]], rows["toxic"].tolist(), kept)
 
 
 def toxicity(text: Column, model: FactorizationMachine) -> Column:
     """Score of each text, from 0 to 1."""
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        make_room()
-        for texts in batches:
-            yield texts.map(model.score).astype(float)
-
-    return score(text)
+    return of_each_text(model.score, pa.float64(), "double")(text)
 
 
 def learn(spark: SparkSession, folder: str) -> FactorizationMachine:

@@ -11,10 +11,12 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -83,6 +85,16 @@ def test_toxicity_learns_words_and_scores_unseen_texts(spark):
     assert empty.score("anything") == 0.5
 
 
+def test_toxicity_holds_one_text_at_a_time():
+    lengths = toxicity.of_each_text(len, pa.int32(), "int")
+    texts = pa.array(["abcd" * 5000] * 500)
+    tracemalloc.start()
+    assert lengths.func(texts).to_pylist() == [20_000] * 500
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000  # all texts together take 10 MB
+
+
 def test_toxicity_of_a_pair_whose_name_is_neutral_alone(spark):
     """Made-up words: the insult is toxic only beside the name, and the name is as often in harmless texts."""
     rng = random.Random(3)
