@@ -76,17 +76,17 @@ def _chain(f: DataFrame, fk: DataFrame, h: DataFrame, hk: DataFrame, last_join:
     joined to their household-year (an inner join), plus household-years that no
     roster row names (an anti-join against the roster's distinct household keys,
     a narrow partial aggregate). The two household tables are joined first, so
-    people take part in one household join only. Both sides of that join end in an
-    exchange that no other join shares, which lets skew handling split a household
-    key held by many people over many tasks.
+    people take part in one household join only. A key of its own, a hash of the
+    household, keeps that join from sharing the exchange of the household tables' join,
+    which lets skew handling split a household key held by many people over many tasks.
     """
     j1 = f.join(fk, _on(f, fk, PERSON_KEY, "f__", "fk__"), "right")
     if last_join != "right":
         j2 = j1.join(h, _on(j1, h, HOUSEHOLD_KEY, "fk__", "h__"), "left")
         return j2.join(hk, _on(j2, hk, HOUSEHOLD_KEY, "fk__", "hk__"), last_join)
     homes = hk.join(h, _on(hk, h, HOUSEHOLD_KEY, "hk__", "h__"), "left")
-    homes = homes.repartition(*[f"hk__{c}" for c in (WAVE, *HOUSEHOLD_KEY)])
-    members = j1.join(homes, _on(j1, homes, HOUSEHOLD_KEY, "fk__", "hk__"), "inner")
+    of_person, of_home = (F.xxhash64(f"{role}__{WAVE}", F.col(f"{role}__{HOUSEHOLD_ID}").cast("string")) for role in ("fk", "hk"))
+    members = j1.join(homes, _on(j1, homes, HOUSEHOLD_KEY, "fk__", "hk__") & (of_person == of_home), "inner")
     named = fk.select(*[f"fk__{c}" for c in (WAVE, *HOUSEHOLD_KEY)]).distinct()
     memberless = hk.join(named, _on(hk, named, HOUSEHOLD_KEY, "hk__", "fk__"), "left_anti")
     return members.unionByName(memberless, allowMissingColumns=True)
@@ -96,6 +96,23 @@ def _prefixed(df: DataFrame, role: str, columns: Sequence[str] | None = None) ->
     return df.select(*[F.col(c).alias(f"{role}__{c}") for c in (columns if columns is not None else df.columns)])
 
 
+def _packed(df: DataFrame, role: str, codes: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with its small numbers in one array for each type, and where to find each code's value afterwards.
+
+    A row takes eight bytes for every column of its own, but one or two for a small number in an array.
+    """
+    types = dict(df.dtypes)
+    found = {code: F.col(f"{role}__{code}") for code in codes}
+    arrays = []
+    for kind in ("tinyint", "smallint", "float"):
+        own = [code for code in codes if types[f"{role}__{code}"] == kind]
+        if own:
+            arrays.append(F.array(*[found[code] for code in own]).alias(f"{role}__of_{kind}"))
+            found |= {code: F.col(f"{role}__of_{kind}")[i] for i, code in enumerate(own)}
+    moved = {f"{role}__{code}" for code in codes if types[f"{role}__{code}"] in ("tinyint", "smallint", "float")}
+    return df.select(*[c for c in df.columns if c not in moved], *arrays), found
+
+
 def key_skeleton(
     tables: Mapping[str, DataFrame], tiers: Sequence[tuple[int, str]] = PANEL_TIERS, last_join: str = "right"
 ) -> DataFrame:
@@ -144,7 +161,8 @@ def person_attributes(skeleton: DataFrame, materialize: bool = True) -> tuple[Da
     person_years = skeleton.groupBy(WAVE, PERSON_ID, YEAR).agg(
         F.count("*").alias("_rows"), F.max("_tier").alias("_tier")
     )
-    per_wave = person_years.groupBy(WAVE, PERSON_ID).agg(
+    # Placed by person once, for the next aggregate and for the window.
+    per_wave = person_years.repartition(PERSON_ID).groupBy(WAVE, PERSON_ID).agg(
         F.max("_tier").cast("tinyint").alias(LENGTH), F.max(F.col("_rows") > 1).alias("_dup_here")
     )
     flagged = per_wave.select(
@@ -181,6 +199,7 @@ def assemble_panel(
     last_join: str = "right",
     flag: str | None = DUPLICATE,
     lengths: bool = True,
+    whole: bool = False,
 ) -> DataFrame:
     """The pooled panel in source codes.
 
@@ -190,7 +209,9 @@ def assemble_panel(
     per wave, which shared codes each file carries (computed from the data when
     omitted). ``last_join`` may be ``"left"`` to drop household-only rows instead
     of adding them. Without ``lengths`` the panel has neither panel length nor flag,
-    and the pass over the keys that finds them is left out.
+    and the pass over the keys that finds them is left out. ``whole`` is for readers of
+    all columns: rows are packed for the joins, which then move and sort far fewer bytes,
+    but read every column even where few are asked for.
     """
     tables = {role: align_year(df, role) for role, df in typed.items()}
     if presence is None:
@@ -198,21 +219,19 @@ def assemble_panel(
     names = join_names(presence)
 
     cols = {role: df.columns for role, df in tables.items()}
-    fk, hk, fk_cols, hk_cols = tables["fk"], tables["hk"], cols["fk"], cols["hk"]
+    sources = _column_sources(cols, names)
+    sides = {role: _prefixed(tables[role], role) for role in ("f", "fk", "h", "hk")}
+    cells = {role: {code: F.col(f"{role}__{code}") for code in cols[role]} for role in sides}
+    if whole:
+        for role in sides:
+            used = dict.fromkeys(code for srcs in sources.values() for r, code, _ in srcs if r == role)
+            sides[role], cells[role] = _packed(sides[role], role, list(used))
     if lengths:
         persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
-        fk = fk.join(persons, [WAVE, PERSON_ID], "left").join(F.broadcast(null_flag), WAVE, "left")
-        hk = hk.join(F.broadcast(null_flag), WAVE, "left")
-        fk_cols = [*fk_cols, LENGTH, "_dup", "_null_dup"]
-        hk_cols = [*hk_cols, "_null_dup"]
-
-    j3 = _chain(
-        _prefixed(tables["f"], "f", cols["f"]),
-        _prefixed(fk, "fk", fk_cols),
-        _prefixed(tables["h"], "h", cols["h"]),
-        _prefixed(hk, "hk", hk_cols),
-        last_join,
-    )
+        sides["fk"] = sides["fk"].join(_prefixed(persons, "fk"), [f"fk__{WAVE}", f"fk__{PERSON_ID}"], "left")
+        for role in ("fk", "hk"):
+            sides[role] = sides[role].join(F.broadcast(_prefixed(null_flag, role)), f"{role}__{WAVE}", "left")
+    j3 = _chain(*sides.values(), last_join)
 
     key_side = "hk" if last_join == "right" else "fk"
     out: list[Column] = [
@@ -231,9 +250,9 @@ def assemble_panel(
             .alias(flag)
         )
     wave_col = F.col(f"{key_side}__{WAVE}")
-    for name, srcs in _column_sources(cols, names).items():
+    for name, srcs in sources.items():
         parts = [
-            F.col(f"{role}__{code}") if waves is None else F.when(wave_col.isin(waves), F.col(f"{role}__{code}"))
+            cells[role][code] if waves is None else F.when(wave_col.isin(waves), cells[role][code])
             for role, code, waves in srcs
         ]
         out.append((parts[0] if len(parts) == 1 else F.coalesce(*parts)).alias(name))

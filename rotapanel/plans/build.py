@@ -44,6 +44,7 @@ def build_panel(
     tokens: Sequence[str] = NULL_TOKENS,
     last_join: str = "right",
     lengths: bool = True,
+    whole: bool = False,
 ) -> DataFrame:
     """The pooled person-year panel with analysis names and the duplicate flag.
 
@@ -57,10 +58,11 @@ def build_panel(
     one id) that has a repeated logical key ``(wave, max_panel_length,
     survey_year, individual_id)``. Only two small things reach the driver: which
     shared columns each wave's files carry, and the rename map. Without ``lengths``
-    panel length and flag are left out, with the pass that finds them.
+    panel length and flag are left out, with the pass that finds them. ``whole`` suits
+    readers of all columns, such as a write: see :func:`assemble_panel`.
     """
     typed = type_releases(raw, types, tokens)
-    assembled = assemble_panel(typed, raw_presence(raw), last_join=last_join, flag=DUPLICATE, lengths=lengths)
+    assembled = assemble_panel(typed, raw_presence(raw), last_join=last_join, flag=DUPLICATE, lengths=lengths, whole=whole)
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
 
 

@@ -83,7 +83,7 @@ def add_wave(spark: SparkSession, folder: str, raw: Mapping[str, DataFrame], cod
     count as one person. Returns ``wave, n_rows, n_new, n_reflagged`` for the new panel.
     """
     folder = folder.rstrip("/")
-    new = reliable_checkpoint(build_panel(delivered_columns(raw), codebook_names))
+    new = reliable_checkpoint(build_panel(delivered_columns(raw), codebook_names, whole=True))
     labels = [r[WAVE] for r in new.select(WAVE).distinct().collect()]
     if len(labels) != 1:
         raise ValueError(f"a delivery must hold rows of one wave, not of {labels}")

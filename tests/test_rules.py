@@ -94,6 +94,22 @@ def test_column_in_two_files_is_suffixed_and_moved_column_pools(spark):
     assert rows == {"w1": (9, None, None, 1), "w2": (None, 7, 9, 2)}
 
 
+def test_panel_packed_for_its_joins_has_the_same_rows(spark):
+    t = _tables(
+        spark,
+        fk=[("w1", "P1", "H1", "2021", "1", ".", "."), ("w1", "P1", "H1", "2021", ".", ".", "."), ("w2", ".", ".", "2022", ".", ".", "2.5")],
+        f=[("w1", "P1", "H1", "2021", "5"), ("w2", "P9", "H2", "2022", "6")],
+        hk=[("w1", "H1", "2021", "1"), ("w1", "H3", "2021", "."), ("w2", ".", "2022", "3")],
+    )
+    t["fk"] = t["fk"].withColumn("ALTORN", F.when(F.col("wave") == "w2", F.lit("7"))).withColumn("FB100", F.lit("1")).withColumn("FK250", F.lit("0.1"))
+    t["hk"] = t["hk"].withColumn("ALTORN", F.lit("9"))
+    panel, packed = (assemble_panel(type_releases(t), whole=whole) for whole in (False, True))
+    assert packed.dtypes == panel.dtypes
+    assert sorted(map(str, packed.collect())) == sorted(map(str, panel.collect()))
+    # The plan's small numbers meet in arrays, before any join.
+    assert "of_tinyint" in packed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_duplicate_flag_spans_waves(spark):
     t = _tables(
         spark,
