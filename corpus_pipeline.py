@@ -36,8 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every credential replaced by ``[secret]``; ``n_chars`` follows the new text."""
-    found = secret_scan.find_secrets(F.col("text"), secret_scan.train_on(docs))
-    masked = docs.withColumn("text", secret_scan.masked(F.col("text"), found))
+    masked = docs.withColumn("text", secret_scan.without_secrets(F.col("text"), secret_scan.train_on(docs)))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return masked

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotapanel.llm.common import count_of, read_table, span_text
+from rotapanel.llm.common import count_of, make_room, read_table, span_text
 
 # re.ASCII keeps letters such as the long s from matching in either case.
 ASSIGN = re.compile(
@@ -41,6 +41,8 @@ KINDS = ("assign", "access", "hex", "learned")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9]|[A-Z0-9+/_=-]*[a-z]++[A-Z])[A-Za-z0-9+/_=-]{16,}")
 LONG_WORD = re.compile(r"(?<![^\W_])[^\W_]{9,}")
 
+#: Texts whose findings a worker that masks them holds at once.
+TEXTS_AT_ONCE = 500
 #: Documents of a block on average.
 BLOCK = 8_000
 #: One fold of so many is for calibration and threshold.
@@ -300,6 +302,27 @@ def train_on(documents: DataFrame, block: int = BLOCK) -> Network:
     return network
 
 
+def spans_of_texts(texts: pd.Series, network: Network) -> list[list[tuple[int, int, int]]]:
+    """For each text its secrets as (start, position in ``KINDS``, end), in order."""
+    found = [base_spans(text) if text else [] for text in texts]
+    places = [
+        (i, *m.span())
+        for i, text in enumerate(texts)
+        for m in (CANDIDATE.finditer(text) if text else ())
+        if not any(s < m.end() and m.start() < e for s, _, e in found[i])
+    ]
+    # A token longer than the window is read part by part.
+    parts = [(i, a, b, at) for i, a, b in places for at in range(a, max(a + 1, b - INSIDE // 2), INSIDE)]
+    secret = set()
+    for at in range(0, len(parts), 4096):
+        some = parts[at : at + 4096]
+        scores = network.scores(np.concatenate([windows_of(texts.iloc[i], [start], [b]) for i, _, b, start in some]))
+        secret.update(part[:3] for part, score in zip(some, scores) if score >= network.threshold)
+    for i, a, b in sorted(secret):
+        found[i].append((a, 3, b))
+    return [sorted(spans) for spans in found]
+
+
 def find_secrets(text: Column, network: Network) -> Column:
     """Array of structs (start, kind, end) by start, then kind; kind ``learned`` for the network's own findings.
 
@@ -309,47 +332,48 @@ def find_secrets(text: Column, network: Network) -> Column:
     @F.pandas_udf("array<struct<start: int, kind: string, end: int>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            found = [base_spans(text) if text else [] for text in texts]
-            places = [
-                (i, *m.span())
-                for i, text in enumerate(texts)
-                for m in (CANDIDATE.finditer(text) if text else ())
-                if not any(s < m.end() and m.start() < e for s, _, e in found[i])
-            ]
-            # A token longer than the window is read part by part.
-            parts = [(i, a, b, at) for i, a, b in places for at in range(a, max(a + 1, b - INSIDE // 2), INSIDE)]
-            secret = set()
-            for at in range(0, len(parts), 4096):
-                some = parts[at : at + 4096]
-                scores = network.scores(np.concatenate([windows_of(texts.iloc[i], [start], [b]) for i, _, b, start in some]))
-                secret.update(part[:3] for part, score in zip(some, scores) if score >= network.threshold)
-            for i, a, b in sorted(secret):
-                found[i].append((a, 3, b))
-            yield pd.Series([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in sorted(spans)] for spans in found])
+            yield pd.Series([[{"start": s, "kind": KINDS[k], "end": e} for s, k, e in spans] for spans in spans_of_texts(texts, network)])
 
     return find(text)
 
 
+def mask_spans(text: str | None, spans: Iterable[tuple[int, int]], by: str) -> str | None:
+    """``text`` with each (start, end) replaced; ``spans`` come by start, and overlapping ones are replaced together."""
+    if text is None:
+        return None
+    parts, done = [], 0
+    for start, end in spans:
+        if start >= done:
+            parts += [text[done:start], by]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def masked(text: Column, spans: Column, by: str = "[secret]") -> Column:
     """``text`` with each span replaced; overlapping spans are replaced together. Null texts stay null."""
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
-        def one(text: str | None, spans) -> str | None:
-            if text is None or not len(spans):
-                return text
-            parts, done = [], 0
-            for span in spans:
-                if span["start"] >= done:
-                    parts += [text[done : span["start"]], by]
-                done = max(done, span["end"])
-            return "".join([*parts, text[done:]])
-
-        return pd.Series([one(text, spans) for text, spans in zip(texts, found)], dtype=object)
+        return pd.Series([mask_spans(text, ((s["start"], s["end"]) for s in spans), by) for text, spans in zip(texts, found)], dtype=object)
 
     return mask(text, spans)
 
 
+def without_secrets(text: Column, network: Network, by: str = "[secret]") -> Column:
+    """``masked(text, find_secrets(text, network))`` in one Python worker for each task instead of two."""
+
+    @F.pandas_udf("string")
+    def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        make_room()
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.iloc[at : at + TEXTS_AT_ONCE]
+                found = spans_of_texts(texts, network)
+                yield pd.Series([mask_spans(text, ((s, e) for s, _, e in spans), by) for text, spans in zip(texts, found)], dtype=object)
+
+    return mask(text)
+
+
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, digest and list of the credentials in every document."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -22,7 +22,7 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,13 +263,19 @@ def encode_and_decode(text: Column, model_path: str) -> Column:
     """
     model = Path(model_path).read_bytes()
 
-    @F.pandas_udf("struct<ids: array<int>, decoded: string>")
-    def tokenize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(model)
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
-                ids = [np.frombuffer(own.encode(text), dtype=np.int32) for text in batch[start : start + TEXTS_AT_ONCE]]
-                yield pd.DataFrame({"ids": ids, "decoded": [own.decode(row.tolist()) for row in ids]})
+                ids, ends, decoded = array("i"), [0], []
+                for text in batch[start : start + TEXTS_AT_ONCE]:
+                    row = own.encode(text.as_py())
+                    ids.extend(row)
+                    ends.append(len(ids))
+                    decoded.append(own.decode(row))
+                rows = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32)))
+                yield pa.StructArray.from_arrays([rows, pa.array(decoded, pa.string())], ["ids", "decoded"])
 
     return tokenize(text)
 

@@ -281,6 +281,8 @@ def test_secret_patterns_and_masking(spark):
     masked = rows.select("doc_id", secret_scan.masked(F.col("text"), found).alias("text")).orderBy("doc_id").collect()
     assert masked[0].text == "é [secret] token=abc [secret] [secret]"
     assert masked[1].text is None and masked[2].text == ""
+    at_once = secret_scan.without_secrets(F.col("text"), secret_scan.train_on(rows))
+    assert rows.select("doc_id", at_once.alias("text")).orderBy("doc_id").collect() == masked
 
 
 def test_keys_of_formats_left_out_of_training(spark, data_dir):
