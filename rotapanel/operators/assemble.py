@@ -19,6 +19,9 @@ few bytes per row. They are then attached to the person roster before the wide
 join, so the wide rows go through the three join exchanges and nothing else;
 no window or join-back re-shuffles the wide panel afterwards, and the null
 person id of household-only rows (one hot key) never becomes a shuffle key.
+
+Readers of whole rows get them another way, which moves each table's rows once: see
+:func:`_gathered`.
 """
 
 from __future__ import annotations
@@ -175,21 +178,80 @@ def person_attributes(skeleton: DataFrame, materialize: bool = True) -> tuple[Da
     return persons, null_flag
 
 
+def _row_keys(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Panel length and duplicate flag on the rows of a key skeleton, which are moved once, by person.
+
+    Returns the rows with a person id, and one row with the flag of the null id: those
+    without an id, in all waves, count as one person.
+    """
+    repeated = F.count("*").over(Window.partitionBy(PERSON_ID, WAVE, YEAR)) > 1
+    known = (
+        rows.where(F.col(PERSON_ID).isNotNull())
+        .repartition(PERSON_ID)
+        .withColumn("_repeated", repeated)
+        .withColumn(LENGTH, F.max("_tier").over(Window.partitionBy(PERSON_ID, WAVE)).cast("tinyint"))
+        .withColumn("_dup", F.max("_repeated").over(Window.partitionBy(PERSON_ID)))
+    )
+    years = rows.where(F.col(PERSON_ID).isNull()).groupBy(WAVE, YEAR).count()
+    null_flag = years.agg(F.coalesce(F.max(F.col("count") > 1), F.lit(False)).alias("_null_dup"))
+    return known.select(WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH, "_dup"), null_flag
+
+
 def panel_keys(typed: Mapping[str, DataFrame], tiers: Sequence[tuple[int, str]] = PANEL_TIERS) -> DataFrame:
     """The panel's rows reduced to their keys: ``wave, FKIMLIK, HKIMLIK, FB010, max_panel_length, is_duplicate``.
 
     The join chain runs once, over key columns, and its rows are written; lengths and
     flags come from those rows. Rows without a person id have no length, and take the
-    flag of the null id from a table with one row per wave.
+    flag of the null id.
     """
     rows = reliable_checkpoint(key_skeleton({role: align_year(df, role) for role, df in typed.items()}, tiers))
-    persons, null_flag = person_attributes(rows, materialize=False)
-    known = rows.where(F.col(PERSON_ID).isNotNull()).join(persons, [WAVE, PERSON_ID])
-    unknown = rows.where(F.col(PERSON_ID).isNull()).join(F.broadcast(null_flag), WAVE)
+    known, null_flag = _row_keys(rows)
+    unknown = rows.where(F.col(PERSON_ID).isNull()).crossJoin(F.broadcast(null_flag))
     unknown = unknown.withColumn(LENGTH, F.lit(None).cast("tinyint")).withColumnRenamed("_null_dup", "_dup")
-    return known.unionByName(unknown.select(known.columns)).select(
-        WAVE, PERSON_ID, HOUSEHOLD_ID, YEAR, LENGTH, F.col("_dup").alias(DUPLICATE)
+    return known.unionByName(unknown.select(known.columns)).withColumnRenamed("_dup", DUPLICATE)
+
+
+def _gathered(sides: Mapping[str, DataFrame], keys: DataFrame | None) -> DataFrame:
+    """The rows of ``((f RIGHT fk) LEFT h) RIGHT hk`` with all their columns, each table's rows moved once.
+
+    Everything about a household's year is brought together: its people, their survey
+    answers, ``keys`` with their panel lengths and flags, and the household's own rows.
+    A person's answers are then found among the rows beside theirs, not by a join of its
+    own, which would move people by person first and by household afterwards. The
+    household is one key, a struct, in which nulls equal each other.
+    """
+
+    def home(role: str) -> Column:
+        return F.struct(*[F.col(f"{role}__{c}").alias(c) for c in (WAVE, *HOUSEHOLD_KEY)])
+
+    def payload(role: str) -> list[str]:
+        return [c for c in sides[role].columns if c not in {f"{role}__{k}" for k in (WAVE, *PERSON_KEY)}]
+
+    person = f"fk__{PERSON_ID}"
+    people = sides["fk"].select(home("fk").alias("_home"), person, F.lit(True).alias("_listed"), *payload("fk"))
+    answers = sides["f"].select(
+        home("f").alias("_home"), F.col(f"f__{PERSON_ID}").alias(person), F.struct(F.lit(True).alias("_asked"), *payload("f")).alias("_answers")
     )
+    found = people.unionByName(answers, allowMissingColumns=True)
+    facts = []
+    if keys is not None:
+        facts = [f"fk__{LENGTH}", "fk___dup"]
+        known = _prefixed(keys, "fk")
+        found = found.unionByName(known.select(home("fk").alias("_home"), person, *facts), allowMissingColumns=True)
+    beside = Window.partitionBy("_home", person)
+    members = (
+        found.repartition("_home")
+        .select(
+            "_home", person, "_listed", *payload("fk"),
+            F.collect_list("_answers").over(beside).alias("_answers"),
+            *[F.max(c).over(beside).alias(c) for c in facts],
+        )
+        .where("_listed")
+    )
+    h, hk = (sides[role].withColumn(f"_{role}_home", home(role)) for role in ("h", "hk"))
+    rows = members.join(h.select("_h_home", *payload("h")), F.col("_home") == F.col("_h_home"), "left")
+    rows = rows.join(hk, F.col("_home") == F.col("_hk_home"), "right")
+    return rows.withColumn("_answers", F.explode_outer("_answers")).select("*", "_answers.*")
 
 
 def assemble_panel(
@@ -210,13 +272,14 @@ def assemble_panel(
     omitted). ``last_join`` may be ``"left"`` to drop household-only rows instead
     of adding them. Without ``lengths`` the panel has neither panel length nor flag,
     and the pass over the keys that finds them is left out. ``whole`` is for readers of
-    all columns: rows are packed for the joins, which then move and sort far fewer bytes,
-    but read every column even where few are asked for.
+    all columns: rows are packed and moved once, which takes far fewer bytes, but every
+    column is read even where few are asked for, and one task handles a household's year.
     """
     tables = {role: align_year(df, role) for role, df in typed.items()}
     if presence is None:
         presence = column_presence(tables, shared_codes(tables))
     names = join_names(presence)
+    whole = whole and last_join == "right"
 
     cols = {role: df.columns for role, df in tables.items()}
     sources = _column_sources(cols, names)
@@ -226,12 +289,19 @@ def assemble_panel(
         for role in sides:
             used = dict.fromkeys(code for srcs in sources.values() for r, code, _ in srcs if r == role)
             sides[role], cells[role] = _packed(sides[role], role, list(used))
-    if lengths:
-        persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
-        sides["fk"] = sides["fk"].join(_prefixed(persons, "fk"), [f"fk__{WAVE}", f"fk__{PERSON_ID}"], "left")
-        for role in ("fk", "hk"):
-            sides[role] = sides[role].join(F.broadcast(_prefixed(null_flag, role)), f"{role}__{WAVE}", "left")
-    j3 = _chain(*sides.values(), last_join)
+    if whole:
+        keys = None
+        if lengths:
+            keys, null_flag = _row_keys(reliable_checkpoint(key_skeleton(tables, tiers)))
+            sides["hk"] = sides["hk"].crossJoin(F.broadcast(_prefixed(null_flag, "hk")))
+        j3 = _gathered(sides, keys)
+    else:
+        if lengths:
+            persons, null_flag = person_attributes(key_skeleton(tables, tiers, last_join))
+            sides["fk"] = sides["fk"].join(_prefixed(persons, "fk"), [f"fk__{WAVE}", f"fk__{PERSON_ID}"], "left")
+            for role in ("fk", "hk"):
+                sides[role] = sides[role].join(F.broadcast(_prefixed(null_flag, role)), f"{role}__{WAVE}", "left")
+        j3 = _chain(*sides.values(), last_join)
 
     key_side = "hk" if last_join == "right" else "fk"
     out: list[Column] = [
@@ -243,7 +313,7 @@ def assemble_panel(
     if lengths:
         out.append(F.col(f"fk__{LENGTH}").alias(LENGTH))
     if lengths and flag:
-        null_dup = F.coalesce(F.col("fk___null_dup"), F.col("hk___null_dup"), F.lit(False))
+        null_dup = F.coalesce(*[F.col(f"{role}___null_dup") for role in (("hk",) if whole else ("fk", "hk"))], F.lit(False))
         out.append(
             F.when(F.col(f"fk__{PERSON_ID}").isNull(), null_dup)
             .otherwise(F.coalesce(F.col("fk___dup"), F.lit(False)))

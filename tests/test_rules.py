@@ -110,6 +110,27 @@ def test_panel_packed_for_its_joins_has_the_same_rows(spark):
     assert "of_tinyint" in packed._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_whole_panel_moves_each_row_once(spark):
+    """Repeated lines in every table, and a household with answers but no people."""
+    t = _tables(
+        spark,
+        fk=[("w1", "P1", "H1", "2021", "1", ".", "."), ("w1", "P1", "H1", "2021", ".", ".", "3"), ("w1", ".", "H1", "2021", ".", ".", "."), ("w1", "P2", "H9", "2021", ".", ".", ".")],
+        f=[("w1", "P1", "H1", "2021", "5"), ("w1", "P1", "H1", "2021", "6"), ("w1", "P1", "H2", "2021", "7"), ("w1", ".", "H1", "2021", "8")],
+        h=[("w1", "H1", "2021", "9"), ("w1", "H1", "2021", "8"), ("w1", "H2", "2021", "7"), ("w1", "H2", "2021", "6")],
+        hk=[("w1", "H1", "2021", "1"), ("w1", "H1", "2021", "1"), ("w1", "H2", "2021", "3")],
+    )
+    panel, whole = (assemble_panel(type_releases(t), whole=whole) for whole in (False, True))
+    assert sorted(map(str, whole.collect())) == sorted(map(str, panel.collect()))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = assemble_panel(type_releases(t), lengths=False, whole=True)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # People with their answers, household answers, households.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_duplicate_flag_spans_waves(spark):
     t = _tables(
         spark,
