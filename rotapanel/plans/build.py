@@ -16,7 +16,7 @@ from rotapanel.operators.assemble import align_year, assemble_panel, panel_colum
 from rotapanel.operators.layout import column_presence, shared_codes
 from rotapanel.operators.rename import apply_rename, collect_rename_map
 from rotapanel.operators.typing import type_release_table
-from rotapanel.spec import DECLARED_TYPES, DUPLICATE, LENGTH, NULL_TOKENS, WAVE
+from rotapanel.spec import DECLARED_TYPES, DUPLICATE, JOIN_KEY_CODES, LENGTH, NULL_TOKENS, WAVE
 
 
 def type_releases(
@@ -37,6 +37,17 @@ def raw_presence(raw: Mapping[str, DataFrame]) -> dict[str, dict[str, set[str]]]
     return column_presence(tables, shared_codes(tables))
 
 
+def _only_for(raw: Mapping[str, DataFrame], mapping: Mapping[str, str | None], columns: Sequence[str]) -> dict[str, DataFrame]:
+    """The raw tables with their keys and the codes that the panel's ``columns`` come from."""
+
+    def needed(code: str) -> bool:
+        # A code that sits in two files of a wave is told apart by a suffix.
+        names = [code + suffix for suffix in ("", "_x", "_y")]
+        return code == WAVE or code in JOIN_KEY_CODES or any((mapping.get(n) or n) in columns for n in names)
+
+    return {role: df.select(*[c for c in df.columns if needed(c)]) for role, df in raw.items()}
+
+
 def build_panel(
     raw: Mapping[str, DataFrame],
     codebook_names: DataFrame,
@@ -66,6 +77,15 @@ def build_panel(
     return apply_rename(assembled, collect_rename_map(codebook_names), keep=(WAVE, LENGTH, DUPLICATE))
 
 
+def build_panel_rows(raw: Mapping[str, DataFrame], codebook_names: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows of :func:`build_panel` with ``columns`` only, which must not include panel length or duplicate flag.
+
+    Only the codes behind those columns are read, and each table's rows are moved once.
+    """
+    needed = _only_for(raw, collect_rename_map(codebook_names), columns)
+    return build_panel(needed, codebook_names, lengths=False, whole=True).select(*columns)
+
+
 def build_panel_keys(
     raw: Mapping[str, DataFrame],
     codebook_names: DataFrame,

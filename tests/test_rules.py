@@ -14,7 +14,7 @@ from rotapanel.operators.duplicates import duplicate_examples
 from rotapanel.operators.rename import apply_rename, rename_map
 from rotapanel.operators.typing import cast_failures, type_release_table
 from rotapanel.plans import checks
-from rotapanel.plans.build import build_panel, type_releases
+from rotapanel.plans.build import build_panel, build_panel_rows, type_releases
 from rotapanel.sources.csv_release import read_release_files
 from rotapanel.sources.files import MISSING, hash_paths
 
@@ -131,6 +131,24 @@ def test_whole_panel_moves_each_row_once(spark):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_chosen_columns_of_the_panel(spark):
+    """They equal the whole panel's, also where two files of a wave have a column of that name."""
+    t = _tables(
+        spark,
+        fk=[("w1", "P1", "H1", "2021", "1", ".", "."), ("w1", "P1", "H1", "2021", ".", ".", "3")],
+        f=[("w1", "P1", "H1", "2021", "5"), ("w1", "P1", "H1", "2021", "6")],
+        h=[("w1", "H1", "2021", "9")],
+        hk=[("w1", "H1", "2021", "1"), ("w1", "H2", "2021", "3")],
+    )
+    t["fk"], t["hk"] = (t[role].withColumn("ALTORN", F.lit(value)) for role, value in (("fk", "7"), ("hk", "9")))
+    codebook = spark.createDataFrame([(1, "FKIMLIK", "individual_id"), (2, "HB020", "home"), (3, "ALTORN_y", "sample")], "row_no bigint, variable_code string, variable_name string")
+    columns = ["wave", "individual_id", "home", "sample"]
+    rows = build_panel_rows(t, codebook, columns)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, build_panel(t, codebook).select(*columns).collect()))
+    # Survey answers that nobody asked for are not even parsed.
+    assert "f.FG010" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_duplicate_flag_spans_waves(spark):
     t = _tables(
         spark,
