@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,7 +80,7 @@ def salvage_release_files(
         loaded[role] = staged.where(~F.col(OVERLONG)).drop(LINE, OVERLONG)
         aside[role] = staged.where(OVERLONG).select(WAVE, LINE)
         cells = [c for c in staged.columns if c not in (WAVE, LINE, OVERLONG)]
-        filled = F.size(F.filter(F.array(*[F.col(c).isNotNull() for c in cells]), lambda x: x))
+        filled = reduce(Column.__add__, [F.col(c).isNotNull().cast("int") for c in cells])
         counts.append(
             staged.groupBy(WAVE).agg(
                 F.count("*").alias("n_lines"),
